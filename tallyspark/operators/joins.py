@@ -1,0 +1,25 @@
+"""Join helpers that broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def is_small(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check itself stays cheap on a
+    large input.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven to have at most ``max_rows`` rows.
+
+    Otherwise ``df`` is returned as it is and the planner picks a shuffle join
+    (adaptive execution may still broadcast it from runtime sizes, and splits
+    skewed partitions of the other side).
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
