@@ -20,7 +20,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,59 +76,61 @@ def heavy_hitters(df: DataFrame, col: str = "token", share: float = 0.001, out:
     at most share*N/10 below f (never above it).
 
     Each partition folds its tokens, one Arrow batch at a time, into at most
-    ``k = ceil(10/share)`` counters, so a task holds O(k) keys whatever its
-    size and the shuffle carries at most ``k`` rows per partition.
+    ``k = ceil(10/share)`` counters (counting and merging run in Arrow's C++
+    kernels), so a task holds O(k) keys whatever its size and the shuffle
+    carries at most ``k`` rows per partition.
     """
     if not 0 < share < 1:
         raise ValueError("share must be between 0 and 1")
     k = math.ceil(10 / share)
 
     def summarize(batches):
-        # Defined here so that it ships with the task whether or not the
-        # workers can import this package.
-        def reduce_to_k(values: pd.Series) -> pd.Series:
+        # Imports and helpers live here so that they ship with the task
+        # whether or not the workers can import this package.
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        def merge(tables):
+            grouped = pa.concat_tables(tables).group_by("token").aggregate([("est", "sum")])
+            return pa.table({"token": grouped["token"], "est": grouped["est_sum"]})
+
+        def reduce_to_k(table):
             # Misra-Gries step: subtract the (k+1)-th largest count from every
             # counter and drop those that reach 0. At least k+1 counters lose
             # that amount, so the total lost over all steps is at most N/(k+1).
-            if len(values) <= k:
-                return values
-            cut = values.nlargest(k + 1).iloc[-1]
-            reduced = values - cut
-            return reduced[reduced > 0]
-
-        counters = pd.Series(dtype="int64")
-        seen = 0
+            if table.num_rows <= k:
+                return table
+            top = pc.select_k_unstable(table, k + 1, [("est", "descending")])
+            cut = pc.min(pc.take(table["est"], top))
+            kept = table.filter(pc.greater(table["est"], cut))
+            return pa.table({"token": kept["token"], "est": pc.subtract(kept["est"], cut)})
+
+        counters = pa.table({"token": pa.array([], pa.string()), "est": pa.array([], pa.int64())})
         for batch in batches:
-            tokens = batch[col].dropna()
-            seen += len(tokens)
-            counters = counters.add(tokens.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > 4 * k:
+            tokens = batch.column(0).drop_null()
+            counted = pc.value_counts(tokens)
+            fresh = pa.table({"token": counted.field("values").cast(pa.string()), "est": counted.field("counts")})
+            counters = merge([counters, fresh])
+            if counters.num_rows > 4 * k:
                 counters = reduce_to_k(counters)
         counters = reduce_to_k(counters)
-        yield pd.DataFrame({
-            "token": pd.Series(counters.index, dtype="object"),
-            "est": counters.to_numpy(dtype="int64"),
-            "seen": 0,
-        })
-        yield pd.DataFrame({"token": [None], "est": [0], "seen": [seen]})
+        yield pa.RecordBatch.from_pydict(
+            {"token": counters["token"].combine_chunks(), "est": counters["est"].combine_chunks()}
+        )
 
     schema = T.StructType([
         T.StructField("token", T.StringType()),
         T.StructField("est", T.LongType()),
-        T.StructField("seen", T.LongType()),
     ])
-    summaries = df.select(F.col(col).alias(col)).mapInPandas(summarize, schema)
-    summed = summaries.groupBy("token").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
-    total = summed.where(F.col("token").isNull()).select(F.col("seen").alias("_n"))
-    counters = summed.where(F.col("token").isNotNull()).select("token", "est")
+    summaries = df.select(F.col(col).alias("token")).mapInArrow(summarize, schema)
+    summed = summaries.groupBy("token").agg(F.sum("est").alias("est"))
+    # N is counted on the JVM side, so the Python summaries are built once.
+    total = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1))).scalar()
     # Report est > share*N - N/(k+1): catches every f > share*N, and since
     # N/(k+1) < share*N/10 nothing below share*N/2 gets through.
-    threshold = F.col("_n") * F.lit(share) - F.col("_n") / F.lit(k + 1)
-    return (
-        counters.crossJoin(F.broadcast(total))
-        .where(F.col("est") > threshold)
-        .select(F.col("token").alias(col), F.col("est").alias(out))
-    )
+    threshold = total * F.lit(share) - total / F.lit(k + 1)
+    reported = summed.where(F.col("token").isNotNull() & (F.col("est") > threshold))
+    return reported.select(F.col("token").alias(col), F.col("est").alias(out))
 
 
 def count_min_sketch(df: DataFrame, col: str = "token", width: int = 8192, depth: int = 7) -> DataFrame:
