@@ -22,6 +22,7 @@ from tallyspark.operators.numbers import (
     parity_counts,
     parity_groups,
     parity_label,
+    parse_floats,
     parse_integers,
     parse_reals,
     spelling_variants,
@@ -55,6 +56,7 @@ __all__ = [
     "parity_counts",
     "parity_groups",
     "parity_label",
+    "parse_floats",
     "parse_integers",
     "parse_reals",
     "search_terms_count",

@@ -137,3 +137,7 @@ def spelling_variants(df: DataFrame, value: str = "n", token: str = "token") ->
         F.count(F.lit(1)).alias("_k"), F.sort_array(F.collect_list(token)).alias("spellings")
     )
     return grouped.where(F.col("_k") >= 2).select(value, "spellings")
+
+
+# Real tokens parse to DOUBLE, so the real-number parser also goes by this name.
+parse_floats = parse_reals

@@ -49,6 +49,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("role", T.StringType()),
         T.StructField("text", T.StringType()),
     ]),
+    # Customers; only the account balance, a source of real numbers.
+    "customer": T.StructType([T.StructField("c_acctbal", T.DoubleType())]),
     # Order lines; only the two columns that feed derived number tokens.
     "lineitem": T.StructType([
         T.StructField("l_partkey", T.LongType()),

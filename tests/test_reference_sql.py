@@ -9,12 +9,12 @@ import math
 import duckdb
 import pytest
 
-from tallyspark.plans import countfiles, files, jobs, numbers, words
+from tallyspark.plans import corpus, countfiles, files, jobs, numbers, words
 from tallyspark.plans.sql import available, reference_sql
 from tallyspark.streaming import queries as streams
 
 TABLES = ["word_lines", "number_lines", "count_lines", "corpus_files", "search_terms", "documents",
-          "conversations", "lineitem"]
+          "conversations", "lineitem", "customer"]
 
 # query name -> (library function of (spark, data folder), reference SQL file)
 QUERIES = {
@@ -80,6 +80,23 @@ QUERIES = {
     "streaming_largest": (streams.streaming_largest, "largest_number"),
     "streaming_average": (streams.streaming_average, "average_number"),
     "streaming_unique_numbers": (streams.streaming_unique_numbers, "unique_numbers"),
+    "text_scan_documents": (corpus.text_scan_documents, "text_scan_documents"),
+    "kv_scan_documents": (corpus.kv_scan_documents, "kv_scan_documents"),
+    "kv_sink_documents": (corpus.kv_sink_documents, "kv_sink_documents"),
+    "tokenize_documents": (corpus.tokenize_documents, "tokenize_documents"),
+    "token_filter_documents": (corpus.token_filter_documents, "token_filter_documents"),
+    "sort_by_key_documents": (corpus.sort_by_key_documents, "sort_by_key_documents"),
+    "parse_integers_derived": (corpus.parse_integers_derived, "parse_integers_derived"),
+    "parse_floats_balances": (corpus.parse_floats_balances, "parse_floats_balances"),
+    "parity_label_derived": (corpus.parity_label_derived, "parity_label_derived"),
+    "largest_derived": (corpus.largest_derived, "largest_derived"),
+    "largest_floor_zero_derived": (corpus.largest_floor_zero_derived, "largest_floor_zero_derived"),
+    "average_derived": (corpus.average_derived, "average_derived"),
+    "average_per_distinct_derived": (corpus.average_per_distinct_derived, "average_per_distinct_derived"),
+    "weighted_totals_derived": (corpus.weighted_totals_derived, "weighted_totals_derived"),
+    "count_distinct_derived": (corpus.count_distinct_derived, "count_distinct_derived"),
+    "parity_groups_derived": (corpus.parity_groups_derived, "parity_groups_derived"),
+    "parity_groups_all_derived": (corpus.parity_groups_all_derived, "parity_groups_all_derived"),
 }
 
 
