@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources.tables import corpus_files, word_lines
 
-HOUR_MICROS = 3_600_000_000
+# Files are bucketed by arrival minute for the running maximum below.
+BUCKET_MICROS = 60_000_000
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +31,10 @@ def file_watermarks(lines: DataFrame, files: DataFrame, delay_hours: int = 2) ->
     """Per file with rows and a ``written_at``: the watermark in force when it landed.
 
     W(f) is a running maximum in arrival order. It is computed in two levels so
-    that no task sees the whole file list: files are bucketed by arrival hour,
-    each bucket's largest ``written_at`` is carried forward over the (small)
-    table of buckets, and a window within each bucket adds the files that
-    landed earlier in the same hour.
+    that no task sees the whole file list: files are bucketed by arrival
+    minute, each bucket's largest ``written_at`` is carried forward over the
+    table of buckets (one small row per minute with arrivals), and a window
+    within each bucket adds the files that landed earlier in the same minute.
     """
     with_rows = lines.select("file_id").distinct()
     landed = (
@@ -45,7 +46,7 @@ def file_watermarks(lines: DataFrame, files: DataFrame, delay_hours: int = 2) ->
             "arrived_at",
             F.unix_micros("arrived_at").alias("_at"),
         )
-        .withColumn("_bucket", F.floor(F.col("_at") / F.lit(HOUR_MICROS)))
+        .withColumn("_bucket", F.floor(F.col("_at") / F.lit(BUCKET_MICROS)))
     )
     per_bucket = landed.groupBy("_bucket").agg(F.max("written_at").alias("_bucket_max"))
     before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -164,11 +164,16 @@ def incremental_word_count(spark: SparkSession, source: str, store_dir: str, fil
 
 
 def hourly_word_counts_stream(
-    spark: SparkSession, source: str, files: DataFrame, work_dir: str, delay_hours: int = 2
+    spark: SparkSession,
+    source: str,
+    files: DataFrame,
+    work_dir: str,
+    delay_hours: int = 2,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Token counts per UTC hour in which each file was written, dropping files that land too late.
 
-    Files are taken one per micro-batch in landing order, and each row gets its
+    Files are taken in landing order, ``files_per_batch`` at a time, and each row gets its
     file's ``written_at`` from the file listing (rows of unknown files or files
     without it are dropped). The watermark trails the latest ``written_at``
     already seen by ``delay_hours``; a window is written once, to the
@@ -180,6 +185,8 @@ def hourly_word_counts_stream(
     dropped explicitly: a static table of per-file watermarks, computed from
     the listing and the files landed so far (see ``plans.files.file_watermarks``),
     is joined to the stream, and Spark's watermark then only finalises windows.
+    A file is kept or dropped by its own watermark, so the result does not
+    depend on how many files share a micro-batch.
 
     Returns the emitted windows together with those still open in the state
     store, so the result covers every kept row.
@@ -187,7 +194,7 @@ def hourly_word_counts_stream(
     landed = spark.read.schema(SCHEMAS["word_lines"]).parquet(source).select("file_id")
     marks = file_watermarks(landed, files, delay_hours)
     on_time = marks.where(~F.col("late")).select("file_id", "written_at")
-    lines = stream_lines(spark, source, "word_lines", files_per_batch=1)
+    lines = stream_lines(spark, source, "word_lines", files_per_batch=files_per_batch)
     dated = lines.join(op.broadcast_if_small(on_time, 2_000_000), on="file_id", how="inner")
     tokens = op.tokenize(dated, keep=("written_at",)).withWatermark("written_at", f"{int(delay_hours)} hours")
     counts = tokens.groupBy(F.window("written_at", "1 hour").alias("window"), "token").agg(

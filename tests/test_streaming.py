@@ -116,7 +116,10 @@ def test_hourly_stream_drops_late_files(spark, tmp_path):
     texts = {1: ["a b"], 2: ["b"], 3: ["a a"], 4: ["c"], 5: ["z"]}
     for i in range(1, 6):
         _land(spark, landing, i, texts[i])
-    got = rows(jobs.hourly_word_counts_stream(spark, str(landing), listing, str(tmp_path / "h")))
-    assert sorted(got) == [(ts(1), "a", 1), (ts(1), "b", 1), (ts(5), "c", 1), (ts(6), "b", 1)]
+    expected = [(ts(1), "a", 1), (ts(1), "b", 1), (ts(5), "c", 1), (ts(6), "b", 1)]
+    for per_batch in (1, 2, 10):
+        work = str(tmp_path / f"h{per_batch}")
+        got = rows(jobs.hourly_word_counts_stream(spark, str(landing), listing, work, files_per_batch=per_batch))
+        assert sorted(got) == expected
     marks = file_watermarks(spark.read.parquet(str(landing)), listing)
     assert rows(marks.where("late"), "file_id") == [(3,)]
