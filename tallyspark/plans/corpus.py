@@ -24,9 +24,14 @@ def _documents_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document texts saved as a text folder and read back, one row per line."""
+    """Document texts saved as a text folder and read back, one row per line.
+
+    A null text has no lines, so it is not written (the text sink would write
+    it as an empty line).
+    """
     path = fresh_path(spark, "text_scan")
-    write_lines(read_table(spark, data_dir, "documents").select("text"), path)
+    texts = read_table(spark, data_dir, "documents").select("text").where(F.col("text").isNotNull())
+    write_lines(texts, path)
     return text_scan(spark, path)
 
 

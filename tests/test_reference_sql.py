@@ -154,7 +154,8 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 # The small copy of the tables with nulls, repeated rows and repeated keys.
 ODD_CASES = ["word_count", "top_word", "line_records", "word_count_by_day", "bad_number_tokens",
              "odd_even_sets_by_file", "bad_count_lines", "merge_count_files", "late_word_files",
-             "redelivered_files", "average_number", "conversation_top_words", "tokens_in_byte_order"]
+             "redelivered_files", "average_number", "conversation_top_words", "tokens_in_byte_order",
+             "text_scan_documents", "kv_scan_documents", "parity_groups_all_derived", "weighted_totals"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
