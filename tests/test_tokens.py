@@ -104,3 +104,14 @@ def test_frequencies_sum_to_token_count(spark):
     tokens = op.tokenize(text_frame(spark, texts))
     total = op.word_count(tokens).agg(F.sum("freq")).first()[0]
     assert total == tokens.count() == 8
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    # made-up lines with ties and repeated words
+    texts = [" ".join(f"w{(i * j) % 17}" for j in range(1, 30)) for i in range(60)] + ["Z a", "a Z"]
+    one = op.tokenize(text_frame(spark, texts).coalesce(1))
+    seven = op.tokenize(text_frame(spark, texts).repartition(7))
+    assert sorted(rows(op.word_count(one))) == sorted(rows(op.word_count(seven)))
+    assert rows(op.top_word(op.word_count(one))) == rows(op.top_word(op.word_count(seven)))
+    assert rows(op.top_k(op.word_count(one), 5)) == rows(op.top_k(op.word_count(seven), 5))
+    assert rows(op.count_distinct(one)) == rows(op.count_distinct(seven))
