@@ -7,8 +7,12 @@
     python -m tallyspark unique INPUT OUTPUT
     python -m tallyspark unique-spellings INPUT OUTPUT
     python -m tallyspark odd-even INPUT OUTPUT [--all]
+    python -m tallyspark top-word-from-counts INPUT OUTPUT
+    python -m tallyspark normalize-counts INPUT OUTPUT
+    python -m tallyspark unique-from-counts INPUT OUTPUT
+    python -m tallyspark average-from-counts INPUT OUTPUT
 
-INPUT is a Parquet line table (word_lines or number_lines layout); OUTPUT must
+INPUT is a Parquet line table (word_lines, number_lines or count_lines layout); OUTPUT must
 not exist. The session comes from ``spark-submit`` or, when run directly, a
 local session; checkpoints go to ``spark.checkpoint.dir``.
 """
@@ -27,7 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m tallyspark", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("most-frequent-word", "token-frequency-file", "unique", "unique-spellings",
-                 "number-frequency-file", "parity-values"):
+                 "number-frequency-file", "parity-values", "top-word-from-counts", "normalize-counts",
+                 "unique-from-counts", "average-from-counts"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
@@ -51,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 # Jobs whose result is a whole table rather than a one-line answer.
-_TABLE_JOBS = {"token-frequency-file", "number-frequency-file", "parity-values"}
+_TABLE_JOBS = {"token-frequency-file", "number-frequency-file", "parity-values", "normalize-counts"}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -68,6 +73,10 @@ def main(argv: list[str] | None = None) -> int:
         "number-frequency-file": lambda: jobs.number_frequency_file_job(spark, args.input, args.output),
         "odd-even": lambda: jobs.odd_even_job(spark, args.input, args.output, distinct=not args.all),
         "parity-values": lambda: jobs.parity_values_partitioned_job(spark, args.input, args.output),
+        "top-word-from-counts": lambda: jobs.top_word_from_count_files_job(spark, args.input, args.output),
+        "normalize-counts": lambda: jobs.count_file_normalize_job(spark, args.input, args.output),
+        "unique-from-counts": lambda: jobs.unique_from_count_files_job(spark, args.input, args.output),
+        "average-from-counts": lambda: jobs.average_from_count_files_job(spark, args.input, args.output),
     }[args.job]
     result = run()
     if args.job in _TABLE_JOBS:

@@ -130,3 +130,29 @@ def test_parity_values_are_partitioned(spark, tmp_path):
     assert sorted(rows(table)) == [(-4, "even"), (1, "odd"), (2, "even"), (3, "odd")]
     assert sorted(p.name for p in Path(out, "values").glob("parity=*")) == ["parity=even", "parity=odd"]
     assert table.where(F.col("parity") == "odd").count() == 2
+
+
+def test_command_line_runs_a_job_and_refuses_an_existing_folder(spark, tmp_path, capsys):
+    from tallyspark.__main__ import main
+
+    source = _word_table(spark, tmp_path, ["b a b", "c b"])
+    out = str(tmp_path / "cli")
+    assert main(["most-frequent-word", source, out]) == 0
+    assert capsys.readouterr().out.strip() == "b\t3"
+    with pytest.raises(FileExistsError):
+        main(["most-frequent-word", source, out])
+
+
+def test_count_file_jobs(spark, tmp_path):
+    # made-up saved count lines, with one bad line
+    path = str(tmp_path / "count_lines.parquet")
+    data = [(1, 0, "a\t3"), (1, 4, "7\t2\r"), (1, 9, "b\tx"), (2, 0, "a\t4")]
+    spark.createDataFrame(data, "file_id BIGINT, offset BIGINT, line STRING").write.parquet(path)
+    assert rows(jobs.top_word_from_count_files_job(spark, path, str(tmp_path / "t"))) == [("a", 4)]
+    assert _lines_of(str(tmp_path / "t" / "answer")) == ["a\t4"]
+    assert rows(spark.read.parquet(str(tmp_path / "t" / "quarantine")), "offset") == [(9,)]
+    assert rows(jobs.unique_from_count_files_job(spark, path, str(tmp_path / "u"))) == [(2,)]
+    assert _lines_of(str(tmp_path / "u" / "answer")) == ["Uniques: \t2"]
+    assert rows(jobs.average_from_count_files_job(spark, path, str(tmp_path / "a"))) == [(7.0,)]
+    clean = jobs.count_file_normalize_job(spark, path, str(tmp_path / "n"))
+    assert sorted(rows(clean)) == [("7\t2",), ("a\t3",), ("a\t4",)]
