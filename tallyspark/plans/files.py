@@ -16,6 +16,7 @@ from tallyspark.sources.tables import corpus_files, word_lines
 
 # Files are bucketed by arrival minute for the running maximum below.
 BUCKET_MICROS = 60_000_000
+HOUR_MICROS = 3_600_000_000
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,10 @@ def file_watermarks(lines: DataFrame, files: DataFrame, delay_hours: int = 2) ->
     joined = within.join(F.broadcast(carried), on="_bucket", how="left")
     seen = F.greatest("_earlier_buckets", "_earlier_here")
     watermark = seen - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
-    window_end = F.date_trunc("hour", "written_at") + F.expr("INTERVAL 1 HOUR")
+    # The end of the UTC hour holding written_at, computed on epoch
+    # microseconds so that it does not depend on the session time zone.
+    hour = F.lit(HOUR_MICROS)
+    window_end = F.timestamp_micros((F.floor(F.unix_micros("written_at") / hour) + 1) * hour)
     return joined.select(
         "file_id",
         "written_at",

@@ -104,7 +104,9 @@ def word_count_by_day(spark: SparkSession, data_dir: str, broadcast_rows: int =
     (file, token), then joined to the files by a shuffle join (adaptive
     execution splits the partition of a very large file) and summed per day.
     """
-    files = corpus_files(spark, data_dir).select("file_id", F.to_date("written_at").alias("day"))
+    # Days since the epoch give the UTC date whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / F.lit(86400)).cast("int"))
+    files = corpus_files(spark, data_dir).select("file_id", utc_day.alias("day"))
     if op.is_small(files, broadcast_rows):
         lines = word_lines(spark, data_dir).join(F.broadcast(files), on="file_id", how="left")
         return op.word_count(op.tokenize(lines, keep=("day",)), by=("day",))

@@ -39,3 +39,18 @@ def test_number_queries_prune_to_the_text_column(spark, sf001):
 def test_distinct_count_is_two_distributed_aggregates(spark, sf001):
     plan = _plan(numbers.unique_numbers(spark, sf001))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_dates_and_hours_are_utc_whatever_the_session_time_zone(spark, sf001):
+    from tallyspark.plans import files
+
+    expected_days = sorted(words.word_count_by_day(spark, sf001).select("day").distinct().collect(), key=str)
+    expected_late = sorted(files.late_word_files(spark, sf001).collect(), key=str)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        days = words.word_count_by_day(spark, sf001).select("day").distinct().collect()
+        assert sorted(days, key=str) == expected_days
+        assert sorted(files.late_word_files(spark, sf001).collect(), key=str) == expected_late
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
