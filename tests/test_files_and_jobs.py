@@ -48,6 +48,7 @@ def test_kv_sink_rejects_keys_that_would_not_read_back(spark, tmp_path):
         kv_sink(df, str(tmp_path / "bad"), "k", "v")
 
 
+# The tables below are made up for the tests.
 def _word_table(spark, tmp_path, texts):
     path = str(tmp_path / "word_lines.parquet")
     data = [(1, i * 10, t) for i, t in enumerate(texts)]

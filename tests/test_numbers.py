@@ -10,7 +10,7 @@ from tallyspark import operators as op
 from tallyspark.functions.numbers import integer_value, real_value
 from tests.helpers import rows, text_frame
 
-# Each case: texts, largest (default, floor 0), average (per occurrence, per
+# Made-up number lines. Each case: texts, largest (default, floor 0), average (per occurrence, per
 # distinct spelling), distinct count (values, spellings) and parity sets.
 NUMBER_CASES = {
     "plain": (["3 10 1", "2"], (10, 10), (4.0, 4.0), (4, 4), {"even": [2, 10], "odd": [1, 3]}),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark import operators as op
 from tests.helpers import rows, text_frame
 
+# Made-up lines with known answers.
 WORD_CASES = {
     # case and punctuation variants are distinct tokens
     "basic": (["Hello world Hello", "hello Hello, world\tHello"],
