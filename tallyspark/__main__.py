@@ -55,8 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-# Jobs whose result is a whole table rather than a one-line answer.
-_TABLE_JOBS = {"token-frequency-file", "number-frequency-file", "parity-values", "normalize-counts"}
+# Jobs whose result is a whole table, or rows that can hold every value of a
+# class, rather than a one-line answer.
+_TABLE_JOBS = {"token-frequency-file", "number-frequency-file", "parity-values", "normalize-counts", "odd-even"}
 
 
 def main(argv: list[str] | None = None) -> int:
