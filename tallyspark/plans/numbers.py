@@ -160,7 +160,7 @@ def derived_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = derived_tokens(spark, data_dir)
     return tokens.agg(
         F.max("n").alias("largest"),
-        F.try_divide(F.sum("n").cast("double"), F.count("n")).alias("average"),
+        F.avg("n").alias("average"),
         F.count_distinct("n").alias("uniques"),
         F.count_distinct("token").alias("spellings"),
         F.count(F.when(F.col("n") % 2 == 0, 1)).alias("n_even"),
