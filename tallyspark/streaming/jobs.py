@@ -2,8 +2,9 @@
 
 Every job reads a line table as a Structured Streaming file source (a folder
 where Parquet files land, or a single Parquet file), keeps its progress in a
-checkpoint folder and stores its result as committed snapshots (see
-``store.SnapshotTable``). Runs use ``availableNow``: each run takes everything
+checkpoint folder and stores its result in a table committed once per
+micro-batch (see ``store``: keyed results as change sets plus periodic
+snapshots, one-row results as snapshots). Runs use ``availableNow``: each run takes everything
 that has landed since the last one, in as many micro-batches as the source
 allows, and stops. A run that is stopped part way resumes from its checkpoint
 on the next run; a micro-batch that was already committed is not applied again.
@@ -24,7 +25,7 @@ from tallyspark.functions.numbers import integer_value, real_value
 from tallyspark.plans.files import file_watermarks
 from tallyspark.sources.tables import SCHEMAS
 from tallyspark.sources.workspace import path_exists
-from tallyspark.streaming.store import SnapshotTable
+from tallyspark.streaming.store import KeyedTable, SnapshotTable
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -64,23 +65,16 @@ def _replace(table: SnapshotTable):
     return sink
 
 
-def _upsert(table: SnapshotTable, key: list[str]):
-    """foreachBatch sink: rows of the batch replace the stored rows with the same key."""
+def _record(table: KeyedTable):
+    """foreachBatch sink: the batch's rows are this batch's changes to a keyed table."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        previous = table.latest()
-        if previous is None:
-            table.commit(batch_id, batch)
-            return
-        kept = previous.join(batch.select(*key), on=key, how="left_anti")
-        table.commit(batch_id, kept.unionByName(batch))
+        table.commit(batch_id, batch)
 
     return sink
 
 
-def _result(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:
+def _result(spark: SparkSession, table, schema: str) -> DataFrame:
     latest = table.latest()
     return latest if latest is not None else spark.createDataFrame([], schema)
 
@@ -95,10 +89,14 @@ def _quarantine_stream(tokens: DataFrame, bad: F.Column, work_dir: str) -> None:
 
 
 def word_count_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Running count of every token; the stored table is upserted with each batch's changed tokens."""
+    """Running count of every token.
+
+    Each micro-batch stores only the tokens whose counts it changed (update
+    mode), as changes to a keyed table; see ``store.KeyedTable``.
+    """
     counts = op.word_count(op.tokenize(stream_lines(spark, source, "word_lines", files_per_batch)))
-    table = SnapshotTable(spark, f"{work_dir}/counts")
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert(table, ["token"])), f"{work_dir}/checkpoints/counts")
+    table = KeyedTable(spark, f"{work_dir}/counts", key=["token"], merge="replace")
+    _run(counts.writeStream.outputMode("update").foreachBatch(_record(table)), f"{work_dir}/checkpoints/counts")
     return _result(spark, table, "token STRING, freq BIGINT")
 
 
@@ -133,8 +131,8 @@ def term_hits_stream(
     wanted = terms.where(F.col("term").isNotNull()).select(F.col("term").alias("token")).distinct()
     tokens = op.tokenize(stream_lines(spark, source, "word_lines", files_per_batch))
     hits = op.word_count(tokens.join(op.broadcast_if_small(wanted, 1_000_000), on="token", how="left_semi"))
-    table = SnapshotTable(spark, f"{work_dir}/hits")
-    _run(hits.writeStream.outputMode("update").foreachBatch(_upsert(table, ["token"])), f"{work_dir}/checkpoints/hits")
+    table = KeyedTable(spark, f"{work_dir}/hits", key=["token"], merge="replace")
+    _run(hits.writeStream.outputMode("update").foreachBatch(_record(table)), f"{work_dir}/checkpoints/hits")
     return _result(spark, table, "token STRING, freq BIGINT").select(F.col("token").alias("term"), "freq")
 
 
@@ -142,22 +140,16 @@ def incremental_word_count(spark: SparkSession, source: str, store_dir: str, fil
     """Add newly landed word files to a stored token-count table, each file exactly once.
 
     The stream's file log records which files are done; each micro-batch
-    counts its own lines and merges them into the stored table (counts of
-    equal tokens are added), committed as one snapshot per batch. Any number of
-    runs, stops and restarts give the counts of all lines that have landed.
+    counts its own lines and stores those counts as increments of a keyed
+    table (see ``store.KeyedTable``), so equal tokens add up and a batch costs
+    only its own lines. Any number of runs, stops and restarts give the counts
+    of all lines that have landed.
     """
     lines = stream_lines(spark, source, "word_lines", files_per_batch)
-    table = SnapshotTable(spark, f"{store_dir}/counts")
+    table = KeyedTable(spark, f"{store_dir}/counts", key=["token"], merge="add")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        added = op.word_count(op.tokenize(batch))
-        previous = table.latest()
-        merged = added if previous is None else previous.unionByName(added).groupBy("token").agg(
-            F.sum("freq").alias("freq")
-        )
-        table.commit(batch_id, merged)
+        table.commit(batch_id, op.word_count(op.tokenize(batch)))
 
     _run(lines.writeStream.foreachBatch(merge), f"{store_dir}/checkpoints/lines")
     return _result(spark, table, "token STRING, freq BIGINT")

@@ -1,11 +1,13 @@
-"""A result table kept current by a stream, one committed snapshot per micro-batch.
+"""Result tables kept current by a stream, committed once per micro-batch.
 
-Each micro-batch writes a complete new snapshot into its own folder,
-``v<batch id>-<random>``. Spark's file committer writes ``_SUCCESS`` only when
+``SnapshotTable`` keeps one full snapshot per batch, for small results.
+``KeyedTable`` keeps a snapshot plus per-batch change sets, for keyed results
+that are large.
+
+Each commit goes into its own folder, ``v<batch id>-<random>``. Spark's file committer writes ``_SUCCESS`` only when
 that write has fully finished, so a snapshot without it (a write cut short by
-a stop) is ignored. Readers take the committed snapshot with the highest batch
-id. A batch that is replayed after a restart finds its snapshot already
-committed and does nothing, so no batch is ever applied twice. Nothing is
+a stop) is ignored. A batch that is replayed after a restart finds its commit
+already there and does nothing, so no batch is ever applied twice. Nothing is
 deleted: old snapshots stay until the owner of the folder removes them.
 """
 
@@ -15,6 +17,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.sources.workspace import list_children, path_exists
 
@@ -56,3 +59,73 @@ class SnapshotTable:
         if self.is_committed(batch_id):
             return
         snapshot.write.mode("errorifexists").parquet(f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex}")
+
+
+class KeyedTable:
+    """A keyed result table kept as a snapshot plus a log of per-batch changes.
+
+    Each micro-batch writes only its own rows, into ``changes/v<batch id>-<random>``,
+    so a batch costs what it changed, not the size of the table. Every
+    ``compact_every`` batches the current state is written once as a new
+    snapshot under ``snapshots/``; readers take the newest committed snapshot
+    and the (at most ``compact_every``) committed change sets after it.
+
+    ``merge="replace"``: a change row is the key's new value (the newest batch
+    wins), as an update-mode streaming aggregate emits. ``merge="add"``: change
+    rows are increments of numeric columns and are summed.
+
+    A batch that was already committed, as a change set or inside a snapshot, is
+    not applied again; a write cut short lacks ``_SUCCESS`` and is ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], merge: str = "replace", compact_every: int = 20):
+        if merge not in ("replace", "add"):
+            raise ValueError("merge must be 'replace' or 'add'")
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.merge = merge
+        self.compact_every = compact_every
+        self._changes = SnapshotTable(spark, f"{self.root}/changes")
+        self._snapshots = SnapshotTable(spark, f"{self.root}/snapshots")
+
+    def _state(self) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+        snapshots = self._snapshots._committed()
+        base = snapshots[-1] if snapshots else None
+        after = base[0] if base else -1
+        changes = [(b, name) for b, name in self._changes._committed() if b > after]
+        return base, changes
+
+    def _view(self, base, changes) -> DataFrame | None:
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self._snapshots.root}/{base[1]}").withColumn("_batch", F.lit(base[0])))
+        for batch, name in changes:
+            parts.append(self.spark.read.parquet(f"{self._changes.root}/{name}").withColumn("_batch", F.lit(batch)))
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        values = [c for c in rows.columns if c not in self.key and c != "_batch"]
+        if self.merge == "add":
+            return rows.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
+        newest = F.max_by(F.struct(*values), F.col("_batch")).alias("_row")
+        return rows.groupBy(*self.key).agg(newest).select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def is_committed(self, batch_id: int) -> bool:
+        base, changes = self._state()
+        return (base is not None and batch_id <= base[0]) or any(b == batch_id for b, _ in changes)
+
+    def latest(self) -> DataFrame | None:
+        """The current table, or None before the first commit."""
+        return self._view(*self._state())
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Record the rows of ``batch_id`` once, compacting when enough batches piled up."""
+        if self.is_committed(batch_id):
+            return
+        self._changes.commit(batch_id, rows)
+        base, changes = self._state()
+        if len(changes) >= self.compact_every:
+            self._snapshots.commit(changes[-1][0], self._view(base, changes))

@@ -123,3 +123,28 @@ def test_hourly_stream_drops_late_files(spark, tmp_path):
         assert sorted(got) == expected
     marks = file_watermarks(spark.read.parquet(str(landing)), listing)
     assert rows(marks.where("late"), "file_id") == [(3,)]
+
+
+def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
+    from tallyspark.streaming.store import KeyedTable
+
+    # made-up per-batch changes
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 3)],
+        [("c", 2)],
+        [("b", 5), ("d", 1)],
+        [("a", 4)],
+    ]
+    latest = KeyedTable(spark, str(tmp_path / "latest"), key=["token"], merge="replace", compact_every=2)
+    added = KeyedTable(spark, str(tmp_path / "added"), key=["token"], merge="add", compact_every=2)
+    for batch_id, data in enumerate(batches):
+        df = spark.createDataFrame(data, "token STRING, freq BIGINT")
+        latest.commit(batch_id, df)
+        added.commit(batch_id, df)
+        # a replayed batch changes nothing
+        latest.commit(batch_id, spark.createDataFrame([("a", 999)], "token STRING, freq BIGINT"))
+        added.commit(batch_id, df)
+    assert sorted(rows(latest.latest())) == [("a", 4), ("b", 5), ("c", 2), ("d", 1)]
+    assert sorted(rows(added.latest())) == [("a", 8), ("b", 6), ("c", 2), ("d", 1)]
+    assert any((tmp_path / "latest" / "snapshots").iterdir())
