@@ -59,9 +59,13 @@ def token_filter_documents(spark: SparkSession, data_dir: str, word: str = "The"
     return op.token_filter(documents_tokens(spark, data_dir), word)
 
 
-def sort_by_key_documents(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
-    """The first ``rows`` entries of the corpus frequency table in UTF-8 byte order."""
-    return op.sort_by_key(_documents_counts(spark, data_dir), "token").limit(rows)
+def sort_by_key_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole corpus frequency table in UTF-8 byte order of the token, numbered from 1.
+
+    The ordinal makes the order part of the result, so it survives any later
+    unordered handling of the rows.
+    """
+    return op.with_ordinal(_documents_counts(spark, data_dir), "token").select("ordinal", "token", "freq")
 
 
 def parse_integers_derived(spark: SparkSession, data_dir: str) -> DataFrame:
