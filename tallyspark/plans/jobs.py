@@ -13,7 +13,7 @@ checkpoint folder and return the job's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import operators as op
@@ -170,11 +170,22 @@ def unique_spellings_job(spark: SparkSession, input_path: str, output_dir: str)
 
 
 def largest_number_job(spark: SparkSession, input_path: str, output_dir: str, floor: int | None = None) -> DataFrame:
-    """Largest integer of a number-line table; quarantine bad tokens; save ``largest<TAB>n``."""
+    """Largest integer of a number-line table; quarantine bad tokens; save ``largest<TAB>n``.
+
+    One scan does both: the maximum is observed on the token rows while the
+    quarantine is written (a maximum is the same however often a row is seen,
+    so retried tasks cannot change it).
+    """
     require_new(spark, output_dir)
     lines = read_lines(spark, input_path, "number_lines")
-    _quarantine(_bad_integer_tokens(lines), f"{output_dir}/quarantine")
-    best = op.largest(_integers(lines), floor=floor)
+    tokens = op.tokenize(lines, keep=("file_id", "offset"), with_pos=True).withColumn("n", integer_value("token"))
+    seen = Observation("largest")
+    observed = tokens.observe(seen, F.max("n").alias("largest"))
+    _quarantine(observed.where(F.col("n").isNull()).select("file_id", "offset", "pos", "token"), f"{output_dir}/quarantine")
+    value = seen.get["largest"]
+    if floor is not None:
+        value = floor if value is None else max(value, floor)
+    best = spark.createDataFrame([(value,)], "largest BIGINT")
     _answer(spark, LARGEST_LABEL, best, "largest", f"{output_dir}/answer")
     return best
 
