@@ -11,6 +11,12 @@
     python -m tallyspark normalize-counts INPUT OUTPUT
     python -m tallyspark unique-from-counts INPUT OUTPUT
     python -m tallyspark average-from-counts INPUT OUTPUT
+    python -m tallyspark stream-word-count SOURCE STATE
+    python -m tallyspark incremental-word-count SOURCE STORE
+
+The two stream commands take everything that has landed in SOURCE (a folder
+of Parquet word-line files) since their last run and keep the counts in STATE
+or STORE; run them on a schedule.
 
 INPUT is a Parquet line table (word_lines, number_lines or count_lines layout); OUTPUT must
 not exist. The session comes from ``spark-submit`` or, when run directly, a
@@ -25,6 +31,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyspark.plans import jobs
+from tallyspark.streaming import jobs as streams
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,6 +43,10 @@ def _parser() -> argparse.ArgumentParser:
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
+    for name in ("stream-word-count", "incremental-word-count"):
+        p = sub.add_parser(name)
+        p.add_argument("source")
+        p.add_argument("state")
     p = sub.add_parser("word-search")
     p.add_argument("word")
     p.add_argument("input")
@@ -63,6 +74,11 @@ _TABLE_JOBS = {"token-frequency-file", "number-frequency-file", "parity-values",
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tallyspark {args.job}").getOrCreate()
+    if args.job in ("stream-word-count", "incremental-word-count"):
+        run_stream = streams.word_count_stream if args.job == "stream-word-count" else streams.incremental_word_count
+        run_stream(spark, args.source, args.state)
+        print(args.state)
+        return 0
     run = {
         "most-frequent-word": lambda: jobs.most_frequent_word_job(spark, args.input, args.output),
         "token-frequency-file": lambda: jobs.token_frequency_file_job(spark, args.input, args.output),

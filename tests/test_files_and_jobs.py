@@ -157,3 +157,15 @@ def test_count_file_jobs(spark, tmp_path):
     assert rows(jobs.average_from_count_files_job(spark, path, str(tmp_path / "a"))) == [(7.0,)]
     clean = jobs.count_file_normalize_job(spark, path, str(tmp_path / "n"))
     assert sorted(rows(clean)) == [("7\t2",), ("a\t3",), ("a\t4",)]
+
+
+def test_command_line_keeps_stream_counts_across_runs(spark, tmp_path):
+    from tallyspark.__main__ import main
+    from tallyspark.streaming.store import KeyedTable
+
+    landing = tmp_path / "landing"
+    spark.createDataFrame([(1, 0, "a b a")], "file_id BIGINT, offset BIGINT, text STRING").write.parquet(str(landing / "one"))
+    state = str(tmp_path / "state")
+    assert main(["incremental-word-count", str(landing / "one"), state]) == 0
+    counts = KeyedTable(spark, f"{state}/counts", key=["token"], merge="add").latest()
+    assert sorted(rows(counts)) == [("a", 2), ("b", 1)]
