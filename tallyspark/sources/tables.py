@@ -80,8 +80,12 @@ def spread(df: DataFrame) -> DataFrame:
     partition per core. Large inputs already have one split per file block and
     are returned unchanged, so no extra shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return df
     if splits < cores and splits <= _SMALL_SCAN_SPLITS:
         return df.repartition(cores)
     return df
