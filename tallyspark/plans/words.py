@@ -25,13 +25,14 @@ def word_tokens_with_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.tokenize(word_lines(spark, data_dir), keep=("file_id", "offset"), with_pos=True)
 
 
-def _tokens(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+def line_tokens(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+    """Every token occurrence of the word lines, carrying the ``keep`` columns."""
     return op.tokenize(word_lines(spark, data_dir), keep=keep)
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every distinct token of the word files."""
-    return op.word_count(_tokens(spark, data_dir))
+    return op.word_count(line_tokens(spark, data_dir))
 
 
 def top_word(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +52,23 @@ def matching_tokens(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD
 
 def word_search(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """One row (word, occurrences) when ``word`` occurs; no row otherwise."""
-    return op.word_search(_tokens(spark, data_dir), word)
+    return op.word_search(line_tokens(spark, data_dir), word)
 
 
 def word_search_by_file(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Occurrences of ``word`` per file that holds it."""
-    hits = op.word_search(_tokens(spark, data_dir, keep=("file_id",)), word, by=("file_id",))
+    hits = op.word_search(line_tokens(spark, data_dir, keep=("file_id",)), word, by=("file_id",))
     return hits.select("file_id", "freq")
 
 
 def distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct token once."""
-    return op.distinct_tokens(_tokens(spark, data_dir))
+    return op.distinct_tokens(line_tokens(spark, data_dir))
 
 
 def count_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct token strings (``The`` and ``the`` are two)."""
-    return op.count_distinct(_tokens(spark, data_dir))
+    return op.count_distinct(line_tokens(spark, data_dir))
 
 
 def tokens_in_byte_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def line_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every token per file (a redelivered file counts under each id)."""
-    return op.word_count(_tokens(spark, data_dir, keep=("file_id",)), by=("file_id",))
+    return op.word_count(line_tokens(spark, data_dir, keep=("file_id",)), by=("file_id",))
 
 
 def top_word_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def top_word_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every distinct search term that occurs as a token, terms taken as stored."""
-    return op.search_terms_count(_tokens(spark, data_dir), search_terms(spark, data_dir))
+    return op.search_terms_count(line_tokens(spark, data_dir), search_terms(spark, data_dir))
 
 
 def word_count_by_day(spark: SparkSession, data_dir: str, broadcast_rows: int = 2_000_000) -> DataFrame:
@@ -116,6 +117,7 @@ def word_count_by_day(spark: SparkSession, data_dir: str, broadcast_rows: int =
 
 
 def documents_tokens(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+    """Every token occurrence of the document corpus, carrying the ``keep`` columns."""
     return op.tokenize(read_table(spark, data_dir, "documents"), keep=keep)
 
 
@@ -142,18 +144,18 @@ def conversation_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def approx_distinct_tokens(spark: SparkSession, data_dir: str, rel_error: float = 0.02) -> DataFrame:
     """Estimated number of distinct tokens, within ``rel_error``."""
-    return op.approx_distinct(_tokens(spark, data_dir), "token", rel_error)
+    return op.approx_distinct(line_tokens(spark, data_dir), "token", rel_error)
 
 
 def approx_distinct_tokens_by_file(spark: SparkSession, data_dir: str, rel_error: float = 0.05) -> DataFrame:
     """Estimated number of distinct tokens per file, within ``rel_error``."""
-    tokens = _tokens(spark, data_dir, keep=("file_id",))
+    tokens = line_tokens(spark, data_dir, keep=("file_id",))
     return op.approx_distinct(tokens, "token", rel_error, by=("file_id",))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Tokens above ``share`` of all occurrences, with approximate counts."""
-    return op.heavy_hitters(_tokens(spark, data_dir), "token", share)
+    return op.heavy_hitters(line_tokens(spark, data_dir), "token", share)
 
 
 def approx_term_frequency(spark: SparkSession, data_dir: str, eps: float = 0.001) -> DataFrame:
@@ -164,5 +166,5 @@ def approx_term_frequency(spark: SparkSession, data_dir: str, eps: float = 0.001
     """
     width = 1 << math.ceil(math.log2(8 / eps))
     depth = 7
-    sketch = op.count_min_sketch(_tokens(spark, data_dir), "token", width=width, depth=depth)
+    sketch = op.count_min_sketch(line_tokens(spark, data_dir), "token", width=width, depth=depth)
     return op.count_min_estimate(sketch, search_terms(spark, data_dir), "term", width=width, depth=depth)

@@ -64,7 +64,7 @@ def test_shuffle_paths_match_broadcast_paths(spark, sf001):
     shuffled = words.word_count_by_day(spark, sf001, broadcast_rows=0)
     assert sorted(shuffled.collect(), key=str) == by_day
 
-    tokens = words._tokens(spark, sf001)
+    tokens = words.line_tokens(spark, sf001)
     terms = search_terms(spark, sf001)
     small = sorted(op.search_terms_count(tokens, terms).collect())
     large = sorted(op.search_terms_count(tokens, terms, broadcast_rows=0).collect())

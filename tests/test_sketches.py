@@ -21,7 +21,7 @@ def test_distinct_estimates_on_tables(spark, sf001):
 
 
 def test_distinct_estimates_per_file(spark, sf001):
-    exact = dict(rows(op.count_distinct(words._tokens(spark, sf001, keep=("file_id",)), by=("file_id",))))
+    exact = dict(rows(op.count_distinct(words.line_tokens(spark, sf001, keep=("file_id",)), by=("file_id",))))
     estimate = dict(rows(words.approx_distinct_tokens_by_file(spark, sf001)))
     assert exact.keys() == estimate.keys()
     for file_id, d in exact.items():
@@ -37,7 +37,7 @@ def test_distinct_estimate_of_small_and_empty_inputs(spark):
 
 def test_heavy_hitters_guarantees(spark, sf001):
     share = 0.001
-    tokens = words._tokens(spark, sf001)
+    tokens = words.line_tokens(spark, sf001)
     exact = dict(rows(op.word_count(tokens)))
     n = sum(exact.values())
     reported = dict(rows(op.heavy_hitters(tokens, "token", share)))
@@ -61,7 +61,7 @@ def test_heavy_hitters_with_tiny_share_of_skewed_input(spark):
 
 
 def test_count_min_never_undercounts(spark, sf001):
-    tokens = words._tokens(spark, sf001)
+    tokens = words.line_tokens(spark, sf001)
     n = tokens.count()
     exact = dict(rows(op.word_count(tokens)))
     terms = spark.read.parquet(f"{sf001}/search_terms.parquet")
