@@ -145,14 +145,19 @@ def derived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two integer tokens per line item: part key minus 100, and the line number padded to 3 digits.
 
     A source of numbers with negatives, repeats and zero-padded spellings
-    (``7`` is written ``007``); null inputs give no token.
+    (``7`` is written ``007``); null inputs give no token. Each token comes
+    with its value ``n``, taken from the column it was written from, so no
+    token has to be parsed back.
     """
     items = read_table(spark, data_dir, "lineitem")
+    part = F.col("l_partkey") - 100
     number = F.col("l_linenumber").cast("string")
     padded = F.when(F.length(number) >= 3, number).otherwise(F.lpad(number, 3, "0"))
-    pair = F.array((F.col("l_partkey") - 100).cast("string"), padded)
-    tokens = items.select(F.explode(pair).alias("token")).where(F.col("token").isNotNull())
-    return tokens.withColumn("n", integer_value("token"))
+    pairs = F.array(
+        F.struct(part.cast("string").alias("token"), part.alias("n")),
+        F.struct(padded.alias("token"), F.col("l_linenumber").cast("bigint").alias("n")),
+    )
+    return items.select(F.inline(pairs)).where(F.col("token").isNotNull())
 
 
 def derived_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
