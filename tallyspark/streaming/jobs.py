@@ -101,11 +101,28 @@ def word_count_stream(spark: SparkSession, source: str, work_dir: str, files_per
 
 
 def top_word_stream(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The current most frequent token (ties to the smallest UTF-8 bytes)."""
+    """The current most frequent token (ties to the smallest UTF-8 bytes).
+
+    Counts only grow, so after a micro-batch the leader is either the previous
+    leader or one of the tokens whose counts the batch changed: a token the
+    batch did not touch still has a count no larger than the old leader's,
+    and loses a tie to it as before. Each batch therefore looks only at its
+    changed counts (update mode) and the stored leader, never at the whole
+    count state.
+    """
     counts = op.word_count(op.tokenize(stream_lines(spark, source, "word_lines", files_per_batch)))
-    best = counts.orderBy(F.col("freq").desc(), F.col("token").asc()).limit(1)
     table = SnapshotTable(spark, f"{work_dir}/top")
-    _run(best.writeStream.outputMode("complete").foreachBatch(_replace(table)), f"{work_dir}/checkpoints/top")
+
+    def lead(batch: DataFrame, batch_id: int) -> None:
+        if table.is_committed(batch_id):
+            return
+        previous = table.latest()
+        candidates = batch
+        if previous is not None:
+            candidates = previous.join(batch.select("token"), on="token", how="left_anti").unionByName(batch)
+        table.commit(batch_id, op.top_word(candidates))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(lead), f"{work_dir}/checkpoints/top")
     return _result(spark, table, "token STRING, freq BIGINT")
 
 

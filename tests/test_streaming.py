@@ -148,3 +148,15 @@ def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
     assert sorted(rows(latest.latest())) == [("a", 4), ("b", 5), ("c", 2), ("d", 1)]
     assert sorted(rows(added.latest())) == [("a", 8), ("b", 6), ("c", 2), ("d", 1)]
     assert any((tmp_path / "latest" / "snapshots").iterdir())
+
+
+def test_top_word_stream_follows_a_changing_leader(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    work = str(tmp_path / "top")
+    # made-up files: the leader changes, then a tie is broken by byte order
+    files = [["b b a"], ["a a"], ["c c c"], ["b"], ["a"]]
+    expected = [("b", 2), ("a", 3), ("a", 3), ("a", 3), ("a", 4)]
+    for i, texts in enumerate(files):
+        _land(spark, landing, i, texts)
+        assert rows(jobs.top_word_stream(spark, str(landing), work, files_per_batch=1)) == [expected[i]]
