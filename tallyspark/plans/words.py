@@ -91,6 +91,15 @@ def top_word_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.top_word(word_count_by_file(spark, data_dir), by=("file_id",))
 
 
+def top_k_words_by_file(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tokens of each word file, ranked 1..k (ties by UTF-8 bytes).
+
+    The ranking limits each file's candidates before the shuffle, so even a
+    file holding most of the lines sends at most ``k`` rows per partition.
+    """
+    return op.top_k(word_count_by_file(spark, data_dir), k, by=("file_id",))
+
+
 def batch_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every distinct search term that occurs as a token, terms taken as stored."""
     return op.search_terms_count(line_tokens(spark, data_dir), search_terms(spark, data_dir))
