@@ -160,3 +160,22 @@ def test_top_word_stream_follows_a_changing_leader(spark, tmp_path):
     for i, texts in enumerate(files):
         _land(spark, landing, i, texts)
         assert rows(jobs.top_word_stream(spark, str(landing), work, files_per_batch=1)) == [expected[i]]
+
+
+def test_number_streams_across_runs_quarantine_each_bad_token_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up number files with bad tokens in both runs
+    first, second = [["5 x", "-2"], ["y 3"]], [["9 z", "x"]]
+    for i, texts in enumerate(first):
+        _land(spark, landing, i, texts)
+    work = str(tmp_path / "largest")
+    assert rows(jobs.largest_stream(spark, str(landing), work, files_per_batch=1)) == [(5,)]
+    for i, texts in enumerate(second, start=len(first)):
+        _land(spark, landing, i, texts)
+    assert rows(jobs.largest_stream(spark, str(landing), work, files_per_batch=1)) == [(9,)]
+    bad = spark.read.parquet(f"{work}/quarantine")
+    assert sorted(rows(bad, "token")) == [("x",), ("x",), ("y",), ("z",)]
+    uniques = str(tmp_path / "uniques")
+    jobs.unique_numbers_stream(spark, str(landing / "000.parquet"), uniques)
+    assert rows(jobs.unique_numbers_stream(spark, str(landing), uniques + "-all")) == [(4,)]
