@@ -97,3 +97,29 @@ def test_search_matches_brute_force(spark, values, word):
     expected = Counter(_tokens(values))[word]
     got = rows(op.word_search(op.tokenize(text_frame(spark, values)), word))
     assert got == ([(word, expected)] if expected else [])
+
+
+def _lines(text):
+    out, line, i = [], "", 0
+    while i < len(text):
+        ch = text[i]
+        if ch in "\r\n":
+            out.append(line)
+            line = ""
+            if ch == "\r" and i + 1 < len(text) and text[i + 1] == "\n":
+                i += 1
+        else:
+            line += ch
+        i += 1
+    if line or not text or text[-1] not in "\r\n":
+        out.append(line)
+    return out
+
+
+@settings(**SETTINGS)
+@given(st.lists(st.one_of(st.none(), st.lists(st.sampled_from(["a", "b", "\r", "\n", "\r\n", " "]), max_size=8).map("".join)), max_size=6))
+def test_line_splitting_matches_brute_force(spark, values):
+    expected = [(i, piece + 1, line) for i, v in enumerate(values) if v is not None for piece, line in enumerate(_lines(v))]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id INT, text STRING")
+    got = rows(op.split_lines(df, keep=("id",)))
+    assert sorted(got) == sorted(expected)
