@@ -182,30 +182,50 @@ def hourly_word_counts_stream(
 ) -> DataFrame:
     """Token counts per UTC hour in which each file was written, dropping files that land too late.
 
-    Files are taken in landing order, ``files_per_batch`` at a time, and each row gets its
-    file's ``written_at`` from the file listing (rows of unknown files or files
-    without it are dropped). The watermark trails the latest ``written_at``
-    already seen by ``delay_hours``; a window is written once, to the
-    ``windows`` Parquet folder, when the watermark passes its end.
-
-    A file whose window the watermark has already passed when it lands is
-    late as a whole. Spark's own late-row filter uses the previous
-    micro-batch's watermark, which lags one file behind, so late files are
-    dropped explicitly: a static table of per-file watermarks, computed from
-    the listing and the files landed so far (see ``plans.files.file_watermarks``),
-    is joined to the stream, and Spark's watermark then only finalises windows.
-    A file is kept or dropped by its own watermark, so the result does not
-    depend on how many files share a micro-batch.
+    Files are taken in landing order, ``files_per_batch`` at a time; each row
+    gets its file's ``written_at`` from the file listing (rows of unknown files
+    or files without it are dropped). The watermark trails the latest
+    ``written_at`` already seen by ``delay_hours``; a window is written once,
+    to the ``windows`` Parquet folder, when the watermark passes its end.
+
+    A file whose window the watermark has already passed when it lands is late
+    as a whole. Spark's own late-row filter uses the previous micro-batch's
+    watermark, which lags behind, so lateness is decided per file in a first,
+    stateless stream: each micro-batch adds its file ids to a small keyed
+    table of landed files (one row per file, not per line), computes those
+    files' watermarks from it and the listing (``plans.files.file_watermarks``)
+    and commits the rows of on-time files, with their ``written_at``, to
+    ``kept``. A second stream reads ``kept`` and runs the hourly window
+    aggregate, whose watermark then only finalises windows. A file is kept or
+    dropped by its own watermark, so the result does not depend on how many
+    files share a micro-batch. Every commit is once per batch id, so stops
+    and restarts neither lose nor double-count rows.
 
     Returns the emitted windows together with those still open in the state
     store, so the result covers every kept row.
     """
-    landed = spark.read.schema(SCHEMAS["word_lines"]).parquet(source).select("file_id")
-    marks = file_watermarks(landed, files, delay_hours)
-    on_time = marks.where(~F.col("late")).select("file_id", "written_at")
+    listing = files.where(F.col("written_at").isNotNull()).select("file_id", "written_at", "arrived_at")
+    landed = KeyedTable(spark, f"{work_dir}/landed", key=["file_id"], merge="add")
+    kept = SnapshotTable(spark, f"{work_dir}/kept")
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        if kept.is_committed(batch_id):
+            return
+        landed.commit(batch_id, batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")))
+        arrived = op.broadcast_if_small(batch.select("file_id").distinct(), 2_000_000)
+        marks = file_watermarks(landed.latest().select("file_id"), listing, delay_hours)
+        on_time = marks.join(arrived, on="file_id", how="left_semi").where(~F.col("late"))
+        rows = batch.join(op.broadcast_if_small(on_time.select("file_id", "written_at"), 2_000_000), on="file_id")
+        kept.commit(batch_id, rows.select("file_id", "offset", "text", "written_at"))
+
     lines = stream_lines(spark, source, "word_lines", files_per_batch=files_per_batch)
-    dated = lines.join(op.broadcast_if_small(on_time, 2_000_000), on="file_id", how="inner")
-    tokens = op.tokenize(dated, keep=("written_at",)).withWatermark("written_at", f"{int(delay_hours)} hours")
+    _run(lines.writeStream.foreachBatch(judge), f"{work_dir}/checkpoints/judge")
+
+    kept_schema = "file_id BIGINT, offset BIGINT, text STRING, written_at TIMESTAMP"
+    # Each batch commits into its own sub-folder; unfinished writes keep their
+    # files under hidden _temporary folders, which the listing skips.
+    kept_rows = spark.readStream.schema(kept_schema).option("recursiveFileLookup", "true").parquet(kept.root)
+    tokens = op.tokenize(kept_rows, keep=("written_at",)).withWatermark("written_at", f"{int(delay_hours)} hours")
     counts = tokens.groupBy(F.window("written_at", "1 hour").alias("window"), "token").agg(
         F.count(F.lit(1)).alias("freq")
     )

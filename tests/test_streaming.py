@@ -124,6 +124,18 @@ def test_hourly_stream_drops_late_files(spark, tmp_path):
     marks = file_watermarks(spark.read.parquet(str(landing)), listing)
     assert rows(marks.where("late"), "file_id") == [(3,)]
 
+    # The same files landing over two runs of one stream give the same windows.
+    later = tmp_path / "later"
+    later.mkdir()
+    work = str(tmp_path / "two-runs")
+    for i in (1, 2):
+        _land(spark, later, i, texts[i])
+    jobs.hourly_word_counts_stream(spark, str(later), listing, work, files_per_batch=1)
+    for i in (3, 4, 5):
+        _land(spark, later, i, texts[i])
+    got = rows(jobs.hourly_word_counts_stream(spark, str(later), listing, work, files_per_batch=1))
+    assert sorted(got) == expected
+
 
 def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
     from tallyspark.streaming.store import KeyedTable
