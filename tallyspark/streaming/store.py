@@ -4,7 +4,8 @@
 ``KeyedTable`` keeps a snapshot plus per-batch change sets, for keyed results
 that are large.
 
-Each commit goes into its own folder, ``v<batch id>-<random>``. Spark's file committer writes ``_SUCCESS`` only when
+Each commit goes into its own folder, ``v<batch id>-<random>``, inside a
+folder per 1000 consecutive batch ids. Spark's file committer writes ``_SUCCESS`` only when
 that write has fully finished, so a snapshot without it (a write cut short by
 a stop) is ignored. A batch that is replayed after a restart finds its commit
 already there and does nothing, so no batch is ever applied twice. Nothing is
@@ -22,49 +23,83 @@ from pyspark.sql import functions as F
 from tallyspark.sources.workspace import list_children, path_exists
 
 _VERSION = re.compile(r"^v(\d{12})-[0-9a-f]{32}$")
+_EPOCH = re.compile(r"^e(\d{9})$")
+
+# Versions are grouped into folders of this many consecutive batch ids, so a
+# lookup lists at most one such folder (plus the short list of folders).
+EPOCH_SIZE = 1000
 
 
 class SnapshotTable:
-    """Committed snapshots of one result table under ``root``."""
+    """Committed snapshots of one result table under ``root``.
+
+    A commit lives in ``e<batch id // 1000>/v<batch id>-<random>``; lookups
+    walk the newest folders first and stop at the first committed version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _committed(self) -> list[tuple[int, str]]:
+    def _epochs(self) -> list[int]:
+        return sorted(int(m.group(1)) for m in map(_EPOCH.match, list_children(self.spark, self.root)) if m)
+
+    def _epoch_dir(self, epoch: int) -> str:
+        return f"{self.root}/e{epoch:09d}"
+
+    def _versions(self, epoch: int) -> list[tuple[int, str]]:
         found = []
-        for name in list_children(self.spark, self.root):
+        for name in list_children(self.spark, self._epoch_dir(epoch)):
             match = _VERSION.match(name)
-            if match and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                found.append((int(match.group(1)), name))
+            if match:
+                found.append((int(match.group(1)), f"{self._epoch_dir(epoch)}/{name}"))
         return sorted(found)
 
+    def _complete(self, path: str) -> bool:
+        return path_exists(self.spark, f"{path}/_SUCCESS")
+
+    def latest_entry(self) -> tuple[int, str] | None:
+        """Batch id and folder of the newest committed snapshot, or None."""
+        for epoch in reversed(self._epochs()):
+            for batch, path in reversed(self._versions(epoch)):
+                if self._complete(path):
+                    return batch, path
+        return None
+
+    def committed_after(self, batch_id: int) -> list[tuple[int, str]]:
+        """Committed versions with a batch id above ``batch_id``, oldest first."""
+        found = []
+        for epoch in self._epochs():
+            if (epoch + 1) * EPOCH_SIZE <= batch_id + 1:
+                continue
+            found += [(b, path) for b, path in self._versions(epoch) if b > batch_id and self._complete(path)]
+        return found
+
     def latest_batch(self) -> int | None:
         """Batch id of the newest committed snapshot, or None."""
-        committed = self._committed()
-        return committed[-1][0] if committed else None
+        entry = self.latest_entry()
+        return entry[0] if entry else None
 
     def is_committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._committed())
+        return any(b == batch_id and self._complete(path) for b, path in self._versions(batch_id // EPOCH_SIZE))
 
     def latest(self) -> DataFrame | None:
         """The newest committed snapshot, or None before the first commit."""
-        committed = self._committed()
-        if not committed:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{committed[-1][1]}")
+        entry = self.latest_entry()
+        return self.spark.read.parquet(entry[1]) if entry else None
 
     def commit(self, batch_id: int, snapshot: DataFrame) -> None:
         """Write ``snapshot`` as the table's state after ``batch_id``, once."""
         if self.is_committed(batch_id):
             return
-        snapshot.write.mode("errorifexists").parquet(f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex}")
+        folder = f"{self._epoch_dir(batch_id // EPOCH_SIZE)}/v{batch_id:012d}-{uuid.uuid4().hex}"
+        snapshot.write.mode("errorifexists").parquet(folder)
 
 
 class KeyedTable:
     """A keyed result table kept as a snapshot plus a log of per-batch changes.
 
-    Each micro-batch writes only its own rows, into ``changes/v<batch id>-<random>``,
+    Each micro-batch writes only its own rows, into a version folder under ``changes/``,
     so a batch costs what it changed, not the size of the table. Every
     ``compact_every`` batches the current state is written once as a new
     snapshot under ``snapshots/``; readers take the newest committed snapshot
@@ -90,18 +125,15 @@ class KeyedTable:
         self._snapshots = SnapshotTable(spark, f"{self.root}/snapshots")
 
     def _state(self) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
-        snapshots = self._snapshots._committed()
-        base = snapshots[-1] if snapshots else None
-        after = base[0] if base else -1
-        changes = [(b, name) for b, name in self._changes._committed() if b > after]
-        return base, changes
+        base = self._snapshots.latest_entry()
+        return base, self._changes.committed_after(base[0] if base else -1)
 
     def _view(self, base, changes) -> DataFrame | None:
         parts = []
         if base is not None:
-            parts.append(self.spark.read.parquet(f"{self._snapshots.root}/{base[1]}").withColumn("_batch", F.lit(base[0])))
-        for batch, name in changes:
-            parts.append(self.spark.read.parquet(f"{self._changes.root}/{name}").withColumn("_batch", F.lit(batch)))
+            parts.append(self.spark.read.parquet(base[1]).withColumn("_batch", F.lit(base[0])))
+        for batch, path in changes:
+            parts.append(self.spark.read.parquet(path).withColumn("_batch", F.lit(batch)))
         if not parts:
             return None
         rows = parts[0]
