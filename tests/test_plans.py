@@ -46,12 +46,15 @@ def test_dates_and_hours_are_utc_whatever_the_session_time_zone(spark, sf001):
 
     expected_days = sorted(words.word_count_by_day(spark, sf001).select("day").distinct().collect(), key=str)
     expected_late = sorted(files.late_word_files(spark, sf001).collect(), key=str)
+    expected_hours = sorted(words.word_count_by_hour(spark, sf001).select("hour").distinct().collect(), key=str)
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
         days = words.word_count_by_day(spark, sf001).select("day").distinct().collect()
         assert sorted(days, key=str) == expected_days
         assert sorted(files.late_word_files(spark, sf001).collect(), key=str) == expected_late
+        hours = words.word_count_by_hour(spark, sf001).select("hour").distinct().collect()
+        assert sorted(hours, key=str) == expected_hours
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 

@@ -33,6 +33,7 @@ QUERIES = {
     "top_k_words_by_file": (words.top_k_words_by_file, "top_k_words_by_file"),
     "batch_word_search": (words.batch_word_search, "batch_word_search"),
     "word_count_by_day": (words.word_count_by_day, "word_count_by_day"),
+    "word_count_by_hour": (words.word_count_by_hour, "word_count_by_hour"),
     "documents_top_word": (words.documents_top_word, "documents_top_word"),
     "documents_word_count_by_lang": (words.documents_word_count_by_lang, "documents_word_count_by_lang"),
     "documents_word_search": (words.documents_word_search, "documents_word_search"),
@@ -156,7 +157,7 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 ODD_CASES = ["word_count", "top_word", "line_records", "word_count_by_day", "bad_number_tokens",
              "odd_even_sets_by_file", "bad_count_lines", "merge_count_files", "late_word_files",
              "redelivered_files", "average_number", "conversation_top_words", "tokens_in_byte_order",
-             "text_scan_documents", "kv_scan_documents", "top_k_words_by_file", "parity_groups_all_derived", "weighted_totals"]
+             "text_scan_documents", "kv_scan_documents", "top_k_words_by_file", "word_count_by_hour", "parity_groups_all_derived", "weighted_totals"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
