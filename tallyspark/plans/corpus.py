@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import operators as op
-from tallyspark.plans.numbers import derived_tokens
+from tallyspark.plans.numbers import derived_tokens, derived_values
 from tallyspark.plans.words import documents_tokens
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.textfile import kv_scan, kv_sink, text_scan, write_lines
@@ -87,12 +87,12 @@ def parity_label_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greatest derived integer."""
-    return op.largest(derived_tokens(spark, data_dir))
+    return op.largest(derived_values(spark, data_dir))
 
 
 def largest_floor_zero_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greatest negative derived integer with the maximum started at 0, so 0."""
-    negatives = derived_tokens(spark, data_dir).where(F.col("n") < 0)
+    negatives = derived_values(spark, data_dir).where(F.col("n") < 0)
     return op.largest(negatives, floor=0)
 
 
@@ -118,7 +118,7 @@ def weighted_totals_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_distinct_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct derived integer values."""
-    return op.count_distinct(derived_tokens(spark, data_dir), "n")
+    return op.count_distinct(derived_values(spark, data_dir), "n")
 
 
 def _joined(groups: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def _joined(groups: DataFrame) -> DataFrame:
 
 def parity_groups_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct derived integers by parity, joined with spaces in ascending order."""
-    return _joined(op.parity_groups(derived_tokens(spark, data_dir)))
+    return _joined(op.parity_groups(derived_values(spark, data_dir)))
 
 
 def parity_groups_all_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every derived integer occurrence by parity, joined with spaces in ascending order."""
-    return _joined(op.parity_groups(derived_tokens(spark, data_dir), distinct=False))
+    return _joined(op.parity_groups(derived_values(spark, data_dir), distinct=False))

@@ -160,6 +160,13 @@ def derived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select(F.inline(pairs)).where(F.col("token").isNotNull())
 
 
+def derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values ``n`` of the derived tokens alone, for queries that never look at spellings."""
+    items = read_table(spark, data_dir, "lineitem")
+    pair = F.array(F.col("l_partkey") - 100, F.col("l_linenumber").cast("bigint"))
+    return items.select(F.explode(pair).alias("n")).where(F.col("n").isNotNull())
+
+
 def derived_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest, mean, distinct values, distinct spellings and parity counts of the derived tokens."""
     tokens = derived_tokens(spark, data_dir)
