@@ -93,7 +93,9 @@ def token_frequency_file_job(spark: SparkSession, input_path: str, output_dir: s
 def word_search_job(spark: SparkSession, word: str, input_path: str, output_dir: str) -> DataFrame:
     """Count ``word`` and save ``word<TAB>count`` only when it occurs (else an empty folder)."""
     require_new(spark, output_dir)
-    hits = op.word_search(op.tokenize(read_lines(spark, input_path, "word_lines")), word)
+    # A line holding the word as a token holds it as text, so only those lines are tokenized.
+    lines = read_lines(spark, input_path, "word_lines").where(F.col("text").contains(word))
+    hits = op.word_search(op.tokenize(lines), word)
     kv_sink(hits, f"{output_dir}/answer", "token", "freq", single_file=True)
     return read_frequency_file(spark, f"{output_dir}/answer")
 

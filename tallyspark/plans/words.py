@@ -45,19 +45,27 @@ def top_k_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return op.top_k(word_count(spark, data_dir), k)
 
 
+def _lines_containing(lines: DataFrame, word: str) -> DataFrame:
+    """Lines whose text contains ``word`` at all: a cheap, exact pre-filter for a
+    search, since a line holding the word as a token holds it as text."""
+    return lines.where(F.col("text").contains(word))
+
+
 def matching_tokens(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Every occurrence of exactly ``word``, with file_id, offset and pos."""
-    return op.token_filter(word_tokens_with_pos(spark, data_dir), word)
+    lines = _lines_containing(word_lines(spark, data_dir), word)
+    return op.token_filter(op.tokenize(lines, keep=("file_id", "offset"), with_pos=True), word)
 
 
 def word_search(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """One row (word, occurrences) when ``word`` occurs; no row otherwise."""
-    return op.word_search(line_tokens(spark, data_dir), word)
+    return op.word_search(op.tokenize(_lines_containing(word_lines(spark, data_dir), word)), word)
 
 
 def word_search_by_file(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Occurrences of ``word`` per file that holds it."""
-    hits = op.word_search(line_tokens(spark, data_dir, keep=("file_id",)), word, by=("file_id",))
+    lines = _lines_containing(word_lines(spark, data_dir), word)
+    hits = op.word_search(op.tokenize(lines, keep=("file_id",)), word, by=("file_id",))
     return hits.select("file_id", "freq")
 
 
@@ -158,7 +166,8 @@ def documents_word_count_by_lang(spark: SparkSession, data_dir: str) -> DataFram
 
 def documents_word_search(spark: SparkSession, data_dir: str, word: str = "The") -> DataFrame:
     """Occurrences of ``word`` in the document corpus; no row when absent."""
-    return op.word_search(documents_tokens(spark, data_dir), word)
+    documents = _lines_containing(read_table(spark, data_dir, "documents"), word)
+    return op.word_search(op.tokenize(documents), word)
 
 
 def conversation_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
