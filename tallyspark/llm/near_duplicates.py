@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ STEP = 1.02
 TOP = 1600
 #: Comparisons with a single member of each bucket before the rest is compared in full.
 STAR_PASSES = 2
+#: Members of a bucket that one task compares with as many others at a time.
+BLOCK = 2000
 #: How far below the threshold an estimate may lie, in standard errors, and still be confirmed.
 MARGIN = 4.0
 
@@ -149,6 +152,31 @@ def _confirmed(similarity: float):
     return run
 
 
+def _compare_blocks(similarity: float):
+    percent = round(100 * similarity)
+
+    def run(block: pa.Table) -> pa.Table:
+        outside = block.filter(block.column("outside"))
+        others = block.filter(pc.invert(block.column("outside")))
+        ids, components = (others.column(c).to_numpy() for c in ("id", "component"))
+        items = [np.frombuffer(x.as_buffer(), np.uint64) for x in others.column("items")]
+        lengths = np.array([len(x) for x in items])
+        starts, flat = np.cumsum(lengths) - lengths, np.concatenate(items) if items else []
+        a, b = [], []
+        for row in range(len(outside) if items else 0):
+            own = np.frombuffer(outside.column("items")[row].as_buffer(), np.uint64)
+            place = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+            shared = np.add.reduceat((own[place] == flat).astype(np.int64), starts)
+            linked = 100 * shared >= percent * (len(own) + lengths - shared)
+            linked &= components != outside.column("component")[row].as_py()
+            _, first = np.unique(components[linked], return_index=True)
+            b.extend(ids[linked][first].tolist())
+            a.extend([outside.column("id")[row].as_py()] * len(first))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -198,8 +226,11 @@ def near_duplicate_groups(
             "bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component")
         )
         placed = scratch.save(placed)
-        pairs = _undecided_pairs(placed, turn, similarity)
-        links = _links(scratch.save(pairs), sketches, sets, similarity, scratch)
+        if turn < STAR_PASSES:
+            pairs = scratch.save(_undecided_pairs(placed, turn, similarity))
+            links = _links(pairs, sketches, sets, similarity, scratch)
+        else:
+            links = _remaining_links(placed, sets, similarity)
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(links.unionByName(known), scratch)
     # Only classes with copies or links need a lookup; every other document is its own group.
@@ -216,36 +247,44 @@ def near_duplicate_groups(
 
 
 def _undecided_pairs(placed: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Pairs worth comparing in buckets that still hold several components.
-
-    The first turns pair each member with one member of its bucket. The last one
-    pairs the members outside the bucket's main component with those of every
-    other component.
-    """
+    """Each member with one member of its bucket, where their components differ."""
     close = F.expr(f"least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)")
     pivot = F.min_by(F.struct("id", "component", "n_shingles"), F.struct(F.xxhash64("id", F.lit(turn)), "id"))
     buckets = placed.groupBy("bucket").agg(
         pivot.alias("pivot"), F.min("component").alias("least"), F.max("component").alias("most")
     )
     buckets = buckets.where("least != most")
-    if turn < STAR_PASSES:
-        pairs = placed.join(buckets, "bucket").where("component != pivot.component").select(
-            F.least("id", "pivot.id").alias("a"),
-            F.greatest("id", "pivot.id").alias("b"),
-            F.col("n_shingles").alias("n_a"),
-            F.col("pivot.n_shingles").alias("n_b"),
-        )
-        return pairs.where(close).select("a", "b").distinct()
+    pairs = placed.join(buckets, "bucket").where("component != pivot.component").select(
+        F.least("id", "pivot.id").alias("a"),
+        F.greatest("id", "pivot.id").alias("b"),
+        F.col("n_shingles").alias("n_a"),
+        F.col("pivot.n_shingles").alias("n_b"),
+    )
+    return pairs.where(close).select("a", "b").distinct()
+
+
+def _remaining_links(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between different components of a bucket, one for each member and component.
+
+    Members outside the bucket's main component are compared with all its members.
+    Both sides are dealt into blocks, so a task holds two blocks of any bucket.
+    """
     sizes = placed.groupBy("bucket", "component").count()
-    main = sizes.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
+    blocks = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.count("*").alias("parts"),
+        F.ceil(F.sum("count") / BLOCK).alias("blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("outer_blocks"),
     )
-    open_members = placed.join(main.where("parts > 1"), "bucket")
-    left = open_members.where("component != main").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("from_a"), F.col("n_shingles").alias("n_a")
+    members = placed.join(blocks.where("parts > 1"), "bucket")
+    own = F.xxhash64("id")
+    outside = members.where("component != main").select(
+        "bucket", "id", "component", F.lit(True).alias("outside"),
+        F.pmod(own, "outer_blocks").alias("row"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("col"),
     )
-    right = placed.select(
-        "bucket", F.col("id").alias("b"), F.col("component").alias("from_b"), F.col("n_shingles").alias("n_b")
+    inside = members.select(
+        "bucket", "id", "component", F.lit(False).alias("outside"),
+        F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("row"), F.pmod(own, "blocks").alias("col"),
     )
-    pairs = left.join(right, "bucket").where("from_a != from_b").where(close)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    grouped = outside.unionByName(inside).join(sets, "id").groupBy("bucket", "row", "col")
+    return grouped.applyInArrow(_compare_blocks(similarity), "a long, b long").distinct()
\ No newline at end of file
