@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.bpe import encode_documents, read_ranks
 from tallyspark.llm.decontamination import contamination
+from tallyspark.llm.fingerprints import fingerprint_documents
 from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.sharding import assign_shards
 from tallyspark.llm.url_filters import filter_urls
+from tallyspark.llm.warc import archived_payloads, payload_chunks, write_archives
+from tallyspark.sources.workspace import fresh_path
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -51,3 +57,36 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule and verdict for the URL of every page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back."""
+    pages = _table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload")
+    )
+    path = fresh_path(spark, "archives")
+    write_archives(payload_chunks(pages), path)
+    return archived_payloads(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = encode_documents(_table(spark, data_dir, "documents"), ranks, decode=True)
+    return tokens.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited copy."""
+    return fingerprint_documents(_table(spark, data_dir, "documents"))
