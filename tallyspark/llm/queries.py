@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.bpe import encode_documents, read_ranks
@@ -12,6 +12,7 @@ from tallyspark.llm.decontamination import contamination
 from tallyspark.llm.fingerprints import fingerprint_documents
 from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.sharding import assign_shards
+from tallyspark.llm import toxicity
 from tallyspark.llm.url_filters import filter_urls
 from tallyspark.llm.warc import archived_payloads, payload_chunks, write_archives
 from tallyspark.sources.workspace import fresh_path
@@ -90,3 +91,17 @@ def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited copy."""
     return fingerprint_documents(_table(spark, data_dir, "documents"))
+
+
+def _remainder(modulus: int) -> Column:
+    """CRC-32 of the document id's digits, modulo ``modulus``: which fold a document is in."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    documents, held_out = _table(spark, data_dir, "documents"), _remainder(4) == 2
+    model = toxicity.train(documents, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
