@@ -12,7 +12,7 @@ from tallyspark.llm.decontamination import contamination
 from tallyspark.llm.fingerprints import fingerprint_documents
 from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.sharding import assign_shards
-from tallyspark.llm import toxicity
+from tallyspark.llm import quality, toxicity
 from tallyspark.llm.url_filters import filter_urls
 from tallyspark.llm.warc import archived_payloads, payload_chunks, write_archives
 from tallyspark.sources.workspace import fresh_path
@@ -105,3 +105,12 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    documents, held_out = _table(spark, data_dir, "documents"), _remainder(5) == 0
+    model = quality.train(documents, _table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
