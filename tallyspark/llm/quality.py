@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.wordhash import text_slices, word_hashes
 
@@ -177,5 +178,5 @@ def score_quality(
             yield pa.record_batch([part.column("id"), pa.array(chance)], names=["id", "score"])
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, score double"
+    schema = T.StructType([texts.schema["id"], T.StructField("score", T.DoubleType())])
     return texts.mapInArrow(run, schema).withColumnRenamed("id", id_col)

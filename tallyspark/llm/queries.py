@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.bpe import encode_documents, read_ranks
 from tallyspark.llm.decontamination import contamination
 from tallyspark.llm.fingerprints import fingerprint_documents
+from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.sharding import assign_shards
 from tallyspark.llm import quality, toxicity
@@ -114,3 +115,10 @@ def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document, learned from six sevenths of them."""
+    documents, held_out = _table(spark, data_dir, "documents"), _remainder(7) == 2
+    scores = score_texts(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.scratch import Scratch
 from tallyspark.llm.wordhash import text_slices
@@ -242,6 +243,6 @@ def score_toxicity(documents: DataFrame, model: Model, id_col: str = "doc_id", t
     have no phrase and get the score of the model's bias. Ids may be null or repeat.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, strongest double"
+    schema = T.StructType([texts.schema["id"], T.StructField("strongest", T.DoubleType())])
     chance = 1 / (1 + F.exp(-(F.col("strongest") * model.slope + model.offset)))
     return texts.mapInArrow(_strongest(model, False), schema).select(F.col("id").alias(id_col), chance.alias("score"))

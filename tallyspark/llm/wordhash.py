@@ -48,10 +48,11 @@ def _powers(n: int) -> np.ndarray:
     return _POWERS
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, tails: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one entry more than texts).
 
-    Null and empty texts have no words.
+    Null and empty texts have no words. If ``tails`` is given and there are words, the
+    last two bytes of each word are appended to it as one array.
     """
     texts = texts.cast(pa.large_string())
     n = len(texts)
@@ -78,6 +79,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first_of_word = np.searchsorted(positions, at)
     lengths = np.diff(np.append(first_of_word, len(positions)))
     place = np.arange(len(positions)) - np.repeat(first_of_word, lengths)
+    if tails is not None:
+        ends = positions[first_of_word + lengths - 1]
+        tails.append(_LOWER[data[ends]] << np.uint64(8) | _LOWER[data[np.maximum(ends - 1, at)]])
     values = (_LOWER[data[positions]] + np.uint64(1)) * _powers(int(lengths.max()))[place]
     return mix(np.add.reduceat(values, first_of_word)), np.searchsorted(at, bounds)
 
