@@ -193,7 +193,7 @@ def _first_words(sample: DataFrame, scratch: Scratch) -> dict[bytes, int]:
     contexts = seen.groupBy("word", "before").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"))
     counts = contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("least") == 0).alias("clean"))
     counts = scratch.save(counts)
-    share = sample.agg(F.avg("toxic")).first()[0]
+    share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     enough = np.log(20 * counts.count() + 20) / -np.log(min(max(share, 0.01), 0.9))
     bad = counts.where(f"toxic >= {enough} AND toxic >= 50 * clean").orderBy(F.desc("toxic"), "word")
     bad = bad.limit(TRAINING_WORDS // 3)
