@@ -3,9 +3,10 @@
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with
 A-Z lower-cased. A benchmark item is the set of its windows of ``window`` words;
 a shorter item is one window. A document can only contain a window if it has the
-window's longest word, which few documents do, so a first scan keeps the
-documents with such a word and only these are cut into windows and compared
-word for word.
+window's rarest word. A first scan counts in how many documents each benchmark
+word stands; a second one takes the documents with such a rarest word, cuts them
+into windows and looks these up in a broadcast set. A large benchmark is looked up
+in blocks of ``BLOCK`` windows, which bounds the set.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql.window import Window
 
 from tallyspark.llm.scratch import Scratch
 
+#: Windows in one broadcast set.
+BLOCK = 20_000
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -40,17 +44,30 @@ def contaminated_spans(
     size = F.least(F.size("words"), F.lit(window))
     passages = items.select("item_id", size.alias("n"), F.explode(_windows(F.col("words"), size)).alias("w"))
     passages = scratch.save(passages.select("item_id", "n", "w.passage").distinct())
-    rarest = F.array_sort(F.split("passage", " "), lambda a, b: F.length(b) - F.length(a))
-    anchors = scratch.save(passages.select(rarest[0].alias("word"), "n").distinct())
-    words = benchmark_words(F.col(text_col))
-    present = documents.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc"), F.explode(F.array_distinct(words)).alias("word")
+    known = documents.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc"), benchmark_words(F.col(text_col)).alias("words")
+    )
+    parts = passages.select("passage", F.explode(F.array_distinct(F.split("passage", " "))).alias("word"))
+    present = known.select(F.explode(F.array_distinct("words")).alias("word"))
+    frequencies = present.join(parts.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("documents"))
+    rarest = parts.join(scratch.save(frequencies), "word", "left").groupBy("passage").agg(
+        F.min(F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "word")).alias("rarest")
     )
-    candidates = scratch.save(present.join(anchors, "word").select("doc", "n").distinct())
-    texts = documents.select(F.col(id_col).alias("doc"), words.alias("words")).join(candidates, "doc")
-    cut = texts.select("doc", "n", F.explode(_windows(F.col("words"), F.col("n"))).alias("w"))
-    found = cut.select("doc", "n", "w.start", "w.passage").join(passages, ["n", "passage"])
-    return found.select(F.col("doc").alias(id_col), F.col("start"), F.col("n").alias("words"), "item_id").distinct()
+    # A window with a word that no document has occurs nowhere.
+    possible = scratch.save(passages.join(rarest.where("rarest.documents > 0"), "passage").select("*", "rarest.word"))
+    blocks = -(-possible.count() // BLOCK)
+    found = possible.select(F.lit(None).cast(known.schema["doc"].dataType).alias("doc"), F.lit(0).alias("start"), "n", "item_id").limit(0)
+    for number in range(blocks):
+        block = possible.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == number)
+        anchors = [row.word for row in block.select("word").distinct().collect()]
+        sizes = [row.n for row in block.select("n").distinct().collect()]
+        if anchors:
+            texts = known.where(F.arrays_overlap("words", F.lit(anchors)))
+            cut = F.concat(*(F.coalesce(_windows(F.col("words"), F.lit(n)), F.array()) for n in sizes))
+            windows = texts.select("doc", F.explode(cut).alias("w")).select("doc", "w.start", "w.passage")
+            lookup = F.broadcast(block.select("passage", "n", "item_id"))
+            found = found.unionByName(windows.join(lookup, "passage").select("doc", "start", "n", "item_id"))
+    return found.select(F.col("doc").alias(id_col), "start", F.col("n").alias("words"), "item_id").distinct()
 
 
 def contamination(
