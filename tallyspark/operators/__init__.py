@@ -15,7 +15,6 @@ from tallyspark.operators.countfiles import (
     valid_pairs,
     with_counts,
 )
-from tallyspark.operators.joins import broadcast_if_small, is_small
 from tallyspark.operators.numbers import (
     average,
     largest,
@@ -42,14 +41,12 @@ __all__ = [
     "approx_distinct",
     "average",
     "bad_lines",
-    "broadcast_if_small",
     "count_distinct",
     "count_min_estimate",
     "count_min_sketch",
     "count_pairs",
     "distinct_tokens",
     "heavy_hitters",
-    "is_small",
     "largest",
     "merge_counts",
     "normalized_lines",

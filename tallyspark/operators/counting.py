@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import broadcast_if_small
 
 
 def word_count(df: DataFrame, col: str = "token", by: Sequence[str] = (), out: str = "freq") -> DataFrame:
@@ -53,15 +52,12 @@ def search_terms_count(
     token_col: str = "token",
     term_col: str = "term",
     out: str = "freq",
-    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Occurrences of every distinct term that occurs at least once as a token.
 
-    Tokens are first reduced to those equal to some term with a semi join, then
-    counted, so the aggregate shuffle only carries matching tokens. The term
-    list is broadcast when it is proven small; otherwise the semi join is a
-    shuffle join, where adaptive execution splits a skewed hot token.
+    Tokens are counted first, so the join with the terms sees each distinct token
+    once, however often it occurs.
     """
     wanted = terms.where(F.col(term_col).isNotNull()).select(F.col(term_col).alias(token_col)).distinct()
-    hits = tokens.join(broadcast_if_small(wanted, broadcast_rows), on=token_col, how="left_semi")
-    return word_count(hits, col=token_col, out=out).withColumnRenamed(token_col, term_col)
+    counts = word_count(tokens, col=token_col, out=out)
+    return counts.join(wanted, on=token_col, how="left_semi").withColumnRenamed(token_col, term_col)

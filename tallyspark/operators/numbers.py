@@ -18,14 +18,12 @@ from tallyspark.functions.numbers import integer_value, parity, real_value, requ
 def parse_integers(df: DataFrame, col: str = "token", out: str = "n", strict: bool = True) -> DataFrame:
     """Add BIGINT column ``out`` with the value of integer token ``col``.
 
-    Strict parsing fails the job on a token that is not an integer; lenient
-    parsing leaves it null.
+    Strict parsing fails the job on a token that is not an integer, whichever
+    columns are read afterwards; lenient parsing leaves it null.
     """
     value = integer_value(col)
     if strict:
-        value = F.when(F.col(col).isNull(), F.lit(None).cast("bigint")).otherwise(
-            require(value, col, "not an integer token")
-        )
+        df = df.where(F.col(col).isNull() | require(value, col, "not an integer token").isNotNull())
     return df.withColumn(out, value)
 
 
@@ -33,9 +31,7 @@ def parse_reals(df: DataFrame, col: str = "token", out: str = "x", strict: bool
     """Add DOUBLE column ``out`` with the value of real token ``col``; see ``parse_integers``."""
     value = real_value(col)
     if strict:
-        value = F.when(F.col(col).isNull(), F.lit(None).cast("double")).otherwise(
-            require(value, col, "not a real number token")
-        )
+        df = df.where(F.col(col).isNull() | require(value, col, "not a real number token").isNotNull())
     return df.withColumn(out, value)
 
 

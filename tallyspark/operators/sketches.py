@@ -30,10 +30,13 @@ from tallyspark.functions.text import TOKEN_PATTERN
 def hll_lg_k(rel_error: float) -> int:
     """HLL register exponent that keeps ``rel_error`` beyond five standard errors.
 
-    The standard error of an HLL estimate is about 1.04/sqrt(2^lg_k).
+    The standard error of an HLL estimate is about 1.04/sqrt(2^lg_k). Sketches
+    have at most 2^21 registers; an error too small for that is refused.
     """
     lg_k = math.ceil(math.log2((1.04 * 5 / rel_error) ** 2))
-    return max(4, min(21, lg_k))
+    if lg_k > 21:
+        raise ValueError(f"a relative error of {rel_error} needs more than 2^21 registers")
+    return max(4, lg_k)
 
 
 def approx_distinct(

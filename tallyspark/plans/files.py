@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import broadcast_if_small
 from tallyspark.sources.tables import corpus_files, word_lines
 
 # Files are bucketed by arrival minute for the running maximum below.
@@ -55,7 +54,7 @@ def file_watermarks(lines: DataFrame, files: DataFrame, delay_hours: int = 2) ->
     carried = per_bucket.select("_bucket", F.max("_bucket_max").over(before_bucket).alias("_earlier_buckets"))
     same_bucket = Window.partitionBy("_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     within = landed.withColumn("_earlier_here", F.max("written_at").over(same_bucket))
-    joined = within.join(broadcast_if_small(carried, 5_000_000), on="_bucket", how="left")
+    joined = within.join(carried, on="_bucket", how="left")
     seen = F.greatest("_earlier_buckets", "_earlier_here")
     watermark = seen - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
     # The end of the UTC hour holding written_at, computed on epoch

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyspark import operators as op
 from tallyspark.functions.numbers import integer_value, parity, real_value
-from tallyspark.sources.tables import SCHEMAS, spread, table_path
-from tallyspark.sources.textfile import kv_scan, kv_sink, write_lines
+from tallyspark.sources.tables import SCHEMAS, table_path
+from tallyspark.sources.textfile import kv_scan, kv_sink, text_scan, write_lines
 from tallyspark.sources.workspace import fresh_path, require_new
 
 # Labels of the one-line answers, as the classic jobs write them.
@@ -29,8 +29,24 @@ UNIQUES_LABEL = "Uniques: "
 
 
 def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a line table (``word_lines``, ``number_lines`` or ``count_lines``) with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[table]).parquet(path))
+    """Lines of ``path``: a stored line table if its name ends in ``.parquet``, else plain text.
+
+    ``table`` names the line table (``word_lines``, ``number_lines`` or
+    ``count_lines``) whose columns are returned. For plain text files and folders
+    ``file_id`` is the path of the file and ``offset`` is null.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.col("value").alias(SCHEMAS[table].names[-1]),
+    )
+
+
+def _computed(answer: DataFrame) -> DataFrame:
+    """An answer of at most one row, computed once for saving and returning it."""
+    return answer.sparkSession.createDataFrame(answer.collect(), answer.schema)
 
 
 def read_frequency_file(spark: SparkSession, path: str) -> DataFrame:
@@ -109,11 +125,27 @@ def top_word_from_count_files_job(spark: SparkSession, input_path: str, output_d
     lines = read_lines(spark, input_path, "count_lines")
     _quarantine(op.bad_lines(lines, keep=("file_id", "offset")), f"{output_dir}/quarantine")
     pairs = op.valid_pairs(lines).select(F.col("key").alias("token"), F.col("count").alias("freq"))
-    best = op.top_word(pairs)
+    best = _computed(op.top_word(pairs))
     kv_sink(best, f"{output_dir}/answer", "token", "freq", single_file=True)
     return best
 
 
+def merge_count_files_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Add up the counts of every key over all count files and save the sums; quarantine bad lines."""
+    require_new(spark, output_dir)
+    lines = read_lines(spark, input_path, "count_lines")
+    _quarantine(op.bad_lines(lines, keep=("file_id", "offset")), f"{output_dir}/quarantine")
+    merged = op.merge_counts(op.valid_pairs(lines))
+    merged.write.parquet(f"{output_dir}/merged")
+    return spark.read.schema(merged.schema).parquet(f"{output_dir}/merged")
+
+
+def top_word_from_merged_counts_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """The key with the largest summed count over all count files; quarantine bad lines."""
+    merged = merge_count_files_job(spark, input_path, output_dir)
+    return op.top_word(merged.withColumnRenamed("key", "token"))
+
+
 def count_file_normalize_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Rewrite saved count files as clean ``key<TAB>count`` lines; quarantine bad lines."""
     require_new(spark, output_dir)
@@ -121,7 +153,7 @@ def count_file_normalize_job(spark: SparkSession, input_path: str, output_dir: s
     _quarantine(op.bad_lines(lines, keep=("file_id", "offset")), f"{output_dir}/quarantine")
     clean = op.normalized_lines(op.valid_pairs(lines))
     write_lines(clean, f"{output_dir}/normalized")
-    return clean
+    return text_scan(spark, f"{output_dir}/normalized").toDF(*clean.columns)
 
 
 def unique_from_count_files_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -129,7 +161,7 @@ def unique_from_count_files_job(spark: SparkSession, input_path: str, output_dir
     require_new(spark, output_dir)
     lines = read_lines(spark, input_path, "count_lines")
     _quarantine(op.bad_lines(lines, keep=("file_id", "offset")), f"{output_dir}/quarantine")
-    uniques = op.count_distinct(op.valid_pairs(lines), "key")
+    uniques = _computed(op.count_distinct(op.valid_pairs(lines), "key"))
     _answer(spark, UNIQUES_LABEL, uniques, "uniques", f"{output_dir}/answer")
     return uniques
 
@@ -139,7 +171,7 @@ def average_from_count_files_job(spark: SparkSession, input_path: str, output_di
     require_new(spark, output_dir)
     lines = read_lines(spark, input_path, "count_lines")
     pairs = op.valid_pairs(lines).select(real_value("key").alias("x"), F.col("count").alias("freq"))
-    mean = op.average(pairs.where(F.col("x").isNotNull()), "x", weight="freq")
+    mean = _computed(op.average(pairs.where(F.col("x").isNotNull()), "x", weight="freq"))
     _answer(spark, AVERAGE_LABEL, mean, "average", f"{output_dir}/answer")
     return mean
 
@@ -214,7 +246,7 @@ def unique_numbers_job(spark: SparkSession, input_path: str, output_dir: str) ->
     require_new(spark, output_dir)
     lines = read_lines(spark, input_path, "number_lines")
     _quarantine(_bad_integer_tokens(lines), f"{output_dir}/quarantine")
-    uniques = op.count_distinct(_integers(lines), "n")
+    uniques = _computed(op.count_distinct(_integers(lines), "n"))
     _answer(spark, UNIQUES_LABEL, uniques, "uniques", f"{output_dir}/answer")
     return uniques
 
@@ -231,7 +263,9 @@ def odd_even_job(spark: SparkSession, input_path: str, output_dir: str, distinct
     groups = op.parity_groups(_integers(lines), distinct=distinct)
     text = groups.orderBy("parity").select("parity", F.array_join(F.col("numbers").cast("array<string>"), " ").alias("numbers"))
     kv_sink(text, f"{output_dir}/answer", "parity", "numbers", single_file=True)
-    return groups
+    saved = kv_scan(spark, f"{output_dir}/answer")
+    numbers = F.split("value", " ").cast("array<bigint>")
+    return saved.select(F.col("key").alias("parity"), numbers.alias("numbers"))
 
 
 def parity_values_partitioned_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -239,7 +273,7 @@ def parity_values_partitioned_job(spark: SparkSession, input_path: str, output_d
     require_new(spark, output_dir)
     values = _integers(read_lines(spark, input_path, "number_lines")).select("n").distinct()
     values.withColumn("parity", parity("n")).write.partitionBy("parity").parquet(f"{output_dir}/values")
-    return spark.read.parquet(f"{output_dir}/values").select("n", "parity")
+    return spark.read.schema("n bigint, parity string").parquet(f"{output_dir}/values")
 
 
 # -------------------------------------------------- the same jobs over a data folder
@@ -257,6 +291,15 @@ def word_search(spark: SparkSession, data_dir: str, word: str = "the") -> DataFr
     return word_search_job(spark, word, table_path(data_dir, "word_lines"), fresh_path(spark, "word_search"))
 
 
+def merge_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_count_files_job(spark, table_path(data_dir, "count_lines"), fresh_path(spark, "merge_count_files"))
+
+
+def top_word_from_merged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    output = fresh_path(spark, "top_word_from_merged_counts")
+    return top_word_from_merged_counts_job(spark, table_path(data_dir, "count_lines"), output)
+
+
 def top_word_from_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_word_from_count_files_job(
         spark, table_path(data_dir, "count_lines"), fresh_path(spark, "top_word_from_count_files")

@@ -113,32 +113,26 @@ def batch_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.search_terms_count(line_tokens(spark, data_dir), search_terms(spark, data_dir))
 
 
-def _count_by_written(spark: SparkSession, data_dir: str, bucket, name: str, broadcast_rows: int) -> DataFrame:
+def _count_by_written(spark: SparkSession, data_dir: str, bucket, name: str) -> DataFrame:
     """Token counts per ``bucket`` of each row's file ``written_at`` (null when unknown).
 
-    The file table is one row per delivered file. When it is proven small it is
-    broadcast and joined to the lines before tokenizing, so the only shuffle is
-    the partial (bucket, token) aggregate. Otherwise tokens are first counted
-    per (file, token), then joined to the files by a shuffle join (adaptive
-    execution splits the partition of a very large file) and summed per bucket.
+    Tokens are counted per file first, so the join with the files sees each token
+    of a file once, even of a very large file.
     """
     files = corpus_files(spark, data_dir).select("file_id", bucket.alias(name))
-    if op.is_small(files, broadcast_rows):
-        lines = word_lines(spark, data_dir).join(F.broadcast(files), on="file_id", how="left")
-        return op.word_count(op.tokenize(lines, keep=(name,)), by=(name,))
     per_file = word_count_by_file(spark, data_dir)
     dated = per_file.join(files, on="file_id", how="left")
     return dated.groupBy(name, "token").agg(F.sum("freq").alias("freq"))
 
 
-def word_count_by_day(spark: SparkSession, data_dir: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+def word_count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per UTC day on which each row's file was written (null day if unknown)."""
     # Days since the epoch give the UTC date whatever the session time zone.
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / F.lit(86400)).cast("int"))
-    return _count_by_written(spark, data_dir, utc_day, "day", broadcast_rows)
+    return _count_by_written(spark, data_dir, utc_day, "day")
 
 
-def word_count_by_hour(spark: SparkSession, data_dir: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+def word_count_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per UTC hour in which each row's file was written (null hour if unknown).
 
     The batch view of every row, with no lateness rule; the hourly stream is the
@@ -146,7 +140,7 @@ def word_count_by_hour(spark: SparkSession, data_dir: str, broadcast_rows: int =
     """
     hour_micros = F.lit(3_600_000_000)
     utc_hour = F.timestamp_micros(F.floor(F.unix_micros("written_at") / hour_micros) * hour_micros)
-    return _count_by_written(spark, data_dir, utc_hour, "hour", broadcast_rows)
+    return _count_by_written(spark, data_dir, utc_hour, "hour")
 
 
 def documents_tokens(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:

@@ -7,7 +7,6 @@ from tallyspark.sources.tables import (
     number_lines,
     read_table,
     search_terms,
-    spread,
     table_path,
     word_lines,
 )
@@ -26,7 +25,6 @@ __all__ = [
     "number_lines",
     "read_table",
     "search_terms",
-    "spread",
     "table_path",
     "text_scan",
     "word_lines",

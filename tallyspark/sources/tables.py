@@ -58,43 +58,14 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Tables whose rows carry text worth spreading over all cores when the stored
-# data arrives as a handful of large row groups.
-_TEXT_TABLES = {"word_lines", "number_lines", "count_lines", "documents", "conversations"}
-
-# A scan with at most this many splits is treated as a small input.
-_SMALL_SCAN_SPLITS = 16
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan over all cores before per-row text work.
-
-    A text table stored as one row group is read by one task, which would then
-    tokenize everything alone. When the scan has only a handful of splits and
-    fewer than the cluster's cores, the rows are dealt round-robin to one
-    partition per core. Large inputs already have one split per file block and
-    are returned unchanged, so no extra shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores and splits <= _SMALL_SCAN_SPLITS:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df) if name in _TEXT_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def word_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def term_hits_stream(
     """
     wanted = terms.where(F.col("term").isNotNull()).select(F.col("term").alias("token")).distinct()
     tokens = op.tokenize(stream_lines(spark, source, "word_lines", files_per_batch))
-    hits = op.word_count(tokens.join(op.broadcast_if_small(wanted, 1_000_000), on="token", how="left_semi"))
+    hits = op.word_count(tokens.join(wanted, on="token", how="left_semi"))
     table = KeyedTable(spark, f"{work_dir}/hits", key=["token"], merge="replace")
     _run(hits.writeStream.outputMode("update").foreachBatch(_record(table)), f"{work_dir}/checkpoints/hits")
     return _result(spark, table, "token STRING, freq BIGINT").select(F.col("token").alias("term"), "freq")
@@ -212,10 +212,10 @@ def hourly_word_counts_stream(
         if kept.is_committed(batch_id):
             return
         landed.commit(batch_id, batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")))
-        arrived = op.broadcast_if_small(batch.select("file_id").distinct(), 2_000_000)
+        arrived = batch.select("file_id").distinct()
         marks = file_watermarks(landed.latest().select("file_id"), listing, delay_hours)
         on_time = marks.join(arrived, on="file_id", how="left_semi").where(~F.col("late"))
-        rows = batch.join(op.broadcast_if_small(on_time.select("file_id", "written_at"), 2_000_000), on="file_id")
+        rows = batch.join(on_time.select("file_id", "written_at"), on="file_id")
         kept.commit(batch_id, rows.select("file_id", "offset", "text", "written_at"))
 
     lines = stream_lines(spark, source, "word_lines", files_per_batch=files_per_batch)

@@ -57,18 +57,3 @@ def test_dates_and_hours_are_utc_whatever_the_session_time_zone(spark, sf001):
         assert sorted(hours, key=str) == expected_hours
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-
-
-def test_shuffle_paths_match_broadcast_paths(spark, sf001):
-    from tallyspark import operators as op
-    from tallyspark.sources.tables import search_terms
-
-    by_day = sorted(words.word_count_by_day(spark, sf001).collect(), key=str)
-    shuffled = words.word_count_by_day(spark, sf001, broadcast_rows=0)
-    assert sorted(shuffled.collect(), key=str) == by_day
-
-    tokens = words.line_tokens(spark, sf001)
-    terms = search_terms(spark, sf001)
-    small = sorted(op.search_terms_count(tokens, terms).collect())
-    large = sorted(op.search_terms_count(tokens, terms, broadcast_rows=0).collect())
-    assert small == large
