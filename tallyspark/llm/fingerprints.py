@@ -38,6 +38,7 @@ def _first_powers(base: int) -> np.ndarray:
 
 
 _POWERS = tuple(map(_first_powers, BASES))
+_INVERSE_POWERS = _first_powers(_INVERSES[0])
 
 
 class PrefixHash:
@@ -108,8 +109,13 @@ def fingerprint(text: PrefixHash) -> str:
     """Length, whole hash, and the hashes of prefixes and suffixes at multiples of a power of two."""
     n = len(text)
     step = _step(n)
-    reach = range(step, n + 1, step)
-    ends = np.array([text.span(0, k)[0] for k in reach] + [text.span(n - k, n)[0] for k in reach], "<u4")
+    reach = np.arange(step, n + 1, step)
+    sums, starts = text.sums[0].astype(np.uint64), n - reach
+    # Suffixes are brought back to the first power, whole blocks of powers first.
+    blocks = np.array([pow(_INVERSES[0], b * _BLOCK, PRIME) for b in range(n // _BLOCK + 1)], np.uint64)
+    suffixes = (sums[n] + np.uint64(PRIME) - sums[starts]) % np.uint64(PRIME) * blocks[starts // _BLOCK] % np.uint64(PRIME)
+    suffixes = suffixes * _INVERSE_POWERS[starts % _BLOCK] % np.uint64(PRIME)
+    ends = np.concatenate([sums[reach], suffixes]).astype("<u4")
     whole = "".join(f"{part:08x}" for part in text.span(0, n))
     return f"{n}.{whole}.{base64.b64encode(ends.tobytes()).decode()}"
 
@@ -138,11 +144,11 @@ def likeness(left: str, right: str) -> float:
 
 
 def _print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def edited(text: str, own: PrefixHash, after: str, following: PrefixHash) -> tuple:
+    def edited(text: str, own: PrefixHash, own_print: str, after: str, following: PrefixHash, next_print: str) -> tuple:
         keep = len(text) - len(text) // 3
         taken = min(len(text) // 3, len(after))
         new = text[:keep] + after[:taken]
-        prints = fingerprint(own), fingerprint(own.spliced(keep, following, taken)), fingerprint(following)
+        prints = own_print, fingerprint(own.spliced(keep, following, taken)), next_print
         digest = hashlib.sha256(new.encode()).hexdigest()
         return len(text), digest, *prints[:2], likeness(*prints[:2]), likeness(prints[0], prints[2])
 
@@ -153,10 +159,11 @@ def _print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (part.column(c).to_pylist() for c in ("id", "place", "text"))
         for doc, place, text in zip(*columns, strict=True):
             own = PrefixHash.of(text)
+            own_print = fingerprint(own)
             if held is not None and held[1] // 2 == place // 2 and held[1] % 2 == 0:
                 ids.append(held[0])
-                rows.append(edited(held[2], held[3], text, own))
-            held = doc, place, text, own
+                rows.append(edited(*held[2:], text, own, own_print))
+            held = doc, place, text, own, own_print
         if rows:
             yield pa.record_batch([pa.array(ids, part.column("id").type), *map(pa.array, zip(*rows))], names=["id", *names])
 
