@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from tallyspark import operators as op
 from tallyspark.functions.numbers import integer_value, real_value
-from tallyspark.plans.files import file_watermarks
+from tallyspark.functions.text import token_array
+from tallyspark.plans.files import HOUR_MICROS, file_watermarks
 from tallyspark.sources.tables import SCHEMAS
-from tallyspark.sources.workspace import path_exists
 from tallyspark.streaming.store import KeyedTable, SnapshotTable
 
 
@@ -173,73 +173,56 @@ def incremental_word_count(spark: SparkSession, source: str, store_dir: str, fil
 
 
 def hourly_word_counts_stream(
-    spark: SparkSession,
-    source: str,
-    files: DataFrame,
-    work_dir: str,
-    delay_hours: int = 2,
-    files_per_batch: int = 1000,
+    spark: SparkSession, source: str, files: DataFrame, work_dir: str, delay_hours: int = 2, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Token counts per UTC hour in which each file was written, dropping files that land too late.
-
-    Files are taken in landing order, ``files_per_batch`` at a time; each row
-    gets its file's ``written_at`` from the file listing (rows of unknown files
-    or files without it are dropped). The watermark trails the latest
-    ``written_at`` already seen by ``delay_hours``; a window is written once,
-    to the ``windows`` Parquet folder, when the watermark passes its end.
-
-    A file whose window the watermark has already passed when it lands is late
-    as a whole. Spark's own late-row filter uses the previous micro-batch's
-    watermark, which lags behind, so lateness is decided per file in a first,
-    stateless stream: each micro-batch adds its file ids to a small keyed
-    table of landed files (one row per file, not per line), computes those
-    files' watermarks from it and the listing (``plans.files.file_watermarks``)
-    and commits the rows of on-time files, with their ``written_at``, to
-    ``kept``. A second stream reads ``kept`` and runs the hourly window
-    aggregate, whose watermark then only finalises windows. A file is kept or
-    dropped by its own watermark, so the result does not depend on how many
-    files share a micro-batch. Every commit is once per batch id, so stops
-    and restarts neither lose nor double-count rows.
-
-    Returns the emitted windows together with those still open in the state
-    store, so the result covers every kept row.
+    """Token counts per UTC hour in which each file was written, without files that land too late.
+
+    The stream keeps one count per file and token, committed once per micro-batch.
+    After each run the files listing says when every file with rows was written and
+    landed, and so which files are late (``plans.files.file_watermarks``); files that
+    are unlisted or have no ``written_at`` are left out. As lateness is judged per file
+    over all that has landed, it depends neither on the size of the micro-batches nor
+    on the order of the part files within a run.
+
+    A window is committed to ``windows`` once, by the first run after which no file can
+    change it. All lines of a file must therefore have landed by the run that closes
+    its window. A commit that was cut short is ignored and made anew by the next run.
+
+    Returns the closed windows together with those that are still open.
     """
-    listing = files.where(F.col("written_at").isNotNull()).select("file_id", "written_at", "arrived_at")
-    landed = KeyedTable(spark, f"{work_dir}/landed", key=["file_id"], merge="add")
-    kept = SnapshotTable(spark, f"{work_dir}/kept")
+    counts = KeyedTable(spark, f"{work_dir}/counts", key=["file_id", "token"], merge="add")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        if kept.is_committed(batch_id):
-            return
-        landed.commit(batch_id, batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")))
-        arrived = batch.select("file_id").distinct()
-        marks = file_watermarks(landed.latest().select("file_id"), listing, delay_hours)
-        on_time = marks.join(arrived, on="file_id", how="left_semi").where(~F.col("late"))
-        rows = batch.join(on_time.select("file_id", "written_at"), on="file_id")
-        kept.commit(batch_id, rows.select("file_id", "offset", "text", "written_at"))
-
-    lines = stream_lines(spark, source, "word_lines", files_per_batch=files_per_batch)
-    _run(lines.writeStream.foreachBatch(judge), f"{work_dir}/checkpoints/judge")
-
-    kept_schema = "file_id BIGINT, offset BIGINT, text STRING, written_at TIMESTAMP"
-    # Each batch commits into its own sub-folder; unfinished writes keep their
-    # files under hidden _temporary folders, which the listing skips.
-    kept_rows = spark.readStream.schema(kept_schema).option("recursiveFileLookup", "true").parquet(kept.root)
-    tokens = op.tokenize(kept_rows, keep=("written_at",)).withWatermark("written_at", f"{int(delay_hours)} hours")
-    counts = tokens.groupBy(F.window("written_at", "1 hour").alias("window"), "token").agg(
-        F.count(F.lit(1)).alias("freq")
-    )
-    out = counts.select(F.col("window.start").alias("window_start"), "token", "freq")
-    checkpoint = f"{work_dir}/checkpoints/windows"
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/windows"), checkpoint)
-    emitted = spark.read.schema("window_start TIMESTAMP, token STRING, freq BIGINT").parquet(f"{work_dir}/windows")
-    if not path_exists(spark, f"{checkpoint}/state"):
-        return emitted
-    state = spark.read.format("statestore").load(checkpoint)
-    still_open = state.select(
-        F.col("key.window.start").alias("window_start"), F.col("key.token").alias("token"), F.col("value.count").alias("freq")
-    )
-    return emitted.unionByName(still_open)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # The null token counts the rows, so that files without any token are known too.
+        none = F.array(F.lit(None).cast("string"))
+        tokens = batch.select("file_id", F.explode(F.concat(none, F.coalesce(token_array("text"), F.array()))).alias("token"))
+        counts.commit(batch_id, tokens.groupBy("file_id", "token").agg(F.count(F.lit(1)).alias("freq")))
+
+    lines = stream_lines(spark, source, "word_lines", files_per_batch)
+    _run(lines.writeStream.foreachBatch(add), f"{work_dir}/checkpoints/counts")
+
+    schema = "window_start TIMESTAMP, token STRING, freq BIGINT"
+    windows = SnapshotTable(spark, f"{work_dir}/windows")
+
+    def closed() -> DataFrame:
+        paths = [path for _, path in windows.committed_after(-1)]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    per_file = _result(spark, counts, "file_id BIGINT, token STRING, freq BIGINT")
+    marks = file_watermarks(per_file.where("token IS NULL"), files, delay_hours)
+    hour = F.lit(HOUR_MICROS)
+    start = F.timestamp_micros(F.floor(F.unix_micros("written_at") / hour) * hour)
+    on_time = marks.where(~F.col("late")).select("file_id", start.alias("window_start"))
+    pending = on_time.join(closed().select("window_start").distinct(), on="window_start", how="left_anti")
+    hourly = per_file.where("token IS NOT NULL").join(pending, on="file_id").groupBy("window_start", "token")
+    hourly = hourly.agg(F.sum("freq").alias("freq"))
+    latest = marks.agg(F.max("written_at")).first()[0]
+    if latest is None:
+        return closed()
+    final = F.col("window_start") + F.expr(f"INTERVAL {int(delay_hours) + 1} HOURS") <= F.lit(latest)
+    previous = windows.latest_batch()
+    windows.commit(0 if previous is None else previous + 1, hourly.where(final))
+    return closed().unionByName(hourly.where(~final))
 
 
 # --------------------------------------------------------------------- numbers

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.sources.tables import search_terms, table_path
+from tallyspark.sources.tables import corpus_files, search_terms, table_path
 from tallyspark.sources.workspace import fresh_path
 from tallyspark.streaming import jobs
 
@@ -50,3 +50,9 @@ def streaming_unique_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.unique_numbers_stream(
         spark, table_path(data_dir, "number_lines"), fresh_path(spark, "streaming_unique_numbers")
     )
+
+
+def hourly_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.hourly_word_counts_stream(
+        spark, table_path(data_dir, "word_lines"), corpus_files(spark, data_dir), fresh_path(spark, "hourly_word_counts")
+    )

@@ -82,6 +82,7 @@ QUERIES = {
     "streaming_largest": (streams.streaming_largest, "largest_number"),
     "streaming_average": (streams.streaming_average, "average_number"),
     "streaming_unique_numbers": (streams.streaming_unique_numbers, "unique_numbers"),
+    "hourly_word_counts": (streams.hourly_word_counts, "hourly_word_counts"),
     "text_scan_documents": (corpus.text_scan_documents, "text_scan_documents"),
     "kv_scan_documents": (corpus.kv_scan_documents, "kv_scan_documents"),
     "kv_sink_documents": (corpus.kv_sink_documents, "kv_sink_documents"),
@@ -145,7 +146,7 @@ def _compare(spark, data_dir, con, name):
 
 
 def test_every_sql_file_is_used():
-    assert set(available()) <= {sql for _, sql in QUERIES.values()} | {"hourly_word_counts"}
+    assert set(available()) <= {sql for _, sql in QUERIES.values()}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
@@ -155,7 +156,7 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 
 # The small copy of the tables with nulls, repeated rows and repeated keys.
 ODD_CASES = ["word_count", "top_word", "line_records", "word_count_by_day", "bad_number_tokens",
-             "odd_even_sets_by_file", "bad_count_lines", "merge_count_files", "late_word_files",
+             "odd_even_sets_by_file", "bad_count_lines", "merge_count_files", "late_word_files", "hourly_word_counts",
              "redelivered_files", "average_number", "conversation_top_words", "tokens_in_byte_order",
              "text_scan_documents", "kv_scan_documents", "top_k_words_by_file", "word_count_by_hour", "parity_groups_all_derived", "weighted_totals"]
 

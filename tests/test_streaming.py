@@ -136,6 +136,34 @@ def test_hourly_stream_drops_late_files(spark, tmp_path):
     got = rows(jobs.hourly_word_counts_stream(spark, str(later), listing, work, files_per_batch=1))
     assert sorted(got) == expected
 
+    # Commits cut short leave data files without a success marker; the next run makes them anew.
+    for marker in Path(work, "windows").rglob("_SUCCESS"):
+        marker.unlink()
+    got = rows(jobs.hourly_word_counts_stream(spark, str(later), listing, work, files_per_batch=1))
+    assert sorted(got) == expected
+
+
+def test_hourly_stream_before_anything_landed(spark, tmp_path):
+    listing = spark.createDataFrame([], "file_id BIGINT, written_at TIMESTAMP, arrived_at TIMESTAMP")
+    (tmp_path / "landing").mkdir()
+    got = jobs.hourly_word_counts_stream(spark, str(tmp_path / "landing"), listing, str(tmp_path / "work"))
+    assert got.columns == ["window_start", "token", "freq"] and rows(got) == []
+
+
+def test_searches_and_averages_go_on_after_a_restart(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    terms = spark.createDataFrame([("7",), ("x",), ("8",)], "term STRING")
+    # made-up files in two runs of the same streams
+    expected = [([("7", 2)], [("7", 2)], 7.0, 1), ([("7", 3)], [("7", 3), ("8", 1)], 7.25, 2)]
+    for i, texts in enumerate([["7 7"], ["8 7"]]):
+        _land(spark, landing, i, texts)
+        source, work = str(landing), str(tmp_path)
+        assert rows(jobs.word_search_stream(spark, "7", source, f"{work}/search")) == expected[i][0]
+        assert sorted(rows(jobs.term_hits_stream(spark, terms, source, f"{work}/terms"))) == expected[i][1]
+        assert rows(jobs.average_stream(spark, source, f"{work}/average")) == [(expected[i][2],)]
+        assert rows(jobs.unique_numbers_stream(spark, source, f"{work}/uniques")) == [(expected[i][3],)]
+
 
 def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
     from tallyspark.streaming.store import KeyedTable
