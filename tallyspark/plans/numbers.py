@@ -8,7 +8,7 @@ otherwise, tokens that do not parse are left out of its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import operators as op
@@ -142,39 +142,35 @@ def approx_distinct_numbers(spark: SparkSession, data_dir: str, rel_error: float
 
 
 def derived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two integer tokens per line item: part key minus 100, and the line number padded to 3 digits.
+    """Integer tokens of a line of text per line item, with their values ``n``.
 
-    A source of numbers with negatives, repeats and zero-padded spellings
-    (``7`` is written ``007``); null inputs give no token. Each token comes
-    with its value ``n``, taken from the column it was written from, so no
-    token has to be parsed back.
+    A line holds the part key minus 100 and the line number padded to 3 digits: a
+    source of numbers with negatives, repeats and zero-padded spellings (``7`` is
+    written ``007``). Null inputs give no token.
     """
-    items = read_table(spark, data_dir, "lineitem")
-    part = F.col("l_partkey") - 100
     number = F.col("l_linenumber").cast("string")
     padded = F.when(F.length(number) >= 3, number).otherwise(F.lpad(number, 3, "0"))
-    pairs = F.array(
-        F.struct(part.cast("string").alias("token"), part.alias("n")),
-        F.struct(padded.alias("token"), F.col("l_linenumber").cast("bigint").alias("n")),
-    )
-    return items.select(F.inline(pairs)).where(F.col("token").isNotNull())
+    text = F.concat_ws(" ", (F.col("l_partkey") - 100).cast("string"), padded)
+    lines = read_table(spark, data_dir, "lineitem").select(text.alias("text"))
+    return op.parse_integers(op.tokenize(lines))
 
 
-def derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values ``n`` of the derived tokens alone, for queries that never look at spellings."""
-    items = read_table(spark, data_dir, "lineitem")
-    pair = F.array(F.col("l_partkey") - 100, F.col("l_linenumber").cast("bigint"))
-    return items.select(F.explode(pair).alias("n")).where(F.col("n").isNotNull())
+def derived_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest, mean, distinct values, distinct spellings and parity counts of the derived tokens.
 
+    Tokens are counted per spelling and then per value, so no row is repeated for a distinct count.
+    """
+    spellings = derived_tokens(spark, data_dir).groupBy("token", "n").agg(F.count("*").alias("freq"))
+    values = spellings.groupBy("n").agg(F.sum("freq").alias("freq"), F.count("*").alias("spellings"))
 
-def derived_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Largest, mean, distinct values, distinct spellings and parity counts of the derived tokens."""
-    tokens = derived_tokens(spark, data_dir)
-    return tokens.agg(
+    def total(column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    return values.agg(
         F.max("n").alias("largest"),
-        F.avg("n").alias("average"),
-        F.count_distinct("n").alias("uniques"),
-        F.count_distinct("token").alias("spellings"),
-        F.count(F.when(F.col("n") % 2 == 0, 1)).alias("n_even"),
-        F.count(F.when(F.col("n") % 2 != 0, 1)).alias("n_odd"),
+        (F.sum(F.col("n") * F.col("freq")) / F.sum("freq")).alias("average"),
+        F.count("*").alias("uniques"),
+        total("spellings").alias("spellings"),
+        total(F.when(F.col("n") % 2 == 0, F.col("freq"))).alias("n_even"),
+        total(F.when(F.col("n") % 2 != 0, F.col("freq"))).alias("n_odd"),
     )
