@@ -2,11 +2,11 @@
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with
 A-Z lower-cased. A benchmark item is the set of its windows of ``window`` words;
-a shorter item is one window. A document can only contain a window if it has the
-window's rarest word. A first scan counts in how many documents each benchmark
-word stands; a second one takes the documents with such a rarest word, cuts them
-into windows and looks these up in a broadcast set. A large benchmark is looked up
-in blocks of ``BLOCK`` windows, which bounds the set.
+a shorter item is one window. A first scan counts how often each benchmark word
+stands in the documents. A window can only occur around its rarest word, so a
+second scan cuts the documents' windows around these words alone and looks them up
+in a broadcast set. A large benchmark is looked up in blocks of ``BLOCK`` windows,
+which bounds the set.
 """
 
 from __future__ import annotations
@@ -20,13 +20,18 @@ from tallyspark.llm.scratch import Scratch
 #: Windows in one broadcast set.
 BLOCK = 20_000
 
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def benchmark_words(text: Column) -> Column:
     """The words of a text in order; null and wordless texts have none."""
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.coalesce(F.array_remove(F.split(lowered, _SEPARATORS), ""), F.array().cast("array<string>"))
+    return _split(lowered)
+
+
+def _split(text: Column) -> Column:
+    """The words of a text with their case kept."""
+    return F.coalesce(F.array_remove(F.split(text, _SEPARATORS), ""), F.array().cast("array<string>"))
 
 
 def _windows(words: Column, size: Column) -> Column:
@@ -44,29 +49,33 @@ def contaminated_spans(
     size = F.least(F.size("words"), F.lit(window))
     passages = items.select("item_id", size.alias("n"), F.explode(_windows(F.col("words"), size)).alias("w"))
     passages = scratch.save(passages.select("item_id", "n", "w.passage").distinct())
-    known = documents.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc"), benchmark_words(F.col(text_col)).alias("words")
-    )
-    parts = passages.select("passage", F.explode(F.array_distinct(F.split("passage", " "))).alias("word"))
-    present = known.select(F.explode(F.array_distinct("words")).alias("word"))
-    frequencies = present.join(parts.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("documents"))
+    # How often each benchmark word stands in the documents.
+    parts = passages.select("passage", F.posexplode(F.split("passage", " ")).alias("place", "word"))
+    present = documents.select(F.explode(benchmark_words(F.col(text_col))).alias("word"))
+    frequencies = present.join(parts.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("uses"))
     rarest = parts.join(scratch.save(frequencies), "word", "left").groupBy("passage").agg(
-        F.min(F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "word")).alias("rarest")
+        F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word", "place")).alias("rarest")
     )
     # A window with a word that no document has occurs nowhere.
-    possible = scratch.save(passages.join(rarest.where("rarest.documents > 0"), "passage").select("*", "rarest.word"))
+    possible = passages.join(rarest.where("rarest.uses > 0"), "passage").select("*", "rarest.word", "rarest.place")
+    possible = scratch.save(possible)
     blocks = -(-possible.count() // BLOCK)
-    found = possible.select(F.lit(None).cast(known.schema["doc"].dataType).alias("doc"), F.lit(0).alias("start"), "n", "item_id").limit(0)
+    known = documents.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc"), benchmark_words(F.col(text_col)).alias("words")
+    )
+    # Exploding an expression, not the column, keeps Spark from splitting texts once more in a filter.
+    standing = known.select("doc", "words", F.posexplode(F.concat("words", F.array().cast("array<string>"))).alias("at", "word"))
+    found = known.select("doc", F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit(None).alias("item_id")).limit(0)
     for number in range(blocks):
         block = possible.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == number)
-        anchors = [row.word for row in block.select("word").distinct().collect()]
-        sizes = [row.n for row in block.select("n").distinct().collect()]
-        if anchors:
-            texts = known.where(F.arrays_overlap("words", F.lit(anchors)))
-            cut = F.concat(*(F.coalesce(_windows(F.col("words"), F.lit(n)), F.array()) for n in sizes))
-            windows = texts.select("doc", F.explode(cut).alias("w")).select("doc", "w.start", "w.passage")
-            lookup = F.broadcast(block.select("passage", "n", "item_id"))
-            found = found.unionByName(windows.join(lookup, "passage").select("doc", "start", "n", "item_id"))
+        anchors = F.broadcast(block.select("word", "place", "n").distinct())
+        start = F.col("at") - F.col("place") + 1
+        inside = (start >= 1) & (start + F.col("n") - 1 <= F.size("words"))
+        # Spark may cut a passage before it tests whether the window lies inside the text.
+        passage = F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.col("n")), " ")
+        windows = standing.join(anchors, "word").where(inside).select("doc", start.alias("start"), passage.alias("passage"))
+        lookup = F.broadcast(block.select("passage", "n", "item_id"))
+        found = found.unionByName(windows.join(lookup, "passage").select("doc", "start", "n", "item_id"))
     return found.select(F.col("doc").alias(id_col), "start", F.col("n").alias("words"), "item_id").distinct()
 
 
@@ -95,7 +104,7 @@ def contamination(
     hits = ends.select(id_col, fresh.alias("fresh")).groupBy(id_col).agg(F.sum("fresh").alias("n_hit"))
     items = spans.groupBy(id_col).agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     found = scratch.save(hits.join(items, id_col))
-    counted = documents.select(id_col, F.size(benchmark_words(F.col(text_col))).cast("long").alias("n_words"))
+    counted = documents.select(id_col, F.size(_split(F.col(text_col))).cast("long").alias("n_words"))
     hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return counted.join(found, id_col, "left").select(
         id_col,
