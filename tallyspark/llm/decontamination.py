@@ -52,7 +52,9 @@ def contaminated_spans(
     # How often each benchmark word stands in the documents.
     parts = passages.select("passage", F.posexplode(F.split("passage", " ")).alias("place", "word"))
     present = documents.select(F.explode(benchmark_words(F.col(text_col))).alias("word"))
-    frequencies = present.join(parts.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("uses"))
+    # Counting before the join keeps a very common word from reaching one task in every occurrence.
+    uses = present.groupBy("word").agg(F.count("*").alias("uses"))
+    frequencies = uses.join(parts.select("word").distinct(), "word")
     rarest = parts.join(scratch.save(frequencies), "word", "left").groupBy("passage").agg(
         F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word", "place")).alias("rarest")
     )
