@@ -21,6 +21,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # in all), then an optional exponent.
 REAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# The same without an exponent and with a point.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\z"
+
 # A saved count: ASCII digits only, no sign or blanks.
 COUNT_PATTERN = r"^[0-9]+\z"
 
@@ -48,6 +51,18 @@ def real_value(token) -> Column:
     return F.when(token.rlike(REAL_PATTERN) & finite, x)
 
 
+def integer_fault(token) -> Column:
+    """What keeps a token from being an integer: ``too large``, ``decimal``, ``exponent`` or ``junk``; else null."""
+    token = as_column(token)
+    return (
+        F.when(integer_value(token).isNotNull() | token.isNull(), F.lit(None))
+        .when(token.rlike(INTEGER_PATTERN), F.lit("too large"))
+        .when(token.rlike(DECIMAL_PATTERN), F.lit("decimal"))
+        .when(token.rlike(REAL_PATTERN), F.lit("exponent"))
+        .otherwise(F.lit("junk"))
+    )
+
+
 def count_value(value) -> Column:
     """A saved count as BIGINT: ASCII digits only, at most 2^63-1; else null."""
     value = as_column(value)

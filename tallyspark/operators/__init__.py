@@ -28,7 +28,8 @@ from tallyspark.operators.numbers import (
     value_frequency,
     weighted_totals,
 )
-from tallyspark.operators.ordering import sort_by_key, top_k, top_word, with_ordinal
+from tallyspark.operators.ordering import exact_percentiles, sort_by_key, top_k, top_word, with_ordinal
+from tallyspark.operators.sequences import phrase_counts, word_pair_counts
 from tallyspark.operators.sketches import (
     approx_distinct,
     count_min_estimate,
@@ -46,6 +47,7 @@ __all__ = [
     "count_min_sketch",
     "count_pairs",
     "distinct_tokens",
+    "exact_percentiles",
     "heavy_hitters",
     "largest",
     "merge_counts",
@@ -56,6 +58,7 @@ __all__ = [
     "parse_floats",
     "parse_integers",
     "parse_reals",
+    "phrase_counts",
     "search_terms_count",
     "sort_by_key",
     "spelling_variants",
@@ -70,5 +73,6 @@ __all__ = [
     "with_counts",
     "with_ordinal",
     "word_count",
+    "word_pair_counts",
     "word_search",
 ]

@@ -72,6 +72,39 @@ def sort_by_key(df: DataFrame, key: str = "token") -> DataFrame:
     return df.orderBy(F.col(key).asc())
 
 
+def exact_percentiles(df: DataFrame, col: str, percentiles: Sequence[int]) -> DataFrame:
+    """The value at position p*n/100 (rounded up, from 1) of the n sorted values, for each percentile p.
+
+    Values are counted first, and the distinct ones sorted into ranges and
+    checkpointed; the ranges' totals then show which range holds a position, so no
+    task sees all values. Null values are left out; without values there are no rows.
+    """
+    if any(p not in range(1, 101) for p in percentiles):
+        raise ValueError("percentiles must be whole numbers from 1 to 100")
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = counts.orderBy(col).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    sizes = ranges.groupBy("_part").agg(F.sum("_n").alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"),
+        F.sum("_size").over(Window.partitionBy()).alias("_total"),
+    )
+    so_far = Window.partitionBy("_part").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranges.withColumn("_sum", F.sum("_n").over(so_far)).join(F.broadcast(starts), "_part")
+    wanted = placed.select(
+        F.explode(F.array(*[F.lit(p) for p in percentiles])).alias("percentile"),
+        col,
+        "_total",
+        "_n",
+        (F.col("_start") + F.col("_sum")).alias("_last"),
+    )
+    position = F.expr("(percentile * _total + 99) div 100")
+    held = (position > F.col("_last") - F.col("_n")) & (position <= F.col("_last"))
+    return wanted.where(held).select("percentile", col)
+
+
 def with_ordinal(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
     """``df`` sorted by ``key`` with a gap-free 1-based BIGINT ordinal in that order.
 

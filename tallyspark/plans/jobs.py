@@ -241,6 +241,22 @@ def average_number_job(spark: SparkSession, input_path: str, output_dir: str, pe
     return mean
 
 
+def number_report_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Largest integer, mean of the real tokens and distinct integers, all from one saved frequency folder.
+
+    Tokens that are not real numbers go to ``quarantine``.
+    """
+    frequencies = number_frequency_file_job(spark, input_path, output_dir)
+    _quarantine(_bad_real_tokens(read_lines(spark, input_path, "number_lines")), f"{output_dir}/quarantine")
+    valued = frequencies.select(integer_value("token").alias("n"), real_value("token").alias("x"), "freq")
+    occurrences = F.sum(F.when(F.col("x").isNotNull(), F.col("freq")))
+    return valued.agg(
+        F.max("n").alias("largest"),
+        (F.sum(F.col("x") * F.col("freq")) / occurrences).alias("average"),
+        F.count_distinct("n").alias("uniques"),
+    )
+
+
 def unique_numbers_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Distinct integer values of a number-line table; quarantine bad tokens; save ``Uniques: <TAB>n``."""
     require_new(spark, output_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import operators as op
-from tallyspark.functions.numbers import integer_value, parity, real_value
+from tallyspark.functions.numbers import integer_fault, integer_value, parity, real_value
 from tallyspark.sources.tables import number_lines, read_table
 
 
@@ -57,6 +57,19 @@ def bad_real_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.where(real_value("token").isNull()).select("file_id", "offset", "pos", "token")
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens that are not integers, counted per file and by what is wrong with them."""
+    faults = number_tokens(spark, data_dir, keep=("file_id",)).select("file_id", integer_fault("token").alias("kind"))
+    return faults.where(F.col("kind").isNotNull()).groupBy("file_id", "kind").agg(F.count(F.lit(1)).alias("n_tokens"))
+
+
+def number_percentiles(
+    spark: SparkSession, data_dir: str, percentiles: tuple[int, ...] = (1, 5, 25, 50, 75, 95, 99)
+) -> DataFrame:
+    """Exact percentiles of all real-token occurrences, without interpolation."""
+    return op.exact_percentiles(reals(spark, data_dir), "x", percentiles)
+
+
 def parity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid integer occurrence tagged even or odd (pos counts all tokens)."""
     tokens = number_tokens(spark, data_dir, with_pos=True)

@@ -113,6 +113,25 @@ def batch_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.search_terms_count(line_tokens(spark, data_dir), search_terms(spark, data_dir))
 
 
+def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every phrase of one or more words that users searched for."""
+    return op.phrase_counts(word_lines(spark, data_dir), search_terms(spark, data_dir))
+
+
+def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word is directly followed by each other word."""
+    return op.word_pair_counts(word_lines(spark, data_dir))
+
+
+def word_weights_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of each word in each file: high where it is frequent, and rare in other files."""
+    counts = word_count_by_file(spark, data_dir)
+    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("n_files"))
+    files = counts.select("file_id").distinct().agg(F.count(F.lit(1))).scalar()
+    weight = F.col("freq") * F.log(files / F.col("n_files"))
+    return counts.join(spread, "token").select("file_id", "token", "freq", "n_files", weight.alias("weight"))
+
+
 def _count_by_written(spark: SparkSession, data_dir: str, bucket, name: str) -> DataFrame:
     """Token counts per ``bucket`` of each row's file ``written_at`` (null when unknown).
 

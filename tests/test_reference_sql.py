@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from tallyspark.plans import corpus, countfiles, files, jobs, numbers, words
+from tallyspark.plans import corpus, countfiles, deliveries, files, jobs, numbers, words
 from tallyspark.plans.sql import available, reference_sql
 from tallyspark.streaming import queries as streams
 
@@ -56,6 +56,14 @@ QUERIES = {
     "weighted_totals": (countfiles.weighted_totals, "weighted_totals"),
     "redelivered_files": (files.redelivered_files, "redelivered_files"),
     "late_word_files": (files.late_word_files, "late_word_files"),
+    "phrase_search": (words.phrase_search, "phrase_search"),
+    "word_pair_counts": (words.word_pair_counts, "word_pair_counts"),
+    "word_weights_by_file": (words.word_weights_by_file, "word_weights_by_file"),
+    "quarantine_summary": (numbers.quarantine_summary, "quarantine_summary"),
+    "number_percentiles": (numbers.number_percentiles, "number_percentiles"),
+    "landing_audit": (deliveries.landing_audit, "landing_audit"),
+    "redelivered_line_overlap": (deliveries.redelivered_line_overlap, "redelivered_line_overlap"),
+    "current_lines": (deliveries.current_lines, "current_lines"),
     "most_frequent_word": (jobs.most_frequent_word, "top_word"),
     "token_frequency_file": (jobs.token_frequency_file, "word_count"),
     "word_search": (jobs.word_search, "word_search"),
@@ -155,7 +163,9 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 
 
 # The small copy of the tables with nulls, repeated rows and repeated keys.
-ODD_CASES = ["word_count", "top_word", "line_records", "word_count_by_day", "bad_number_tokens",
+ODD_CASES = ["phrase_search", "word_pair_counts", "word_weights_by_file", "quarantine_summary", "number_percentiles",
+             "landing_audit", "redelivered_line_overlap", "current_lines",
+             "word_count", "top_word", "line_records", "word_count_by_day", "bad_number_tokens",
              "odd_even_sets_by_file", "bad_count_lines", "merge_count_files", "late_word_files", "hourly_word_counts",
              "redelivered_files", "average_number", "conversation_top_words", "tokens_in_byte_order",
              "text_scan_documents", "kv_scan_documents", "top_k_words_by_file", "word_count_by_hour", "parity_groups_all_derived", "weighted_totals"]
