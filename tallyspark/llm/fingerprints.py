@@ -5,15 +5,17 @@ a base, modulo a prime. The difference of two prefixes gives the hash of the spa
 between them, so any two spans are compared in constant time and the longest
 common extension of two positions is found by binary search.
 
-A fingerprint keeps the hash of the whole text and those of up to 64 prefixes and
-64 suffixes at even distances. Two fingerprints show how far the texts agree from
-the start and from the end, wherever and however long the edit between is.
+A fingerprint keeps the hash of the whole text, those of up to 64 prefixes and 64
+suffixes at even distances, and those of short spans that cover the whole text. Spans
+end where the characters around say so, so an edit changes only the spans it touches:
+two fingerprints show how much the texts share, wherever and however many the edits are.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +28,9 @@ from tallyspark.llm.wordhash import text_slices
 PRIME = 2**31 - 1
 BASES = (100_000_393, 862_347_617)
 MARKS = 64
+#: A span ends before one in so many positions, as the hash of the next few characters has it.
+SPAN, WINDOW = 16, 4
+LONGEST_SPAN = 255
 _BLOCK = 1 << 16
 _INVERSES = tuple(pow(base, -1, PRIME) for base in BASES)
 
@@ -105,42 +110,85 @@ def _step(n: int) -> int:
     return step
 
 
+def _at_start(sums: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of spans brought back to the first power, whole blocks of powers first."""
+    blocks = np.array([pow(_INVERSES[0], b * _BLOCK, PRIME) for b in range(int(starts.max(initial=0)) // _BLOCK + 1)], np.uint64)
+    return sums * blocks[starts // _BLOCK] % np.uint64(PRIME) * _INVERSE_POWERS[starts % _BLOCK] % np.uint64(PRIME)
+
+
+def _span_bounds(sums: np.ndarray) -> np.ndarray:
+    """Where spans begin, and the end of the text. Equal passages are cut at equal places."""
+    n, found = len(sums) - 1, [np.zeros(1, np.int64)]
+    for start in range(0, n - WINDOW + 1, _BLOCK):
+        part = sums[start : start + _BLOCK + WINDOW].astype(np.uint64)
+        ahead = part[WINDOW:] + np.uint64(PRIME) - part[:-WINDOW]
+        if start:
+            ahead = ahead % np.uint64(PRIME) * np.uint64(pow(_INVERSES[0], start, PRIME)) % np.uint64(PRIME)
+        ahead = ahead * _INVERSE_POWERS[: len(ahead)] % np.uint64(PRIME)
+        found.append(start + np.flatnonzero(ahead % np.uint64(SPAN) == 0))
+    bounds = np.concatenate([*found, [n]])
+    bounds = bounds[np.diff(bounds, prepend=-1) > 0]
+    long = np.flatnonzero(np.diff(bounds) > LONGEST_SPAN)
+    if len(long):
+        more = [np.arange(bounds[i] + LONGEST_SPAN, bounds[i + 1], LONGEST_SPAN) for i in long]
+        bounds = np.sort(np.concatenate([bounds, *more]))
+    return bounds
+
+
 def fingerprint(text: PrefixHash) -> str:
-    """Length, whole hash, and the hashes of prefixes and suffixes at multiples of a power of two."""
+    """Length, whole hash, hashes of prefixes and suffixes at multiples of a power of two, and spans."""
     n = len(text)
     step = _step(n)
     reach = np.arange(step, n + 1, step)
-    sums, starts = text.sums[0].astype(np.uint64), n - reach
-    # Suffixes are brought back to the first power, whole blocks of powers first.
-    blocks = np.array([pow(_INVERSES[0], b * _BLOCK, PRIME) for b in range(n // _BLOCK + 1)], np.uint64)
-    suffixes = (sums[n] + np.uint64(PRIME) - sums[starts]) % np.uint64(PRIME) * blocks[starts // _BLOCK] % np.uint64(PRIME)
-    suffixes = suffixes * _INVERSE_POWERS[starts % _BLOCK] % np.uint64(PRIME)
-    ends = np.concatenate([sums[reach], suffixes]).astype("<u4")
+    sums, bounds = text.sums[0], _span_bounds(text.sums[0])
+    # Suffixes and spans are differences of two prefixes.
+    starts = np.concatenate([n - reach, bounds[:-1]])
+    ends = np.concatenate([np.full(len(reach), n), bounds[1:]])
+    hashes = _at_start(sums[ends].astype(np.uint64) + np.uint64(PRIME) - sums[starts], starts)
+    marks = np.concatenate([sums[reach], hashes[: len(reach)]]).astype("<u4")
+    spans = hashes[len(reach) :].astype("<u4").tobytes() + np.diff(bounds).astype(np.uint8).tobytes()
     whole = "".join(f"{part:08x}" for part in text.span(0, n))
-    return f"{n}.{whole}.{base64.b64encode(ends.tobytes()).decode()}"
+    return f"{n}.{whole}.{base64.b64encode(marks.tobytes()).decode()}.{base64.b64encode(spans).decode()}"
 
 
-def _parse(print_: str) -> tuple[int, str, int, np.ndarray]:
-    n, whole, marks = print_.split(".")
+def _parse(print_: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Length, marks of prefixes and suffixes, and hashes and lengths of the spans."""
+    n, _, marks, spans = print_.split(".")
     ends = np.frombuffer(base64.b64decode(marks), "<u4").reshape(2, -1)
-    return int(n), whole, _step(int(n)), ends
+    held = base64.b64decode(spans)
+    count = len(held) // 5
+    return int(n), ends, np.frombuffer(held, "<u4", count), np.frombuffer(held, np.uint8, count, 4 * count)
+
+
+def _spans_between(hashes: np.ndarray, lengths: np.ndarray, start: int, end: int) -> list[int]:
+    """Spans that stand within these positions, each as its hash and length in one number."""
+    after = np.cumsum(lengths, dtype=np.int64)
+    a, b = np.searchsorted(after - lengths, start), np.searchsorted(after, end, "right")
+    return (hashes[a:b].astype(np.int64) << 8 | lengths[a:b]).tolist()
 
 
 def likeness(left: str, right: str) -> float:
-    """Share of the longer text that agrees from the start or from the end, from 0 to 1.
+    """Share of the longer text that the other one has too, from 0 to 1.
 
-    It is exact for texts of up to 64 characters; longer ones agree in steps of at
-    most a 32nd of the longer text at either end.
+    Counted are the common start, the common end, and between them all spans that
+    both texts hold, in any order. It is exact for one edit in texts of up to 64
+    characters; around every other edit, the rest of the spans it touches is lost.
     """
-    n, whole, step, ends = _parse(left)
-    m, other, stride, others = _parse(right)
-    if (n, whole) == (m, other):
+    if left == right:
         return 1.0
+    (n, ends, *spans), (m, others, *other_spans) = _parse(left), _parse(right)
+    step, stride = _step(n), _step(m)
     common = max(step, stride)
     ends, others = ends[:, common // step - 1 :: common // step], others[:, common // stride - 1 :: common // stride]
     most = min(ends.shape[1], others.shape[1])
-    agreed = sum(longest(lambda k, row=row: k == 0 or ends[row, k - 1] == others[row, k - 1], most) for row in (0, 1))
-    return min(1.0, agreed * common / max(n, m))
+    head, tail = (
+        common * longest(lambda k, row=row: k == 0 or ends[row, k - 1] == others[row, k - 1], most) for row in (0, 1)
+    )
+    inner, others_inner = _spans_between(*spans, head, n - tail), _spans_between(*other_spans, head, m - tail)
+    both = set(inner).intersection(others_inner)
+    times, other_times = (Counter(filter(both.__contains__, x)) for x in (inner, others_inner))
+    shared = sum((span & 255) * min(times[span], other_times[span]) for span in both)
+    return min(head + tail + shared, n, m) / max(n, m)
 
 
 def _print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

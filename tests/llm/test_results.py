@@ -86,6 +86,18 @@ def test_prefix_hashes_find_common_extensions():
     assert likeness(fingerprint(PrefixHash.of("abcd")), fingerprint(PrefixHash.of("abxd"))) == 0.75
 
 
+def test_likeness_sees_text_between_scattered_edits():
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(12_000)]
+    for n in (200, 12_000):  # the longer text fills more than one block of powers
+        edited = ["new" if i % 40 == 20 else w for i, w in enumerate(words[:n])]
+        prints = [fingerprint(PrefixHash.of(" ".join(x))) for x in (words[:n], edited)]
+        assert 0.8 < likeness(prints[0], prints[1]) < 1
+        assert likeness(prints[1], prints[0]) == likeness(prints[0], prints[1])
+    strangers = [fingerprint(PrefixHash.of(" ".join(words[i : i + 200]))) for i in (0, 200)]
+    assert likeness(*strangers) < 0.1
+
+
 def test_forward_recursion_sums_over_all_paths():
     pick = np.random.default_rng(1)
     chain = lm.updated(pick.random((lm.SYMBOLS, lm.STATES)), pick.random((lm.STATES + 1, lm.STATES)), np.ones(lm.SYMBOLS))
