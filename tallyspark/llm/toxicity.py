@@ -1,11 +1,12 @@
 """Toxic documents found by a subsequence string kernel.
 
 Two words are alike if they share many subsequences of three letters; every
-letter skipped in between weakens a match, so insults are still recognised with
-characters inserted, separated or appended. A support vector machine on this
+character skipped in between weakens a match, however many there are, so insults are
+still recognised with characters inserted, separated or appended. A word's matches are
+measured against its own size under the kernel, so spreading it out evenly changes little. A support vector machine on this
 kernel is trained with Nystroem landmarks. As the kernel is a product of explicit
 subsequence vectors, the trained machine folds into one weight for each
-subsequence, and a text is scored in one pass over its bytes.
+subsequence, and a text is scored in one pass over its letters.
 
 Labels belong to documents, not to words. Training starts from words that stand
 in many contexts of toxic documents and in no others, and then repeatedly adds
@@ -34,31 +35,37 @@ ROUNDS = 2
 STEM_LETTERS = 5
 #: Weight of a match for every skipped character.
 DECAY = 0.6
-#: Distances between the first and second, and the second and third letter.
-_GAPS = [(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a + b <= 4]
+#: Letters scored at once, and those around them that still count: past these, a match weighs nothing in single precision.
+_BLOCK, _MARGIN = 8192, 64
+
+#: Added to the squared size of a phrase, so that letters very far apart still count for less.
+_LEAST_SIZE = 0.01
 
 _SPACE, _SYMBOLS = 31, 32
-# Letters are symbols 1 to 26, the last bytes of non-ASCII letters 27 to 30, white space
-# is 31, and everything else counts as a skipped character.
-_SYMBOL = np.zeros(256, np.int32)
+# Letters a to z are symbols 1 to 26, other letters share 27 to 30, white space is 31, and
+# everything else counts as a skipped character.
+_SYMBOL = np.array([27 + i % 4 if chr(i).isalpha() else 0 for i in range(0x110000)], np.int8)
 _SYMBOL[ord("a") : ord("z") + 1] = _SYMBOL[ord("A") : ord("Z") + 1] = np.arange(1, 27)
-_SYMBOL[0x80:0xC0] = 27 + np.arange(64) % 4
 _SYMBOL[[0x20, *range(0x09, 0x0E)]] = _SPACE
 
 
 class Model(NamedTuple):
-    weights: np.ndarray  # one for each subsequence of three symbols
+    weights: np.ndarray  # one for each subsequence of three symbols, by its second, first and third
     bias: float
     slope: float  # of the probability in a document's strongest phrase
     offset: float
 
 
-def _phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of the bytes and where phrases begin. ``data`` starts and ends with white space.
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _phrases(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of the characters and where phrases begin. ``codes`` starts and ends with white space.
 
     A phrase is a word, or a run of single characters spelled out with spaces.
     """
-    symbols = _SYMBOL[data]
+    symbols = _SYMBOL[codes]
     space = symbols == _SPACE
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
@@ -68,29 +75,59 @@ def _phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.delete(starts, joined + 1)
 
 
-def _matches(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each pair of gaps: its first one, the subsequence at every position, and its weight there."""
-    space = (symbols == _SPACE).astype(np.int32)
-    before = np.concatenate([[0], np.cumsum(space)])
-    n = len(symbols)
-    for a, b in _GAPS:
-        if n > a + b:
-            first, second, third = symbols[: n - a - b], symbols[a : n - b], symbols[a + b :]
-            inner = before[a + b : n] - before[1 : n - a - b + 1]  # white space between first and third
-            whole = (first > 0) & (second > 0) & (third > 0) & (inner == 0)
-            yield a, (first * _SYMBOLS + second) * _SYMBOLS + third, whole * np.float32(DECAY ** (a + b - 2))
+def _letters(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters, the phrase of each, and the weight of skipping what is between it and the letter before."""
+    at = np.flatnonzero((symbols > 0) & (symbols < _SPACE))
+    begins = np.zeros(len(symbols), np.int32)
+    begins[starts] = 1
+    owner = np.cumsum(begins)[at] - 1
+    near = np.zeros(len(at), np.float32)
+    near[1:] = np.where(owner[1:] == owner[:-1], np.float32(DECAY) ** (np.diff(at) - 1).astype(np.float32), 0)
+    return symbols[at], owner, near
+
+
+def _carried(found: np.ndarray, link: np.ndarray) -> np.ndarray:
+    """Add to every row what the rows before it hold, weakened by each link on the way."""
+    reach = 1
+    while reach < len(found) and link.max() > 1e-12:  # each turn doubles how far back rows are seen
+        found[reach:] += link[reach:, None] * found[:-reach]
+        link = np.concatenate([np.zeros(reach, np.float32), link[reach:] * link[:-reach]])
+        reach *= 2
+    return found
+
+
+def _before(letters: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every letter, the weight of each symbol among all letters before it in its phrase, and the sum of squares."""
+    found = np.zeros((len(letters), _SYMBOLS), np.float32)
+    found[np.arange(1, len(letters)), letters[:-1]] = near[1:]
+    link = near * np.float32(DECAY)
+    return _carried(found, link), _carried(near[:, None] ** 2, link**2)[:, 0]
+
+
+def _around(letters: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of the symbols before and after every letter, and the squared size of its subsequences."""
+    before, squares = _before(letters, near)
+    after, others = _before(letters[::-1], np.append(near[1:], np.float32(0))[::-1])
+    return before, after[::-1], squares * others[::-1]
 
 
-def _scores(data: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+def _scores(codes: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Score of every phrase, and where phrases begin."""
-    symbols, starts = _phrases(data)
-    if not len(starts):
-        return np.empty(0), starts
-    total = np.zeros(len(symbols), np.float32)
-    for a, index, weight in _matches(symbols):
-        total[a : a + len(index)] += model.weights[index] * weight
-    letters = np.add.reduceat(((symbols > 0) & (symbols < _SPACE)).astype(np.int32), starts)
-    return np.add.reduceat(total, starts) / np.sqrt(letters + 1) + model.bias, starts
+    symbols, starts = _phrases(codes)
+    letters, owner, near = _letters(symbols, starts)
+    total, sizes = np.zeros((2, len(letters)), np.float32)
+    for start in range(0, len(letters), _BLOCK):
+        low, stop = max(0, start - _MARGIN), min(start + _BLOCK, len(letters))
+        part = slice(low, stop + _MARGIN)
+        before, after, sizes[start:stop] = (x[start - low : stop - low] for x in _around(letters[part], near[part]))
+        middle = letters[start:stop]
+        order = np.argsort(middle, kind="stable")
+        bounds = np.searchsorted(middle[order], np.arange(_SYMBOLS + 1))
+        for symbol in np.flatnonzero(np.diff(bounds)):
+            rows = order[bounds[symbol] : bounds[symbol + 1]]
+            total[start + rows] = np.einsum("ij,ij->i", before[rows] @ model.weights[symbol], after[rows])
+    size = np.sqrt(np.bincount(owner, sizes, len(starts)) + _LEAST_SIZE)
+    return np.bincount(owner, total, len(starts)) / size + model.bias, starts
 
 
 def _strongest(model: Model, phrases: bool):
@@ -98,56 +135,58 @@ def _strongest(model: Model, phrases: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            texts = [b"" if t is None else t.encode() for t in part.column("text").to_pylist()]
+            texts = [t or "" for t in part.column("text").to_pylist()]
             # A form feed keeps the single letters of neighbouring texts apart.
-            joined = b" " + b" \f ".join(texts) + b" "
+            joined = " " + " \f ".join(texts) + " "
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             begins = 1 + np.cumsum(lengths + 3) - (lengths + 3)
-            scores, starts = _scores(np.frombuffer(joined, np.uint8), model)
+            scores, starts = _scores(_codes(joined), model)
             at = np.searchsorted(starts, np.append(begins, len(joined)))
             best = [int(a + scores[a:b].argmax()) if a < b else -1 for a, b in zip(at[:-1], at[1:], strict=True)]
             found = [float(scores[i]) if i >= 0 else model.bias for i in best]
             columns = [part.column("id"), pa.array(found, pa.float64())]
             if phrases:
                 stops = np.append(starts[1:], len(joined))
-                columns.append(pa.array([joined[starts[i] : stops[i]].strip() if i >= 0 else b"" for i in best], pa.binary()))
+                columns.append(pa.array([joined[starts[i] : stops[i]].strip() if i >= 0 else "" for i in best]))
             yield pa.record_batch(columns, names=["id", "strongest", "phrase"][: len(columns)])
 
     return run
 
 
-def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subsequences of all words with their weights, and where each word's begin."""
-    index, weight, owner = [], [], []
-    symbols, starts = _phrases(np.frombuffer(b" " + b" \f ".join(words) + b" ", np.uint8))
-    number = np.searchsorted(starts, np.arange(len(symbols)), "right") - 1
-    letters = np.add.reduceat(((symbols > 0) & (symbols < _SPACE)).astype(np.int32), starts)
-    for a, found, value in _matches(symbols):
-        used = np.flatnonzero(value)
-        index.append(found[used])
-        owner.append(number[used + a])
-        weight.append(value[used] / np.sqrt(letters[owner[-1]] + 1))
-    order = np.argsort(owner := np.concatenate(owner), kind="stable")
-    bounds = np.searchsorted(owner[order], np.arange(len(words) + 1))
-    return np.concatenate(index)[order], np.concatenate(weight)[order], bounds
-
-
-def _kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
-    index, weight, bounds = _features(words)
-    result = np.zeros((len(words), landmarks.shape[1]), np.float32)
-    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        result[i] = weight[a:b] @ landmarks[index[a:b]]
+def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of all subsequences of each word, a row for each second letter, with the word and that letter."""
+    symbols, starts = _phrases(_codes(" " + " \f ".join(words) + " "))
+    letters, owner, near = _letters(symbols, starts)
+    before, after, sizes = _around(letters, near)
+    place = owner * _SYMBOLS + letters
+    order = np.argsort(place, kind="stable")
+    first = np.flatnonzero(np.diff(place[order], prepend=-1))
+    pairs = (before[order, :, None] * after[order, None, :]).reshape(len(order), _SYMBOLS**2)
+    found = np.add.reduceat(pairs, first) if len(first) else pairs
+    size = np.sqrt(np.bincount(owner, sizes, len(words)) + _LEAST_SIZE).astype(np.float32)
+    owner, second = np.divmod(place[order][first], _SYMBOLS)
+    return found / size[owner, None], owner, second
+
+
+def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
+    """Likeness of every word to every landmark; ``landmarks`` holds their subsequences by second letter."""
+    result = np.zeros((len(words), landmarks.shape[2]), np.float32)
+    for start in range(0, len(words), 1000):
+        found, owner, second = _features(words[start : start + 1000])
+        for symbol in np.unique(second):
+            rows = second == symbol
+            result[start + owner[rows]] += found[rows] @ landmarks[symbol]
     return result
 
 
-def fit_machine(words: dict[bytes, int], penalty: float = 30.0) -> Model:
+def fit_machine(words: dict[str, int], penalty: float = 30.0) -> Model:
     """Support vector machine with squared hinge loss on labelled words (1 toxic, 0 not)."""
     names, labels = list(words), np.array(list(words.values())) * 2.0 - 1
     toxic, clean = ([w for w, y in words.items() if y == side] for side in (1, 0))
     chosen = toxic[: LANDMARKS // 2] + clean[: LANDMARKS // 2]
-    table = np.zeros((_SYMBOLS**3, len(chosen)), np.float32)
-    index, weight, bounds = _features(chosen)
-    np.add.at(table, (index, np.repeat(np.arange(len(chosen)), np.diff(bounds))), weight)
+    table = np.zeros((_SYMBOLS, _SYMBOLS**2, len(chosen)), np.float32)
+    found, owner, second = _features(chosen)
+    table[second, :, owner] = found
     values, vectors = np.linalg.eigh(_kernel(chosen, table).astype(float))
     use = values > 1e-6 * values.max()
     root = vectors[:, use] / np.sqrt(values[use])
@@ -162,7 +201,8 @@ def fit_machine(words: dict[bytes, int], penalty: float = 30.0) -> Model:
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return Model((table @ (root @ w[:-1])).astype(np.float32), float(w[-1]), 1.0, 0.0)
+    weights = (table @ (root @ w[:-1])).astype(np.float32).reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
+    return Model(weights, float(w[-1]), 1.0, 0.0)
 
 
 def _calibrated(model: Model, strongest: np.ndarray, toxic: np.ndarray, share: float) -> Model:
@@ -178,7 +218,7 @@ def _calibrated(model: Model, strongest: np.ndarray, toxic: np.ndarray, share: f
     return model._replace(slope=float(w[0]), offset=float(w[1]))
 
 
-def _first_words(sample: DataFrame, scratch: Scratch) -> dict[bytes, int]:
+def _first_words(sample: DataFrame, scratch: Scratch) -> dict[str, int]:
     """Words and stems of the sample with the label of the only documents they occur in.
 
     Copies of a document repeat its words in the same context, so a word counts once
@@ -198,7 +238,7 @@ def _first_words(sample: DataFrame, scratch: Scratch) -> dict[bytes, int]:
     bad = counts.where(f"toxic >= {enough} AND toxic >= 50 * clean").orderBy(F.desc("toxic"), "word")
     bad = bad.limit(TRAINING_WORDS // 3)
     good = counts.where("toxic <= clean").orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS)
-    return {row.word.encode(): label for label, side in ((1, bad), (0, good)) for row in side.collect()}
+    return {row.word: label for label, side in ((1, bad), (0, good)) for row in side.collect()}
 
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
@@ -211,7 +251,7 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     known = labels.where("toxic IS NOT NULL").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
     counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     if not counts.get(0) or not counts.get(1):
-        return Model(np.zeros(_SYMBOLS**3, np.float32), 0.0, 0.0, 10.0 if counts.get(1) else -10.0)
+        return Model(np.zeros((_SYMBOLS,) * 3, np.float32), 0.0, 0.0, 10.0 if counts.get(1) else -10.0)
     order = F.xxhash64("id")
     picked = known.where("toxic = 1").orderBy(order, "id").limit(TRAINING_DOCUMENTS).unionByName(
         known.where("toxic = 0").orderBy(order, "id").limit(TRAINING_DOCUMENTS)
@@ -222,15 +262,15 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     for_curve = F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(4)) == 0
     words = _first_words(sample.where(~for_curve), scratch)
     if len(set(words.values())) < 2:
-        return Model(np.zeros(_SYMBOLS**3, np.float32), 0.0, 0.0, float(np.log(counts[1] / counts[0])))
+        return Model(np.zeros((_SYMBOLS,) * 3, np.float32), 0.0, 0.0, float(np.log(counts[1] / counts[0])))
     for turn in range(ROUNDS + 1):
         model = fit_machine(words)
-        found = sample.select("id", "text").mapInArrow(_strongest(model, True), "id long, strongest double, phrase binary")
+        found = sample.select("id", "text").mapInArrow(_strongest(model, True), "id long, strongest double, phrase string")
         judged = found.join(sample.select("id", "toxic"), "id").where(for_curve if turn == ROUNDS else ~for_curve)
         rows = judged.select("strongest", "phrase", "toxic").collect()
         if turn < ROUNDS:
-            clean = {bytes(r.phrase): 0 for r in rows if not r.toxic and r.phrase}
-            toxic = {bytes(r.phrase): 1 for r in rows if r.toxic and r.strongest > 0 and bytes(r.phrase) not in clean}
+            clean = {r.phrase: 0 for r in rows if not r.toxic and r.phrase}
+            toxic = {r.phrase: 1 for r in rows if r.toxic and r.strongest > 0 and r.phrase not in clean}
             words = words | toxic | clean
     scores, toxic = np.array([r.strongest for r in rows]), np.array([r.toxic == 1 for r in rows])
     return _calibrated(model, scores, toxic, counts[1] / (counts[0] + counts[1]))

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tallyspark.llm import language_model as lm
-from tallyspark.llm import queries
+from tallyspark.llm import queries, toxicity
 from tallyspark.llm.bpe import SPLIT_PATTERN, Encoder, read_ranks
 from tallyspark.llm.fingerprints import PrefixHash, common_extension, fingerprint, likeness
 from tallyspark.llm.near_duplicates import near_duplicate_groups
@@ -98,6 +98,37 @@ def test_likeness_sees_text_between_scattered_edits():
     assert likeness(*strangers) < 0.1
 
 
+def test_kernel_weighs_every_subsequence_by_the_characters_skipped(monkeypatch):
+    pick = np.random.default_rng(2)
+    model = toxicity.Model(pick.random((32, 32, 32)).astype(np.float32), 0.5, 1.0, 0.0)
+
+    def expected(word):
+        symbols = toxicity._SYMBOL[toxicity._codes(word)]
+        at = [i for i, s in enumerate(symbols) if s]
+        found = [(toxicity.DECAY ** (k - i - 2), symbols[[j, i, k]]) for i, j, k in itertools.combinations(at, 3)]
+        size = np.sqrt(sum(weight**2 for weight, _ in found) + toxicity._LEAST_SIZE)
+        return sum(weight * model.weights[tuple(three)] for weight, three in found) / size + 0.5
+
+    words = ["plain", "p--l--a--i--n", "p\u00b7l\u00b7a\u00b7i\u00b7n", "\u00fcber", "12", "longer" * 12]
+    scores, _ = toxicity._scores(toxicity._codes(f" {' '.join(words)} "), model)
+    assert np.allclose(scores, [expected(w) for w in words], rtol=1e-4)
+    assert np.isclose(expected("p-l-a-i-n"), scores[2])  # one character skipped, whatever its bytes
+    long = "".join(pick.choice(list("abcdef"), 9000))  # more letters than are scored at once
+    whole = toxicity._scores(toxicity._codes(f" {long} "), model)[0]
+    monkeypatch.setattr(toxicity, "_BLOCK", 1 << 20)
+    assert np.allclose(whole, toxicity._scores(toxicity._codes(f" {long} "), model)[0], rtol=1e-5)
+
+
+def test_separated_insults_are_found():
+    # Words made up for the test.
+    pick = random.Random(4)
+    clean = {"".join(pick.choices("abcdeghilmnoprstu", k=pick.randint(3, 9))): 0 for _ in range(800)}
+    model = toxicity.fit_machine(clean | dict.fromkeys(["idiot", "moron", "scum", "idiot!", "loser"], 1))
+    for word in ("i--d--i--o--t", "i\u00b7d\u00b7i\u00b7o\u00b7t"):
+        score = toxicity._scores(toxicity._codes(f" {word} "), model)[0][0]
+        assert score > 0
+
+
 def test_forward_recursion_sums_over_all_paths():
     pick = np.random.default_rng(1)
     chain = lm.updated(pick.random((lm.SYMBOLS, lm.STATES)), pick.random((lm.STATES + 1, lm.STATES)), np.ones(lm.SYMBOLS))
