@@ -7,7 +7,7 @@ texts, with one added, so every word has a probability, unseen ones too.
 
 The states are trained by Baum-Welch: each partition returns expected counts for
 its texts, Spark adds them up, and the driver only sees the sums, whose size is
-set by the number of symbols. Counts of rare words stay in a table and are joined
+set by the number of symbols. Steps go on until the likelihood settles. Counts of rare words stay in a table and are joined
 to the texts that use them.
 """
 
@@ -33,8 +33,8 @@ END = OWN_SYMBOLS + TAILS
 SYMBOLS = END + 1
 #: Length of a training sequence; scored texts are never cut.
 SEGMENT = 256
-#: Sequences for the first estimate on the driver, its steps, and the steps over all training texts.
-SEED_SEGMENTS, SEED_STEPS, STEPS = 600, 30, 2
+#: Training ends when a step raises the log-likelihood of all training texts by less than this share.
+SETTLED = 1e-4
 
 
 class Lexicon(NamedTuple):
@@ -160,9 +160,9 @@ def log_likelihoods(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
     return result
 
 
-def expected_counts(chain: Chain, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Expected emissions (a row for each symbol) and, below them, first states and moves between states."""
-    emissions, moves = np.zeros((SYMBOLS, STATES)), np.zeros((STATES + 1, STATES))
+def expected_counts(chain: Chain, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Expected emissions (a row for each symbol), first states and below them moves between states, and the log-likelihood."""
+    emissions, moves, likelihood = np.zeros((SYMBOLS, STATES)), np.zeros((STATES + 1, STATES)), 0.0
     segments = sorted(segments, key=len, reverse=True)
     for begin in range(0, len(segments), 2048):
         table, running = _padded(segments[begin : begin + 2048])
@@ -172,6 +172,7 @@ def expected_counts(chain: Chain, segments: list[np.ndarray]) -> tuple[np.ndarra
             now = (ahead[t - 1, :n] @ chain.move if t else np.tile(chain.start, (n, 1))) * chain.emit[table[t, :n]]
             scales[t, :n] = now.sum(axis=1)
             ahead[t, :n] = now / scales[t, :n, None]
+        likelihood += float(np.log(scales).sum(dtype=np.float64))
         behind = np.ones((table.shape[1], STATES))
         for t in range(len(running) - 1, -1, -1):
             n = running[t]
@@ -184,7 +185,7 @@ def expected_counts(chain: Chain, segments: list[np.ndarray]) -> tuple[np.ndarra
         inside = np.arange(table.shape[1]) < running[:, None]
         for state in range(STATES):
             emissions[:, state] += np.bincount(table[inside], ahead[..., state][inside], SYMBOLS)
-    return emissions, moves
+    return emissions, moves, likelihood
 
 
 def updated(emissions: np.ndarray, moves: np.ndarray, shares: np.ndarray) -> Chain:
@@ -196,10 +197,11 @@ def updated(emissions: np.ndarray, moves: np.ndarray, shares: np.ndarray) -> Cha
 
 def _partition_counts(chain: Chain):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((SYMBOLS + STATES + 1, STATES))
+        total = np.zeros((SYMBOLS + STATES + 2, STATES))  # the last row holds the log-likelihood
         for batch in batches:
             if len(batch):
-                total += np.vstack(expected_counts(chain, _segments(_texts(batch))))
+                emissions, moves, likelihood = expected_counts(chain, _segments(_texts(batch)))
+                total += np.vstack([emissions, moves, np.eye(1, STATES) * likelihood])
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch(
             [pa.array(rows), *(pa.array(total[rows, k]) for k in range(STATES))],
@@ -210,24 +212,23 @@ def _partition_counts(chain: Chain):
 
 
 def _train(encoded: DataFrame, shares: np.ndarray) -> Chain:
-    learned = encoded.where("training").select("symbols", "row")
+    """Baum-Welch over all training texts, from a random chain that is the same for every layout of the table."""
+    learned = encoded.where("training").select("symbols")
     random = np.random.default_rng(11)
     emissions = shares[:, None] * random.uniform(0.5, 1.5, (SYMBOLS, STATES))
     chain = updated(emissions, np.ones((STATES + 1, STATES)) + 50 * np.eye(STATES + 1, STATES, -1), shares)
-    # The first estimate only sets where the steps over all texts begin.
-    seed = learned.select(F.substring("symbols", 1, 2 * SEGMENT).alias("symbols"), "row")
-    picked = seed.orderBy(F.xxhash64("row")).limit(SEED_SEGMENTS).toArrow().to_batches()
-    segments = [s for batch in picked for s in _texts(batch)]
-    for _ in range(SEED_STEPS if segments else 0):
-        chain = updated(*expected_counts(chain, segments), shares)
     columns = [f"s{k}" for k in range(STATES)]
-    for _ in range(STEPS if segments else 0):
-        counted = learned.select("symbols").mapInArrow(_partition_counts(chain), "item long, " + ", ".join(f"{c} double" for c in columns))
+    schema = "item long, " + ", ".join(f"{c} double" for c in columns)
+    before = -np.inf
+    while True:
+        counted = learned.mapInArrow(_partition_counts(chain), schema)
         sums = counted.groupBy("item").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-        total = np.zeros((SYMBOLS + STATES + 1, STATES))
-        total[sums["item"].to_numpy()] = sums[columns].to_numpy()
-        chain = updated(total[:SYMBOLS], total[SYMBOLS:], shares)
-    return chain
+        total = np.zeros((SYMBOLS + STATES + 2, STATES))
+        total[sums["item"].to_numpy(np.int64)] = sums[columns].to_numpy()
+        likelihood = total[-1, 0]
+        if not len(sums) or likelihood - before < SETTLED * abs(likelihood):
+            return chain
+        chain, before = updated(total[:SYMBOLS], total[SYMBOLS:-1], shares), likelihood
 
 
 def _forward_rows(chain: Chain):
@@ -291,7 +292,7 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
             "log_shares double, rare array<long>",
         )
     )
-    chain = _train(encoded.select("training", "symbols", F.col("row.at").alias("row")), shares)
+    chain = _train(encoded.select("training", "symbols"), shares)
     sequences = encoded.select(F.col("row.at").alias("row"), "symbols").mapInArrow(_forward_rows(chain), "row long, sequence double")
     rare = encoded.select(F.col("row.at").alias("row"), F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_log"), F.count("*").alias("rare_known"))

@@ -138,10 +138,26 @@ def test_forward_recursion_sums_over_all_paths():
         for a, b, c in itertools.product(range(lm.STATES), repeat=3)
     )
     assert np.allclose(lm.log_likelihoods(chain, [text, text[:1]])[0], np.log(total))
-    emissions, moves = lm.expected_counts(chain, [text, text[:2]])
+    emissions, moves, likelihood = lm.expected_counts(chain, [text, text[:2]])
+    assert np.isclose(likelihood, lm.log_likelihoods(chain, [text, text[:2]]).sum())
     assert np.allclose([emissions.sum(), moves[0].sum(), moves[1:].sum()], [5, 2, 3], rtol=1e-4)
 
 
+def test_chain_learns_from_whole_texts_in_any_layout(spark):
+    # Past the first 256 words, two sets of words take turns in long runs.
+    pick = random.Random(6)
+    runs = [" ".join(f"{side}{pick.randrange(40)}" for side in "ab" * 6 for _ in range(50)) for _ in range(40)]
+    texts = [(i, "same " * 256 + run) for i, run in enumerate(runs)]
+    scores = []
+    for parts in (1, 5):
+        documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(parts)
+        found = lm.score_texts(documents, F.col("doc_id") < 30).orderBy("doc_id").collect()
+        scores.append([r.score for r in found])
+    assert np.allclose(*scores, rtol=1e-6)
+    gain = [r.score - r.base_score for r in found if r.doc_id >= 30]
+    assert min(gain) > 150  # knowing the set is worth a factor of two for each of 600 words
+
+
 def test_cascade_is_exact_for_its_universe(spark):
     universe = spark.range(40_000).select(F.concat(F.lit("k"), "id").alias("key"))
     listed = universe.where("crc32(cast(key as binary)) % 50 = 0")
