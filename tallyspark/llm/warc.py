@@ -93,9 +93,12 @@ def payload_chunks(pages: DataFrame) -> DataFrame:
     keyed = pages.select("record_id", F.sha2(body, 256).alias("digest"), F.octet_length(body).alias("bytes"))
     groups = keyed.groupBy("digest", "bytes").agg(F.min("record_id").alias("first"), F.count("*").alias("copies"))
     repeated = scratch.save(groups.where("copies > 1").select("digest", "first"))
-    revisits = keyed.join(repeated, "digest").where("record_id != first").select("record_id", F.col("first").alias("refers_to"))
+    revisits = keyed.join(repeated, "digest").where("record_id != first").select(
+        "record_id", "digest", F.col("first").alias("refers_to")
+    )
     revisits = scratch.save(revisits.distinct())
-    joined = pages.join(revisits, "record_id", "left").select(
+    # A record number may repeat with another payload, which is no revisit.
+    joined = pages.withColumn("digest", F.sha2(body, 256)).join(revisits, ["record_id", "digest"], "left").select(
         F.col("record_id").cast("string"), "uri", F.col("refers_to").cast("string"), F.col("payload")
     )
     return joined.mapInArrow(_cut_payloads, CHUNKS)

@@ -84,6 +84,13 @@ def test_contamination_of_odd_rows(spark, odd):
     assert contamination(odd, _benchmark(spark, ())).where("contaminated").count() == 0
 
 
+def test_repeated_record_keeps_its_other_payload(spark):
+    rows = [(3, "u", b"X"), (5, "u", b"X"), (5, "u", b"Y")]
+    pages = spark.createDataFrame(rows, "record_id long, uri string, payload binary")
+    found = {(r.record_id, r.refers_to, bytes(r.payload)) for r in payload_chunks(pages).collect()}
+    assert found == {("3", None, b"X"), ("5", "3", b""), ("5", None, b"Y")}
+
+
 def test_archives_of_odd_payloads(spark, tmp_path):
     # Payloads made up to contain the archive's own separators, and one of several chunks.
     payloads = [None, b"", b"a\r\n\r\n", b"\r\n\r\n\r\nWARC/1.1\r\n\r\n", b"\xff\x00" * 1_200_000, b"a\r\n\r\n", b"\r\n"]
