@@ -12,9 +12,11 @@ from tallyspark.llm.decontamination import contamination
 from tallyspark.llm.fingerprints import fingerprint_documents
 from tallyspark.llm.language_model import score_texts
 from tallyspark.llm.near_duplicates import near_duplicate_groups
+from tallyspark.llm.repeated_lines import drop_repeated_lines
 from tallyspark.llm.sharding import assign_shards
 from tallyspark.llm import quality, toxicity
 from tallyspark.llm.url_filters import filter_urls
+from tallyspark.llm.vector_codes import codebook_digest, compress_vectors
 from tallyspark.llm.warc import archived_payloads, payload_chunks, write_archives
 from tallyspark.sources.workspace import fresh_path
 
@@ -122,3 +124,21 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = _table(spark, data_dir, "documents"), _remainder(7) == 2
     scores = score_texts(documents, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, with a digest of the codebooks."""
+    coded, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"))
+    return coded.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long lines that it shares with at least four others."""
+    kept = drop_repeated_lines(_table(spark, data_dir, "documents"), min_chars=40, min_documents=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
