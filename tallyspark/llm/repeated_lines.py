@@ -203,7 +203,8 @@ def drop_repeated_lines(
     repeated = scratch.save(repeated.where(F.col("documents") >= min_documents).select("digest", "keeper"))
     dropped = suspects.join(repeated, "digest").where("id != keeper")
     dropped = scratch.save(dropped.groupBy("id").agg(F.collect_list("digest").alias("dropped")))
-    kept = texts.join(dropped, "id", "left").select("id", "text", "dropped").mapInArrow(
+    # What is dropped grows with the texts, so it is never broadcast, not even where it is still small.
+    kept = texts.join(dropped.hint("merge"), "id", "left").select("id", "text", "dropped").mapInArrow(
         _kept_lines(min_chars), f"id {id_type}, n_lines long, n_dropped long, kept_text string"
     )
     return kept.withColumnRenamed("id", id_col)
