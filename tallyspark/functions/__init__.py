@@ -1,29 +1 @@
 """Column expressions: tokens, lines, key/value splitting and number grammars."""
-
-from tallyspark.functions.numbers import (
-    count_value,
-    integer_value,
-    parity,
-    real_value,
-    require,
-)
-from tallyspark.functions.text import (
-    drop_trailing_cr,
-    kv_key,
-    kv_value,
-    line_array,
-    token_array,
-)
-
-__all__ = [
-    "count_value",
-    "drop_trailing_cr",
-    "integer_value",
-    "kv_key",
-    "kv_value",
-    "line_array",
-    "parity",
-    "real_value",
-    "require",
-    "token_array",
-]

@@ -36,7 +36,10 @@ def integer_value(token) -> Column:
     ``-0`` is 0.
     """
     token = as_column(token)
-    return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("bigint"))
+    # The cast refuses all but a sign and digits, yet ignores blanks and control characters
+    # at both ends. Comparing the ends is several times cheaper than matching a pattern.
+    bare = (token >= "+") & (token < ":") & (F.right(token, F.lit(1)) >= "0") & ~token.contains("\x7f")
+    return F.when(bare, token.try_cast("bigint"))
 
 
 def real_value(token) -> Column:
@@ -78,9 +81,6 @@ def parity(n) -> Column:
     return F.when(n % 2 == 0, F.lit("even")).when(n.isNotNull(), F.lit("odd"))
 
 
-def require(value: Column, token, message: str) -> Column:
-    """``value`` where it is not null; otherwise fail the job naming the token."""
-    token = as_column(token)
-    return F.when(
-        value.isNotNull(), value
-    ).otherwise(F.raise_error(F.concat(F.lit(message), F.lit(": "), token)))
+def refuse(fault: Column, token, message: str) -> Column:
+    """True, for use as a filter; where ``fault`` holds, fail the job naming the token."""
+    return F.when(fault, F.raise_error(F.concat(F.lit(f"{message}: "), as_column(token)))).isNull()

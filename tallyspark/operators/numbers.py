@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.numbers import integer_value, parity, real_value, require
+from tallyspark.functions.numbers import integer_value, parity, real_value, refuse
 
 
 def parse_integers(df: DataFrame, col: str = "token", out: str = "n", strict: bool = True) -> DataFrame:
@@ -23,7 +23,8 @@ def parse_integers(df: DataFrame, col: str = "token", out: str = "n", strict: bo
     """
     value = integer_value(col)
     if strict:
-        df = df.where(F.col(col).isNull() | require(value, col, "not an integer token").isNotNull())
+        df = df.where(refuse(F.col(col).isNotNull() & value.isNull(), col, "not an integer token"))
+        value = F.col(col).try_cast("bigint")  # past the filter, every token is one
     return df.withColumn(out, value)
 
 
@@ -31,7 +32,8 @@ def parse_reals(df: DataFrame, col: str = "token", out: str = "x", strict: bool
     """Add DOUBLE column ``out`` with the value of real token ``col``; see ``parse_integers``."""
     value = real_value(col)
     if strict:
-        df = df.where(F.col(col).isNull() | require(value, col, "not a real number token").isNotNull())
+        df = df.where(refuse(F.col(col).isNotNull() & value.isNull(), col, "not a real number token"))
+        value = F.col(col).try_cast("double")
     return df.withColumn(out, value)
 
 

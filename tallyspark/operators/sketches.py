@@ -6,9 +6,8 @@ instead of by the number of distinct keys.
 * Distinct counts use Spark's built-in HyperLogLog sketches
   (``hll_sketch_agg`` / ``hll_union_agg``), merged in two levels so that no
   single task has to merge one sketch from every input partition.
-* Heavy hitters use Misra-Gries summaries, which are mergeable: every
-  partition reduces its tokens to at most ``k`` counters, and the summaries are
-  added up by key. Each count is an undercount by at most N/(k+1).
+* Heavy hitters use Spark's built-in sketches of frequent items
+  (``approx_top_k_accumulate`` / ``approx_top_k_combine``).
 * The count-min sketch is built with a plain grouped count over
   ``(row, bucket)`` cells, so it is a ``depth x width`` table whatever the
   input size; a point query takes the minimum over its ``depth`` cells and
@@ -22,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.functions.text import TOKEN_PATTERN
 
@@ -76,64 +74,24 @@ def heavy_hitters(df: DataFrame, col: str = "token", share: float = 0.001, out:
 
     Guarantees, with N occurrences and f the exact count: every token with
     f > share*N is reported, none with f < share*N/2 is, and every estimate is
-    at most share*N/10 below f (never above it).
+    within share*N/10 of f.
 
-    Each partition folds its tokens, one Arrow batch at a time, into at most
-    ``k = ceil(10/share)`` counters (counting and merging run in Arrow's C++
-    kernels), so a task holds O(k) keys whatever its size and the shuffle
-    carries at most ``k`` rows per partition.
+    Sketches of frequent items are built in every partition and merged in two
+    levels, as for ``approx_distinct``. An estimate is off by at most 3.5*N over the
+    number of tracked tokens, which ``share`` decides, whatever the size of the input.
     """
-    if not 0 < share < 1:
-        raise ValueError("share must be between 0 and 1")
-    k = math.ceil(10 / share)
-
-    def summarize(batches):
-        # Imports and helpers live here so that they ship with the task
-        # whether or not the workers can import this package.
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def merge(tables):
-            grouped = pa.concat_tables(tables).group_by("token").aggregate([("est", "sum")])
-            return pa.table({"token": grouped["token"], "est": grouped["est_sum"]})
-
-        def reduce_to_k(table):
-            # Misra-Gries step: subtract the (k+1)-th largest count from every
-            # counter and drop those that reach 0. At least k+1 counters lose
-            # that amount, so the total lost over all steps is at most N/(k+1).
-            if table.num_rows <= k:
-                return table
-            top = pc.select_k_unstable(table, k + 1, [("est", "descending")])
-            cut = pc.min(pc.take(table["est"], top))
-            kept = table.filter(pc.greater(table["est"], cut))
-            return pa.table({"token": kept["token"], "est": pc.subtract(kept["est"], cut)})
-
-        counters = pa.table({"token": pa.array([], pa.string()), "est": pa.array([], pa.int64())})
-        for batch in batches:
-            tokens = batch.column(0).drop_null()
-            counted = pc.value_counts(tokens)
-            fresh = pa.table({"token": counted.field("values").cast(pa.string()), "est": counted.field("counts")})
-            counters = merge([counters, fresh])
-            if counters.num_rows > 4 * k:
-                counters = reduce_to_k(counters)
-        counters = reduce_to_k(counters)
-        yield pa.RecordBatch.from_pydict(
-            {"token": counters["token"].combine_chunks(), "est": counters["est"].combine_chunks()}
-        )
-
-    schema = T.StructType([
-        T.StructField("token", T.StringType()),
-        T.StructField("est", T.LongType()),
-    ])
-    summaries = df.select(F.col(col).alias("token")).mapInArrow(summarize, schema)
-    summed = summaries.groupBy("token").agg(F.sum("est").alias("est"))
-    # N is counted on the JVM side, so the Python summaries are built once.
-    total = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1))).scalar()
-    # Report est > share*N - N/(k+1): catches every f > share*N, and since
-    # N/(k+1) < share*N/10 nothing below share*N/2 gets through.
-    threshold = total * F.lit(share) - total / F.lit(k + 1)
-    reported = summed.where(F.col("token").isNotNull() & (F.col("est") > threshold))
-    return reported.select(F.col("token").alias(col), F.col("est").alias(out))
+    tracked = 1 << math.ceil(math.log2(35 / share))
+    if not 0 < share < 1 or tracked > 1_000_000:
+        raise ValueError("share must be below 1 and at least 0.00007")
+    fan_in = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("bucket")
+    parts = df.select(bucket, F.col(col).alias("item")).where("item IS NOT NULL").groupBy("bucket").agg(
+        F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
+    # Fewer than 2/share tokens can pass the filter.
+    found = whole.where("n > 0").select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"))
+    return found.where(F.col("count") > share * F.col("n")).select(F.col("item").alias(col), F.col("count").alias(out))
 
 
 def count_min_sketch(df: DataFrame, col: str = "token", width: int = 8192, depth: int = 7) -> DataFrame:

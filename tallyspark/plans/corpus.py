@@ -120,15 +120,11 @@ def count_distinct_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.count_distinct(derived_tokens(spark, data_dir), "n")
 
 
-def _joined(groups: DataFrame) -> DataFrame:
-    return groups.select("parity", F.array_join(F.col("numbers").cast("array<string>"), " ").alias("numbers"))
-
-
 def parity_groups_derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct derived integers by parity, joined with spaces in ascending order."""
-    return _joined(op.parity_groups(derived_tokens(spark, data_dir)))
+    """The distinct derived integers with their parity, one row each, so that no class is ever gathered."""
+    return op.parity_label(derived_tokens(spark, data_dir).select("n").distinct()).select("parity", "n")
 
 
 def parity_groups_all_derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every derived integer occurrence by parity, joined with spaces in ascending order."""
-    return _joined(op.parity_groups(derived_tokens(spark, data_dir), distinct=False))
+    """Every derived integer with its parity and its occurrences."""
+    return op.parity_label(op.value_frequency(derived_tokens(spark, data_dir))).select("parity", "n", "freq")

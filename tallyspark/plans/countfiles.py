@@ -30,33 +30,6 @@ def valid_count_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.valid_pairs(count_lines(spark, data_dir))
 
 
-def normalized_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid pairs rewritten as clean ``key<TAB>count`` text."""
-    return op.normalized_lines(valid_count_pairs(spark, data_dir))
-
-
-def merge_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct key with the sum of its counts across all files."""
-    return op.merge_counts(valid_count_pairs(spark, data_dir))
-
-
-def top_word_from_merged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key with the largest summed count, ties to the smallest UTF-8 bytes."""
-    merged = merge_count_files(spark, data_dir).withColumnRenamed("key", "token")
-    return op.top_word(merged)
-
-
-def top_word_from_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single valid pair with the largest count (pairs are not summed)."""
-    pairs = valid_count_pairs(spark, data_dir).select(F.col("key").alias("token"), F.col("count").alias("freq"))
-    return op.top_word(pairs)
-
-
-def unique_from_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of distinct keys among valid pairs."""
-    return op.count_distinct(valid_count_pairs(spark, data_dir), "key")
-
-
 def real_keyed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pairs whose key is a real token, with its value ``x`` and count ``freq``."""
     pairs = valid_count_pairs(spark, data_dir)
@@ -67,8 +40,3 @@ def real_keyed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Σ value×count, number of pairs and Σ count over valid real-keyed pairs."""
     return op.weighted_totals(real_keyed_pairs(spark, data_dir), "x", "freq")
-
-
-def average_from_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count-weighted mean of the real keys; null when none remain or counts sum to 0."""
-    return op.average(real_keyed_pairs(spark, data_dir), "x", weight="freq")

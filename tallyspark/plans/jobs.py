@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark import operators as op
 from tallyspark.functions.numbers import integer_value, parity, real_value
 from tallyspark.sources.tables import SCHEMAS, table_path
-from tallyspark.sources.textfile import kv_scan, kv_sink, text_scan, write_lines
+from tallyspark.sources.textfile import SAVED_LINE_SEP, kv_scan, kv_sink, text_scan, write_lines
 from tallyspark.sources.workspace import fresh_path, require_new
 
 # Labels of the one-line answers, as the classic jobs write them.
@@ -51,7 +51,7 @@ def _computed(answer: DataFrame) -> DataFrame:
 
 def read_frequency_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved ``token<TAB>count`` folder back as ``token STRING, freq BIGINT``."""
-    pairs = kv_scan(spark, path)
+    pairs = kv_scan(spark, path, SAVED_LINE_SEP)
     return pairs.select(F.col("key").alias("token"), F.col("value").cast("bigint").alias("freq"))
 
 
@@ -153,7 +153,7 @@ def count_file_normalize_job(spark: SparkSession, input_path: str, output_dir: s
     _quarantine(op.bad_lines(lines, keep=("file_id", "offset")), f"{output_dir}/quarantine")
     clean = op.normalized_lines(op.valid_pairs(lines))
     write_lines(clean, f"{output_dir}/normalized")
-    return text_scan(spark, f"{output_dir}/normalized").toDF(*clean.columns)
+    return text_scan(spark, f"{output_dir}/normalized", SAVED_LINE_SEP).toDF(*clean.columns)
 
 
 def unique_from_count_files_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def distinct_token_file_job(spark: SparkSession, input_path: str, output_dir: st
     require_new(spark, output_dir)
     distinct = op.distinct_tokens(op.tokenize(read_lines(spark, input_path, "number_lines")))
     kv_sink(op.sort_by_key(distinct, "token"), f"{output_dir}/distinct_tokens", "token", F.lit(1))
-    return kv_scan(spark, f"{output_dir}/distinct_tokens").select(F.col("key").alias("token"))
+    return kv_scan(spark, f"{output_dir}/distinct_tokens", SAVED_LINE_SEP).select(F.col("key").alias("token"))
 
 
 def unique_spellings_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def average_number_job(spark: SparkSession, input_path: str, output_dir: str, pe
     lines = read_lines(spark, input_path, "number_lines")
     _quarantine(_bad_real_tokens(lines), f"{output_dir}/quarantine")
     valued = frequencies.select(real_value("token").alias("x"), "freq").where(F.col("x").isNotNull())
-    mean = op.average(valued, "x", weight="freq", per_distinct=per_distinct)
+    mean = _computed(op.average(valued, "x", weight="freq", per_distinct=per_distinct))
     _answer(spark, AVERAGE_LABEL, mean, "average", f"{output_dir}/answer")
     return mean
 
@@ -279,7 +279,7 @@ def odd_even_job(spark: SparkSession, input_path: str, output_dir: str, distinct
     groups = op.parity_groups(_integers(lines), distinct=distinct)
     text = groups.orderBy("parity").select("parity", F.array_join(F.col("numbers").cast("array<string>"), " ").alias("numbers"))
     kv_sink(text, f"{output_dir}/answer", "parity", "numbers", single_file=True)
-    saved = kv_scan(spark, f"{output_dir}/answer")
+    saved = kv_scan(spark, f"{output_dir}/answer", SAVED_LINE_SEP)
     numbers = F.split("value", " ").cast("array<bigint>")
     return saved.select(F.col("key").alias("parity"), numbers.alias("numbers"))
 

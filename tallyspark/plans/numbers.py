@@ -77,68 +77,32 @@ def parity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.where(F.col("n").isNotNull()).withColumn("parity", parity("n"))
 
 
-def largest_number(spark: SparkSession, data_dir: str, floor: int | None = None) -> DataFrame:
-    """Greatest valid integer (null without any); ``floor=0`` starts the maximum at 0."""
-    return op.largest(integers(spark, data_dir), floor=floor)
-
-
 def largest_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greatest valid integer per file that has one."""
     return op.largest(integers(spark, data_dir, keep=("file_id",)), by=("file_id",))
 
 
-def average_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean of all real-token occurrences; null without any."""
-    return op.average(reals(spark, data_dir))
-
-
 def average_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the real-token occurrences per file that has one."""
     return op.average(reals(spark, data_dir, keep=("file_id",)), by=("file_id",))
 
 
-def unique_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact number of distinct integer values (``7`` and ``007`` once)."""
-    return op.count_distinct(integers(spark, data_dir), "n")
-
-
 def unique_numbers_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct integer values per file that has one."""
     return op.count_distinct(integers(spark, data_dir, keep=("file_id",)), "n", by=("file_id",))
 
 
-def unique_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact number of distinct token strings, nothing parsed."""
-    return op.count_distinct(number_tokens(spark, data_dir, keep=()), "token")
-
-
 def odd_even_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and distinct values per parity."""
     return op.parity_counts(integers(spark, data_dir))
 
 
-def odd_even_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct integers split into an ascending even set and odd set."""
-    return op.parity_groups(integers(spark, data_dir), distinct=True)
-
-
-def odd_even_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every integer occurrence by parity, ascending, repeats kept."""
-    return op.parity_groups(integers(spark, data_dir), distinct=False)
-
-
 def odd_even_sets_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and parity: the file's distinct values of that parity, ascending."""
     grouped = op.parity_groups(integers(spark, data_dir, keep=("file_id",)), distinct=True, by=("file_id",))
     return grouped.select("file_id", "parity", "numbers")
 
 
-def distinct_integers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct integer values in long form with their parity."""
-    values = integers(spark, data_dir).select("n").distinct()
-    return values.withColumn("parity", parity("n"))
-
-
 def number_value_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every integer value, all spellings together."""
     return op.value_frequency(integers(spark, data_dir))

@@ -16,25 +16,30 @@ from pyspark.sql import functions as F
 from tallyspark.functions.columns import as_column
 from tallyspark.functions.text import kv_key, kv_value
 
+#: What ends the lines of saved text folders.
+SAVED_LINE_SEP = "\n"
 
-def text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+
+def text_scan(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
     """One row per line of the given files or folders, as column ``text``.
 
-    LF, CR and CRLF all end a line; the terminators are not part of the text.
+    LF, CR and CRLF all end a line, or only ``line_sep`` if it is given; the
+    terminators are not part of the text.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.text(list(paths)).withColumnRenamed("value", "text")
+    return spark.read.text(list(paths), lineSep=line_sep).withColumnRenamed("value", "text")
 
 
-def kv_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def kv_scan(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
     """Read ``key<TAB>value`` files as two string columns.
 
     The key is the text before the first tab and the value everything after it,
     further tabs included. A line without a tab has an empty value. Nothing is
-    trimmed, unquoted or converted.
+    trimmed, unquoted or converted. Folders saved by ``kv_sink`` end lines with
+    ``SAVED_LINE_SEP``; read with that, keys that hold a carriage return stay whole.
     """
-    lines = text_scan(spark, paths)
+    lines = text_scan(spark, paths, line_sep)
     return lines.select(kv_key("text").alias("key"), kv_value("text").alias("value"))
 
 
@@ -50,11 +55,11 @@ def kv_lines(df: DataFrame, key, value) -> DataFrame:
     """``key<TAB>value`` text lines, one per row, in the row order of ``df``.
 
     Nulls are written as empty text so that a value never moves into the key
-    position. A key holding a tab, or a key or value holding a line break, would
+    position. A key holding a tab, or a key or value holding a line feed, would
     not read back as the same pair and fails the job instead.
     """
-    k = _checked(as_column(key), r"[\t\r\n]", "key")
-    v = _checked(as_column(value), r"[\r\n]", "value")
+    k = _checked(as_column(key), r"[\t\n]", "key")
+    v = _checked(as_column(value), r"\n", "value")
     return df.select(F.concat(k, F.lit("\t"), v).alias("text"))
 
 
@@ -67,7 +72,7 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists").text(path, lineSep=SAVED_LINE_SEP)
 
 
 def kv_sink(df: DataFrame, path: str, key="key", value="value", single_file: bool = False) -> None:

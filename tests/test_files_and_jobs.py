@@ -159,6 +159,15 @@ def test_count_file_jobs(spark, tmp_path):
     assert sorted(rows(clean)) == [("7\t2",), ("a\t3",), ("a\t4",)]
 
 
+def test_keys_with_a_carriage_return_stay_whole(spark, tmp_path):
+    path = str(tmp_path / "count_lines.parquet")
+    lines = [(1, 0, "a\rb\t9"), (1, 5, "c\t2")]  # made up: a carriage return inside a key
+    spark.createDataFrame(lines, "file_id BIGINT, offset BIGINT, line STRING").write.parquet(path)
+    assert sorted(rows(jobs.count_file_normalize_job(spark, path, str(tmp_path / "n")))) == [("a\rb\t9",), ("c\t2",)]
+    assert rows(jobs.top_word_from_count_files_job(spark, path, str(tmp_path / "t"))) == [("a\rb", 9)]
+    assert rows(jobs.read_frequency_file(spark, str(tmp_path / "t" / "answer"))) == [("a\rb", 9)]
+
+
 def test_command_line_keeps_stream_counts_across_runs(spark, tmp_path):
     from tallyspark.__main__ import main
     from tallyspark.streaming.store import KeyedTable

@@ -32,12 +32,12 @@ def test_search_terms_are_broadcast_into_a_semi_join_before_counting(spark, sf00
 
 
 def test_number_queries_prune_to_the_text_column(spark, sf001):
-    assert "ReadSchema: struct<text:string>" in _plan(numbers.largest_number(spark, sf001))
-    assert "ReadSchema: struct<line:string>" in _plan(countfiles.merge_count_files(spark, sf001))
+    assert "ReadSchema: struct<text:string>" in _plan(numbers.number_value_frequency(spark, sf001))
+    assert "ReadSchema: struct<line:string>" in _plan(countfiles.weighted_totals(spark, sf001))
 
 
 def test_distinct_count_is_two_distributed_aggregates(spark, sf001):
-    plan = _plan(numbers.unique_numbers(spark, sf001))
+    plan = _plan(words.count_distinct_tokens(spark, sf001))
     assert plan.count("HashAggregate") >= 4
 
 

@@ -51,8 +51,8 @@ QUERIES = {
     "derived_number_summary": (numbers.derived_number_summary, "derived_number_summary"),
     "count_file_pairs": (countfiles.count_file_pairs, "count_file_pairs"),
     "bad_count_lines": (countfiles.bad_count_lines, "bad_count_lines"),
-    "merge_count_files": (countfiles.merge_count_files, "merge_count_files"),
-    "top_word_from_merged_counts": (countfiles.top_word_from_merged_counts, "top_word_from_merged_counts"),
+    "merge_count_files": (jobs.merge_count_files, "merge_count_files"),
+    "top_word_from_merged_counts": (jobs.top_word_from_merged_counts, "top_word_from_merged_counts"),
     "weighted_totals": (countfiles.weighted_totals, "weighted_totals"),
     "redelivered_files": (files.redelivered_files, "redelivered_files"),
     "late_word_files": (files.late_word_files, "late_word_files"),

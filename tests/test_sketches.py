@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tallyspark import operators as op
-from tallyspark.plans import numbers, words
+from tallyspark.plans import jobs, numbers, words
 from tests.helpers import rows
 
 
@@ -15,7 +15,7 @@ def test_distinct_estimates_on_tables(spark, sf001):
     exact = rows(words.count_distinct_tokens(spark, sf001))[0][0]
     estimate = rows(words.approx_distinct_tokens(spark, sf001))[0][0]
     assert abs(estimate - exact) <= max(0.02 * exact, 2)
-    exact_n = rows(numbers.unique_numbers(spark, sf001))[0][0]
+    exact_n = rows(jobs.unique_numbers(spark, sf001))[0][0]
     estimate_n = rows(numbers.approx_distinct_numbers(spark, sf001))[0][0]
     assert abs(estimate_n - exact_n) <= max(0.02 * exact_n, 2)
 

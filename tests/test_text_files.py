@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from _checks.plans import text_files
-from tallyspark.plans import numbers, words
-from tests.conftest import data_root, sf001, spark
+from tallyspark.plans import jobs, text_files, words
 
 
 def test_top_word_of_text_files(spark, sf001):
@@ -13,7 +11,7 @@ def test_top_word_of_text_files(spark, sf001):
 
 def test_number_report_of_text_files(spark, sf001):
     report = text_files.number_report_from_text(spark, sf001).first()
-    assert report.largest == numbers.largest_number(spark, sf001).first()[0]
-    assert report.uniques == numbers.unique_numbers(spark, sf001).first()[0]
-    mean = numbers.average_number(spark, sf001).first()[0]
+    assert report.largest == jobs.largest_number(spark, sf001).first()[0]
+    assert report.uniques == jobs.unique_numbers(spark, sf001).first()[0]
+    mean = jobs.average_number(spark, sf001).first()[0]
     assert abs(report.average - mean) <= 1e-9 * abs(mean)
