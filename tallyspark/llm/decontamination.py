@@ -4,9 +4,9 @@ Words are runs of ASCII letters and digits and of all non-ASCII characters, with
 A-Z lower-cased. A benchmark item is the set of its windows of ``window`` words;
 a shorter item is one window. A first scan counts how often each benchmark word
 stands in the documents. A window can only occur around its rarest word, so a
-second scan cuts the documents' windows around these words alone and looks them up
-in a broadcast set. A large benchmark is looked up in blocks of ``BLOCK`` windows,
-which bounds the set.
+second scan cuts the documents' windows around these words alone, looks their hashes up
+in a broadcast set, and compares the words of all hits. A benchmark of any size takes
+these two scans; only sets of more than ``MOST_BROADCAST`` windows are joined instead.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql.window import Window
 
 from tallyspark.llm.scratch import Scratch
 
-#: Windows in one broadcast set.
-BLOCK = 20_000
+#: Windows whose hashes (8 bytes each) and rarest words are broadcast, at most.
+MOST_BROADCAST = 1_000_000
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -61,23 +61,25 @@ def contaminated_spans(
     # A window with a word that no document has occurs nowhere.
     possible = passages.join(rarest.where("rarest.uses > 0"), "passage").select("*", "rarest.word", "rarest.place")
     possible = scratch.save(possible)
-    blocks = -(-possible.count() // BLOCK)
+    few = possible.count() <= MOST_BROADCAST
+    anchors, hashes = (
+        F.broadcast(table) if few else table
+        for table in (
+            possible.select("word", "place", "n").distinct(), possible.select(F.xxhash64("passage").alias("hash")).distinct()
+        )
+    )
     known = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), benchmark_words(F.col(text_col)).alias("words")
     )
     # Exploding an expression, not the column, keeps Spark from splitting texts once more in a filter.
     standing = known.select("doc", "words", F.posexplode(F.concat("words", F.array().cast("array<string>"))).alias("at", "word"))
-    found = known.select("doc", F.lit(0).alias("start"), F.lit(0).alias("n"), F.lit(None).alias("item_id")).limit(0)
-    for number in range(blocks):
-        block = possible.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == number)
-        anchors = F.broadcast(block.select("word", "place", "n").distinct())
-        start = F.col("at") - F.col("place") + 1
-        inside = (start >= 1) & (start + F.col("n") - 1 <= F.size("words"))
-        # Spark may cut a passage before it tests whether the window lies inside the text.
-        passage = F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.col("n")), " ")
-        windows = standing.join(anchors, "word").where(inside).select("doc", start.alias("start"), passage.alias("passage"))
-        lookup = F.broadcast(block.select("passage", "n", "item_id"))
-        found = found.unionByName(windows.join(lookup, "passage").select("doc", "start", "n", "item_id"))
+    start = F.col("at") - F.col("place") + 1
+    inside = (start >= 1) & (start + F.col("n") - 1 <= F.size("words"))
+    # Spark may cut a passage before it tests whether the window lies inside the text.
+    passage = F.array_join(F.slice("words", F.greatest(start, F.lit(1)), F.col("n")), " ")
+    windows = standing.join(anchors, "word").where(inside).select("doc", start.alias("start"), passage.alias("passage"))
+    hits = windows.withColumn("hash", F.xxhash64("passage")).join(hashes, "hash", "left_semi")
+    found = hits.join(possible.select("passage", "n", "item_id"), "passage")
     return found.select(F.col("doc").alias(id_col), "start", F.col("n").alias("words"), "item_id").distinct()
 
 

@@ -1,8 +1,8 @@
 """Text likelihood under a hidden Markov language model.
 
-Latent states emit symbols: each of the most frequent words is one, the other
-words share symbols by their last letters, and every text closes with an end
-token. Within a shared symbol a word is as likely as its count in the training
+Latent states emit symbols: each of the most frequent words is one, and their number
+grows with the square root of the training tokens. The other words share symbols by
+their last letters, and every text closes with an end token. Within a shared symbol a word is as likely as its count in the training
 texts, with one added, so every word has a probability, unseen ones too.
 
 The states are trained by Baum-Welch: each partition returns expected counts for
@@ -25,21 +25,23 @@ from tallyspark.llm.scratch import Scratch
 from tallyspark.llm.wordhash import mix, text_slices, word_hashes
 
 STATES = 8
-#: Frequent words whose counts every task holds, and those among them with a symbol of their own.
+#: Frequent words whose counts every task holds, at least.
 LEXICON = 65_536
-OWN_SYMBOLS = 8192
+#: Words with a symbol of their own: this many, or twice the root of the number of tokens if that is more.
+OWN_WORDS = 8192
+#: Symbols that other words share; the end and the frequent words follow them.
 TAILS = 256
-END = OWN_SYMBOLS + TAILS
-SYMBOLS = END + 1
-#: Length of a training sequence; scored texts are never cut.
-SEGMENT = 256
+END = TAILS
+#: Training texts are worked on in pieces side by side. A piece also sees so many tokens of
+#: the pieces around it, after which a chain has forgotten where it came from.
+SEGMENT, MARGIN = 1024, 32
 #: Training ends when a step raises the log-likelihood of all training texts by less than this share.
 SETTLED = 1e-4
 
 
 class Lexicon(NamedTuple):
     hashes: np.ndarray  # sorted
-    symbols: np.ndarray  # OWN_SYMBOLS or more for words without a symbol of their own
+    symbols: np.ndarray  # 0 for words without a symbol of their own
     log_counts: np.ndarray
     log_sizes: np.ndarray  # of the shared symbols: tokens, words and one for the unseen
     end_count: int
@@ -86,22 +88,22 @@ def _to_symbols(lexicon: Lexicon):
         for part in text_slices(batches):
             found: list[np.ndarray] = []
             words, at = word_hashes(part.column("text"), found)
-            tails = OWN_SYMBOLS + _tail_class(found[0]) if found else np.empty(0, np.int64)
+            tails = _tail_class(found[0]) if found else np.empty(0, np.int64)
             place = np.minimum(np.searchsorted(lexicon.hashes, words), max(0, len(lexicon.hashes) - 1))
             known = lexicon.hashes[place] == words if len(lexicon.hashes) else np.zeros(len(words), bool)
             own = np.zeros(len(words), bool)
-            own[known] = lexicon.symbols[place[known]] < OWN_SYMBOLS
+            own[known] = lexicon.symbols[place[known]] > END
             symbols = tails.copy()
             symbols[own] = lexicon.symbols[place[own]]
             counts = np.zeros(len(words) + 1)
             counts[:-1][known] = lexicon.log_counts[place[known]]
             sizes = np.zeros(len(words) + 1)
-            sizes[:-1][~own] = lexicon.log_sizes[tails[~own] - OWN_SYMBOLS]
+            sizes[:-1][~own] = lexicon.log_sizes[tails[~own]]
             shared = np.zeros(len(words) + 1)  # counts that also matter within shared symbols
             shared[:-1][~own] = counts[:-1][~own]
             sums = [np.concatenate([[0], np.cumsum(v)]) for v in (counts, shared - sizes, np.append(known, False))]
             per_text = [v[at[1:]] - v[at[:-1]] for v in sums]
-            ended = np.insert(symbols, at[1:], END).astype(np.uint16)
+            ended = np.insert(symbols, at[1:], END).astype(np.uint32)
             bounds = at + np.arange(len(at))
             rare = words[~known].view(np.int64)
             rare_at = np.searchsorted(np.flatnonzero(~known), at)
@@ -124,17 +126,31 @@ def _to_symbols(lexicon: Lexicon):
 
 
 def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column("symbols")]
+    return [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column("symbols")]
 
 
-def _segments(texts: list[np.ndarray]) -> list[np.ndarray]:
-    return [text[i : i + SEGMENT] for text in texts for i in range(0, len(text), SEGMENT)]
+class Segment(NamedTuple):
+    """A piece of a text: its symbols with those around it, and which of them are its own."""
+
+    symbols: np.ndarray
+    start: int
+    end: int
+
+
+def _segments(texts: list[np.ndarray]) -> list[Segment]:
+    """Pieces that together own every token once. Only a text's first piece starts at 0."""
+    found = []
+    for text in texts:
+        for at in range(0, len(text), SEGMENT):
+            first, stop = max(0, at - MARGIN), min(len(text), at + SEGMENT)
+            found.append(Segment(text[first : stop + MARGIN], at - first, stop - first))
+    return found
 
 
 def _padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Symbols by time and text, longest text first, and how many texts are still running at each time."""
     lengths = np.array([len(t) for t in texts])
-    table = np.full((lengths.max(), len(texts)), END, np.uint16)
+    table = np.full((lengths.max(), len(texts)), END, np.uint32)
     for i, text in enumerate(texts):
         table[: len(text), i] = text
     return table, np.searchsorted(-lengths, -np.arange(lengths.max()), "left")
@@ -160,31 +176,36 @@ def log_likelihoods(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
     return result
 
 
-def expected_counts(chain: Chain, segments: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
+def expected_counts(chain: Chain, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, float]:
     """Expected emissions (a row for each symbol), first states and below them moves between states, and the log-likelihood."""
-    emissions, moves, likelihood = np.zeros((SYMBOLS, STATES)), np.zeros((STATES + 1, STATES)), 0.0
-    segments = sorted(segments, key=len, reverse=True)
+    emissions, moves, likelihood = np.zeros((len(chain.emit), STATES)), np.zeros((STATES + 1, STATES)), 0.0
+    segments = sorted(_segments(texts), key=lambda segment: -len(segment.symbols))
     for begin in range(0, len(segments), 2048):
-        table, running = _padded(segments[begin : begin + 2048])
+        part = segments[begin : begin + 2048]
+        table, running = _padded([segment.symbols for segment in part])
+        starts, ends = (np.array(x) for x in list(zip(*part, strict=True))[1:])
+        times = np.arange(len(table))[:, None]
+        inside = (times >= starts) & (times < ends)
+        first = np.where(starts[:, None] == 0, chain.start, 1 / STATES)
         ahead = np.zeros((*table.shape, STATES), np.float32)
         scales = np.ones(table.shape, np.float32)
         for t, n in enumerate(running):
-            now = (ahead[t - 1, :n] @ chain.move if t else np.tile(chain.start, (n, 1))) * chain.emit[table[t, :n]]
+            now = (ahead[t - 1, :n] @ chain.move if t else first) * chain.emit[table[t, :n]]
             scales[t, :n] = now.sum(axis=1)
             ahead[t, :n] = now / scales[t, :n, None]
-        likelihood += float(np.log(scales).sum(dtype=np.float64))
+        likelihood += float(np.log(scales[inside]).sum(dtype=np.float64))
         behind = np.ones((table.shape[1], STATES))
         for t in range(len(running) - 1, -1, -1):
             n = running[t]
             if t + 1 < len(running) and (m := running[t + 1]):
                 seen = chain.emit[table[t + 1, :m]] * behind[:m] / scales[t + 1, :m, None]
-                moves[1:] += chain.move * (ahead[t, :m].T @ seen)
+                # A move belongs to the piece that owns the token it leads to.
+                moves[1:] += chain.move * (ahead[t, :m].T @ (seen * inside[t + 1, :m, None]))
                 behind[:m] = seen @ chain.move.T
             ahead[t, :n] *= behind[:n]
-        moves[0] += ahead[0].sum(axis=0)
-        inside = np.arange(table.shape[1]) < running[:, None]
+        moves[0] += ahead[0][starts == 0].sum(axis=0)
         for state in range(STATES):
-            emissions[:, state] += np.bincount(table[inside], ahead[..., state][inside], SYMBOLS)
+            emissions[:, state] += np.bincount(table[inside], ahead[..., state][inside], len(emissions))
     return emissions, moves, likelihood
 
 
@@ -197,10 +218,10 @@ def updated(emissions: np.ndarray, moves: np.ndarray, shares: np.ndarray) -> Cha
 
 def _partition_counts(chain: Chain):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((SYMBOLS + STATES + 2, STATES))  # the last row holds the log-likelihood
+        total = np.zeros((len(chain.emit) + STATES + 2, STATES))  # the last row holds the log-likelihood
         for batch in batches:
             if len(batch):
-                emissions, moves, likelihood = expected_counts(chain, _segments(_texts(batch)))
+                emissions, moves, likelihood = expected_counts(chain, _texts(batch))
                 total += np.vstack([emissions, moves, np.eye(1, STATES) * likelihood])
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch(
@@ -215,7 +236,7 @@ def _train(encoded: DataFrame, shares: np.ndarray) -> Chain:
     """Baum-Welch over all training texts, from a random chain that is the same for every layout of the table."""
     learned = encoded.where("training").select("symbols")
     random = np.random.default_rng(11)
-    emissions = shares[:, None] * random.uniform(0.5, 1.5, (SYMBOLS, STATES))
+    emissions = shares[:, None] * random.uniform(0.5, 1.5, (len(shares), STATES))
     chain = updated(emissions, np.ones((STATES + 1, STATES)) + 50 * np.eye(STATES + 1, STATES, -1), shares)
     columns = [f"s{k}" for k in range(STATES)]
     schema = "item long, " + ", ".join(f"{c} double" for c in columns)
@@ -223,12 +244,12 @@ def _train(encoded: DataFrame, shares: np.ndarray) -> Chain:
     while True:
         counted = learned.mapInArrow(_partition_counts(chain), schema)
         sums = counted.groupBy("item").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-        total = np.zeros((SYMBOLS + STATES + 2, STATES))
+        total = np.zeros((len(shares) + STATES + 2, STATES))
         total[sums["item"].to_numpy(np.int64)] = sums[columns].to_numpy()
         likelihood = total[-1, 0]
         if not len(sums) or likelihood - before < SETTLED * abs(likelihood):
             return chain
-        chain, before = updated(total[:SYMBOLS], total[SYMBOLS:-1], shares), likelihood
+        chain, before = updated(total[: len(shares)], total[len(shares) : -1], shares), likelihood
 
 
 def _forward_rows(chain: Chain):
@@ -243,21 +264,19 @@ def _forward_rows(chain: Chain):
 
 def _build_lexicon(counts: DataFrame, end_count: int) -> tuple[Lexicon, np.ndarray, int, int]:
     """The lexicon, the share of every symbol, and the numbers of tokens and of distinct tokens."""
-    top = counts.orderBy(F.desc("n"), "word").limit(LEXICON).toPandas()
-    hashes, n, tails = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), top["tail"].to_numpy(np.int64)
-    own = np.arange(len(n)) < OWN_SYMBOLS
     tokens, words = np.zeros(TAILS, np.int64), np.zeros(TAILS, np.int64)
     for row in counts.groupBy("tail").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect():
         tokens[row.tail], words[row.tail] = row.tokens, row.words
     n_tokens, n_words = int(tokens.sum()) + end_count, int(words.sum()) + (end_count > 0)
+    owners = max(OWN_WORDS, int(2 * n_tokens**0.5))
+    top = counts.orderBy(F.desc("n"), "word").limit(max(LEXICON, owners)).toPandas()
+    hashes, n, tails = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), top["tail"].to_numpy(np.int64)
+    own = np.arange(len(n)) < owners
     np.subtract.at(tokens, tails[own], n[own])
     np.subtract.at(words, tails[own], 1)
-    weights = np.ones(SYMBOLS)
-    weights[: own.sum()] += n[own]
-    weights[OWN_SYMBOLS:END] += tokens
-    weights[END] += end_count
+    weights = 1.0 + np.concatenate([tokens, [end_count], n[own]])
     order = np.argsort(hashes.view(np.uint64))
-    symbols = np.where(own, np.arange(len(n)), OWN_SYMBOLS)
+    symbols = np.where(own, END + 1 + np.arange(len(n)), 0)
     lexicon = Lexicon(
         hashes.view(np.uint64)[order], symbols[order], np.log10(n + 1.0)[order], np.log10(tokens + words + 1.0), end_count
     )

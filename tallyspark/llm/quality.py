@@ -1,7 +1,7 @@
 """Document quality by attention over passages.
 
 A document is a bag of passages of up to 32 words. Each passage is encoded from
-its mix of characters and its repeated words; a gated attention network, learned
+its words, its mix of characters and its repetitions; a gated attention network, learned
 from document labels alone, says how much each passage counts; and the weighted
 passage representation gives the score. A long good text with a bad part is thus
 judged by the part that matters.
@@ -20,9 +20,8 @@ from pyspark.sql import types as T
 from tallyspark.llm.wordhash import text_slices, word_hashes
 
 PASSAGE_WORDS = 32
-#: Labelled documents used for training, and passages taken from each, at most.
+#: Labelled documents used for training, at most; all their passages are.
 TRAINING_DOCUMENTS = 6000
-TRAINING_PASSAGES = 128
 HIDDEN, STEPS, RATE = 24, 500, 0.01
 
 #: Kinds of bytes: other letters, a-z, A-Z, digits, blanks, line ends, sentence marks, and other signs in four groups.
@@ -36,13 +35,15 @@ _KIND[[0x20, 0x09]] = 4
 _KIND[[0x0A, 0x0B, 0x0C, 0x0D]] = 5
 _KIND[[ord("."), ord(",")]] = 6
 FEATURES = _KINDS**2 + 3
+#: Words are told apart by a hash of so many values; one more value stands for no word.
+WORD_KINDS = 256
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all passages, and where each text's passages begin.
+    """All passages, and where each text's passages begin.
 
-    They are the frequencies of pairs of neighbouring kinds of characters, the shares
+    A passage is a row of ``FEATURES`` numbers and ``PASSAGE_WORDS`` kinds of words. The numbers are the frequencies of pairs of neighbouring kinds of characters, the shares
     of distinct words and of words equal to the one before, and the mean word length.
     A text without words is one passage of zeros.
     """
@@ -53,10 +54,12 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(texts)), counts)
     place = np.arange(len(words)) - at[owner]
     bag, slot = begins[owner] + place // PASSAGE_WORDS, place % PASSAGE_WORDS
-    result = np.zeros((begins[-1], FEATURES), np.float32)
+    result = np.zeros((begins[-1], FEATURES + PASSAGE_WORDS), np.float32)
+    result[:, FEATURES:] = WORD_KINDS
     if len(words):
         table = np.zeros((begins[-1], PASSAGE_WORDS), np.uint64)
         table[bag, slot] = words
+        result[bag, FEATURES + slot] = words % np.uint64(WORD_KINDS)
         size = np.maximum(np.bincount(bag, minlength=len(table)), 1)
         repeated = ((table[:, 1:] == table[:, :-1]) & (table[:, 1:] != 0)).sum(axis=1)
         table.sort(axis=1)
@@ -70,10 +73,18 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pairs = found.reshape(len(result), -1).astype(np.float32)
         length = np.maximum(pairs.sum(axis=1), 1)
         result[:, : _KINDS**2] = np.sqrt(pairs / length[:, None])
-        result[:, -3:] = np.stack([distinct, repeated / size, np.minimum(length / size / 20, 3)], axis=1)
+        result[:, _KINDS**2 : FEATURES] = np.stack([distinct, repeated / size, np.minimum(length / size / 20, 3)], axis=1)
     return result, begins
 
 
+def _inputs(rows: np.ndarray) -> np.ndarray:
+    """The numbers of each passage, and the share of every kind of word in it."""
+    kinds = rows[:, FEATURES:].astype(np.int64) + np.arange(len(rows))[:, None] * (WORD_KINDS + 1)
+    counts = np.bincount(kinds.ravel(), minlength=len(rows) * (WORD_KINDS + 1)).reshape(len(rows), -1)[:, :WORD_KINDS]
+    shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    return np.hstack([rows[:, :FEATURES], shares]).astype(np.float32)
+
+
 def _forward(model: dict[str, np.ndarray], x: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     starts, sizes = begins[:-1], np.diff(begins)
     hidden = np.tanh(x @ model["encode"] + model["encode_bias"])
@@ -113,7 +124,7 @@ def fit(x: np.ndarray, begins: np.ndarray, y: np.ndarray) -> dict[str, np.ndarra
     """Train on passages ``x`` of documents with labels ``y``."""
     random = np.random.default_rng(7)
     shapes = {
-        "encode": (x.shape[1], HIDDEN), "encode_bias": (HIDDEN,), "signal": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN),
+        "encode": (FEATURES + WORD_KINDS, HIDDEN), "encode_bias": (HIDDEN,), "signal": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN),
         "attend": (HIDDEN,), "score": (HIDDEN,), "score_bias": (1,),
     }
     model = {k: random.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
@@ -123,7 +134,7 @@ def fit(x: np.ndarray, begins: np.ndarray, y: np.ndarray) -> dict[str, np.ndarra
         picked = np.sort(random.choice(len(y), min(len(y), 512), replace=False))
         rows = np.concatenate([np.arange(begins[i], begins[i + 1]) for i in picked])
         part = np.concatenate([[0], np.cumsum(np.diff(begins)[picked])])
-        for name, slope in _gradients(model, x[rows], part, y[picked]).items():
+        for name, slope in _gradients(model, _inputs(x[rows]), part, y[picked]).items():
             slope = slope + 1e-5 * model[name]
             first[name] = 0.9 * first[name] + 0.1 * slope
             second[name] = 0.999 * second[name] + 0.001 * slope**2
@@ -135,11 +146,7 @@ def fit(x: np.ndarray, begins: np.ndarray, y: np.ndarray) -> dict[str, np.ndarra
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         x, begins = passages(part.column("text"))
-        kept = []
-        for a, b in zip(begins[:-1], begins[1:], strict=True):
-            # Long documents give passages at even distances from all over the text.
-            rows = np.unique(np.linspace(a, b - 1, min(b - a, TRAINING_PASSAGES)).astype(int))
-            kept.append(x[rows].astype(np.float16).tobytes())
+        kept = [x[a:b].astype(np.float16).tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
         yield pa.record_batch([part.column("label"), pa.array(kept, pa.binary())], names=["label", "passages"])
 
 
@@ -155,9 +162,9 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     rows = texts.select("label", "text").mapInArrow(_training_rows, "label int, passages binary").toArrow()
     if not len(rows):
         return {}
-    bags = [np.frombuffer(b.as_buffer(), np.float16).reshape(-1, FEATURES) for b in rows.column("passages")]
+    bags = [np.frombuffer(b.as_buffer(), np.float16).reshape(-1, FEATURES + PASSAGE_WORDS) for b in rows.column("passages")]
     begins = np.concatenate([[0], np.cumsum([len(b) for b in bags])])
-    return fit(np.concatenate(bags).astype(np.float32), begins, rows.column("label").to_numpy().astype(np.float32))
+    return fit(np.concatenate(bags), begins, rows.column("label").to_numpy().astype(np.float32))
 
 
 def score_quality(
@@ -172,7 +179,8 @@ def score_quality(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             if model:
-                chance = _forward(model, *passages(part.column("text")))["chance"].astype(float)
+                rows, begins = passages(part.column("text"))
+                chance = _forward(model, _inputs(rows), begins)["chance"].astype(float)
             else:
                 chance = np.full(len(part), 0.5)
             yield pa.record_batch([part.column("id"), pa.array(chance)], names=["id", "score"])

@@ -3,7 +3,8 @@
 Groups of equal texts are put in the order of their hash and cut into contiguous
 shards. The cuts make the largest shard as small as any contiguous cut can: a
 binary search over capacities fills shards greedily and keeps the smallest
-capacity that needs no more shards than allowed.
+capacity that needs no more shards than allowed. Within that capacity every cut is then
+moved as near as possible to an even share, so that no shard stays empty without need.
 
 The driver never sees the groups. It searches over blocks of the hash range,
 which give a lower and an upper bound for the capacity, and then splits only the
@@ -56,6 +57,24 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return low
 
 
+def even_cuts(sizes: list[int], capacity: int, shards: int) -> list[int]:
+    """First block of each shard, as near to even shares as the capacity lets them be."""
+    ends = [0, *accumulate(sizes)]
+    # The earliest start from which the later shards can still take all that is left.
+    earliest, at = [], len(sizes)
+    for _ in range(shards):
+        at = bisect_left(ends, ends[at] - capacity)
+        earliest.append(at)
+    starts = [0]
+    for left, low in zip(range(shards - 1, 0, -1), reversed(earliest[:-1]), strict=True):
+        high = bisect_right(ends, ends[starts[-1]] + capacity) - 1
+        target = ends[starts[-1]] + (ends[-1] - ends[starts[-1]]) / (left + 1)
+        near = bisect_left(ends, target)
+        near -= near > 0 and target - ends[near - 1] < ends[min(near, len(sizes))] - target
+        starts.append(min(max(near, low, starts[-1]), high))
+    return starts
+
+
 def _blocks(groups: DataFrame, bits: int) -> list[Block]:
     found = groups.groupBy(F.shiftright("place", bits).alias("block")).agg(F.sum("size"), F.count("*")).collect()
     return [Block(block << bits, bits, size, count) for block, size, count in found]
@@ -92,7 +111,12 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
         widest = max((b.size for b in blocks if b.groups > 1), default=0)
         split = _undecided(blocks, max(high - widest, -(-sum(sizes) // shards)), high, shards)
         if not split:
-            return [blocks[i].start for i in _cuts(sizes, high, shards)[1:]]
+            # The capacity is exact now. Blocks beside a cut are split until the cut can move no further.
+            cuts = even_cuts(sizes, high, shards)
+            beside = {i for cut in cuts[1:] for i in (cut - 1, cut) if 0 <= i < len(blocks)}
+            split = [blocks[i] for i in sorted(beside) if blocks[i].groups > 1 and blocks[i].bits]
+            if not split:
+                return [blocks[i].start if i < len(blocks) else 2**63 for i in cuts[1:]]
         blocks = sorted(set(blocks) - set(split) | set(_refine(groups, split)))
     return []
 

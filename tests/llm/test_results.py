@@ -6,6 +6,8 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,11 +15,12 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tallyspark.llm import language_model as lm
-from tallyspark.llm import queries, toxicity
+from tallyspark.llm import quality, queries, toxicity
 from tallyspark.llm.bpe import SPLIT_PATTERN, Encoder, read_ranks
+from tallyspark.llm.decontamination import contamination
 from tallyspark.llm.fingerprints import PrefixHash, common_extension, fingerprint, likeness
 from tallyspark.llm.near_duplicates import near_duplicate_groups
-from tallyspark.llm.sharding import shard_starts, smallest_capacity
+from tallyspark.llm.sharding import assign_shards, shard_starts, smallest_capacity
 from tallyspark.llm.url_filters import Cascade
 
 
@@ -77,6 +80,48 @@ def test_smallest_capacity_and_cuts(spark):
     assert smallest_capacity(sizes, 7) == best == max(shards)
 
 
+@pytest.mark.parametrize(("copies", "shards"), [(100, 24), (30, 24), (24, 24), (5, 24)])
+def test_groups_of_equal_size_fill_all_shards(spark, copies, shards):
+    texts = spark.createDataFrame([(i, f"text {i:04}") for i in range(copies)], "doc_id long, text string")
+    counts = Counter(r.shard for r in assign_shards(texts, shards).collect())
+    assert max(counts.values()) == -(-copies // shards) and len(counts) == min(copies, shards)
+
+
+def test_shards_keep_equal_texts_together_in_gapless_slots(spark):
+    pick = random.Random(2)
+    texts = [(i, pick.choice([None, "", "copy", "x" * pick.randrange(500)])) for i in range(700)]
+    found = assign_shards(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), 6).collect()
+    slots, home, given = {}, {}, dict(texts)
+    for row in found:
+        text = (given[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32) == (len(text) + 8, zlib.crc32(text))
+        assert home.setdefault(text, row.shard) == row.shard
+        slots.setdefault(row.shard, []).append(row.slot)
+    assert len(found) == 700 and all(sorted(x) == list(range(len(x))) for x in slots.values())
+
+
+def test_contamination_matches_a_plain_search(spark):
+    pick = random.Random(8)
+    words = "a b c d e f g".split()
+    items = [(i, " ".join(pick.choices(words, k=pick.choice([0, 2, 5, 9])))) for i in range(12)]
+    texts = [(i, " ".join(pick.choices(["x", *words], k=pick.randrange(60))).upper()) for i in range(80)]
+    expected = set()
+    for doc, text in texts:
+        own, hit, found = text.lower().split(), set(), set()
+        for item, passage in items:
+            of_item = passage.split()
+            size = min(5, len(of_item))
+            for at in range(len(of_item) - size + 1) if size else ():
+                for start in range(len(own) - size + 1):
+                    if own[start : start + size] == of_item[at : at + size]:
+                        hit.update(range(start, start + size))
+                        found.add(str(item))
+        expected.add((doc, len(own), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(own)))
+    tables = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = contamination(*tables, window=5).collect()
+    assert {(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found} == expected
+
+
 def test_prefix_hashes_find_common_extensions():
     a, b = "the quick brown fox" * 9, "a quick brown fix"
     assert common_extension(PrefixHash.of(a), 3, PrefixHash.of(b), 1) == len(" quick brown f")
@@ -131,8 +176,8 @@ def test_separated_insults_are_found():
 
 def test_forward_recursion_sums_over_all_paths():
     pick = np.random.default_rng(1)
-    chain = lm.updated(pick.random((lm.SYMBOLS, lm.STATES)), pick.random((lm.STATES + 1, lm.STATES)), np.ones(lm.SYMBOLS))
-    text = np.array([3, 1, 4], np.uint16)
+    chain = lm.updated(pick.random((300, lm.STATES)), pick.random((lm.STATES + 1, lm.STATES)), np.ones(300))
+    text = np.array([3, 1, 4], np.uint32)
     total = sum(
         chain.start[a] * chain.emit[3, a] * chain.move[a, b] * chain.emit[1, b] * chain.move[b, c] * chain.emit[4, c]
         for a, b, c in itertools.product(range(lm.STATES), repeat=3)
@@ -143,6 +188,17 @@ def test_forward_recursion_sums_over_all_paths():
     assert np.allclose([emissions.sum(), moves[0].sum(), moves[1:].sum()], [5, 2, 3], rtol=1e-4)
 
 
+def test_counts_run_across_the_pieces_of_a_text(monkeypatch):
+    pick = np.random.default_rng(3)
+    chain = lm.updated(pick.random((300, lm.STATES)), pick.random((lm.STATES + 1, lm.STATES)), np.ones(300))
+    texts = [pick.integers(0, 300, n).astype(np.uint32) for n in (900, 100, 101, 1)]
+    whole = lm.expected_counts(chain, texts)
+    monkeypatch.setattr(lm, "SEGMENT", 100)
+    cut = lm.expected_counts(chain, texts)
+    assert all(np.allclose(a, b, rtol=1e-3, atol=1e-3) for a, b in zip(whole, cut, strict=True))
+    assert np.isclose(cut[1][1:].sum(), 899 + 99 + 100, rtol=1e-4) and np.isclose(cut[1][0].sum(), 4, rtol=1e-4)
+
+
 def test_chain_learns_from_whole_texts_in_any_layout(spark):
     # Past the first 256 words, two sets of words take turns in long runs.
     pick = random.Random(6)
@@ -166,6 +222,16 @@ def test_cascade_is_exact_for_its_universe(spark):
     assert wrong.count() == 0 and len(cascade.levels) > 1
 
 
+def test_quality_sees_which_words_a_text_has(spark):
+    # Sentences made up for the test: only their words tell good from bad.
+    pick = random.Random(3)
+    texts = [(i, " ".join(pick.choices(["lamp", "road", "tree"] if i % 2 else ["palm", "door", "reed"], k=40))) for i in range(300)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = documents.where("doc_id < 200").selectExpr("doc_id", "doc_id % 2 AS quality")
+    scores = {r.doc_id: r.score for r in quality.score_quality(documents, quality.train(documents, labels)).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 1) for i in range(200, 300))
+
+
 def test_models_hold_on_unseen_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     for query, column, least in ((queries.quality_documents, "quality", 0.97), (queries.toxic_documents, "toxic", 0.9)):
