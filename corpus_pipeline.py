@@ -42,8 +42,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its runs of five words."""
-    copies = near_duplicate_groups(docs, shingle_words=5, similarity=0.8).where("NOT kept").select("doc_id")
-    return docs.join(copies.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Ids may repeat or be missing, so rows are told apart by a number of their own.
+    numbered = docs.select(F.struct(*docs.columns).alias("document"), "text", F.monotonically_increasing_id().alias("row"))
+    numbered = Scratch(spark, "copies").save(numbered)
+    groups = near_duplicate_groups(numbered, id_col="row", shingle_words=5, similarity=0.8)
+    return numbered.join(groups.where("NOT kept").select("row"), "row", "left_anti").select("document.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
