@@ -15,6 +15,7 @@ from tallyspark.operators.countfiles import (
     valid_pairs,
     with_counts,
 )
+from tallyspark.operators.misspellings import likely_misspellings
 from tallyspark.operators.numbers import (
     average,
     largest,
@@ -28,7 +29,7 @@ from tallyspark.operators.numbers import (
     value_frequency,
     weighted_totals,
 )
-from tallyspark.operators.ordering import exact_percentiles, sort_by_key, top_k, top_word, with_ordinal
+from tallyspark.operators.ordering import exact_percentiles, running_totals, sort_by_key, top_k, top_word, with_ordinal
 from tallyspark.operators.sequences import phrase_counts, word_pair_counts
 from tallyspark.operators.sketches import (
     approx_distinct,
@@ -50,6 +51,7 @@ __all__ = [
     "exact_percentiles",
     "heavy_hitters",
     "largest",
+    "likely_misspellings",
     "merge_counts",
     "normalized_lines",
     "parity_counts",
@@ -59,6 +61,7 @@ __all__ = [
     "parse_integers",
     "parse_reals",
     "phrase_counts",
+    "running_totals",
     "search_terms_count",
     "sort_by_key",
     "spelling_variants",

@@ -105,6 +105,24 @@ def exact_percentiles(df: DataFrame, col: str, percentiles: Sequence[int]) -> Da
     return wanted.where(held).select("percentile", col)
 
 
+def running_totals(df: DataFrame, by: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """``df`` with each of ``columns`` added up within its ``by`` group, in ascending ``order``.
+
+    Rows are sorted into ranges and checkpointed, and each range starts from the totals
+    of the group's earlier ranges, so a large group is spread over many tasks.
+    """
+    checkpoint_root(df.sparkSession)
+    ranges = df.orderBy(by, order).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    earlier = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy(by, "_part").agg(*(F.sum(c).alias(c) for c in columns))
+    starts = sums.select(by, "_part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_start_{c}") for c in columns))
+    so_far = Window.partitionBy("_part", by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {c: F.sum(c).over(so_far) for c in columns}
+    # Ranges follow one another, so there are no more starts than ranges and groups together.
+    summed = ranges.withColumns(totals).join(F.broadcast(starts), [by, "_part"])
+    return summed.withColumns({c: F.col(c) + F.col(f"_start_{c}") for c in columns}).select(*df.columns)
+
+
 def with_ordinal(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
     """``df`` sorted by ``key`` with a gap-free 1-based BIGINT ordinal in that order.
 

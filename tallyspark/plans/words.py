@@ -132,6 +132,12 @@ def word_weights_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(spread, "token").select("file_id", "token", "freq", "n_files", weight.alias("weight"))
 
 
+def likely_misspellings(spark: SparkSession, data_dir: str, min_chars: int = 4) -> DataFrame:
+    """Rare words of letters only that are one character away from a far more frequent one."""
+    is_word = F.col("token").rlike(r"^\p{L}+\z") & (F.length("token") >= min_chars)
+    return op.likely_misspellings(word_count(spark, data_dir).where(is_word))
+
+
 def _count_by_written(spark: SparkSession, data_dir: str, bucket, name: str) -> DataFrame:
     """Token counts per ``bucket`` of each row's file ``written_at`` (null when unknown).
 

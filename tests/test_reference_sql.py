@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from tallyspark.plans import corpus, countfiles, deliveries, files, jobs, numbers, words
+from tallyspark.plans import corpus, countfiles, deliveries, files, jobs, numbers, searches, trends, words
 from tallyspark.plans.sql import available, reference_sql
 from tallyspark.streaming import queries as streams
 
@@ -64,6 +64,13 @@ QUERIES = {
     "landing_audit": (deliveries.landing_audit, "landing_audit"),
     "redelivered_line_overlap": (deliveries.redelivered_line_overlap, "redelivered_line_overlap"),
     "current_lines": (deliveries.current_lines, "current_lines"),
+    "likely_misspellings": (words.likely_misspellings, "likely_misspellings"),
+    "ranked_file_search": (searches.ranked_file_search, "ranked_file_search"),
+    "search_bursts": (searches.search_bursts, "search_bursts"),
+    "search_as_asked": (searches.search_as_asked, "search_as_asked"),
+    "trending_words": (trends.trending_words, "trending_words"),
+    "number_drift": (trends.number_drift, "number_drift"),
+    "daily_report": (trends.daily_report, "daily_report"),
     "most_frequent_word": (jobs.most_frequent_word, "top_word"),
     "token_frequency_file": (jobs.token_frequency_file, "word_count"),
     "word_search": (jobs.word_search, "word_search"),
@@ -163,7 +170,8 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 
 
 # The small copy of the tables with nulls, repeated rows and repeated keys.
-ODD_CASES = ["phrase_search", "word_pair_counts", "word_weights_by_file", "quarantine_summary", "number_percentiles",
+ODD_CASES = ["likely_misspellings", "ranked_file_search", "search_bursts", "search_as_asked", "trending_words", "number_drift", "daily_report",
+             "phrase_search", "word_pair_counts", "word_weights_by_file", "quarantine_summary", "number_percentiles",
              "landing_audit", "redelivered_line_overlap", "current_lines",
              "word_count", "top_word", "line_records", "word_count_by_day", "bad_number_tokens",
              "odd_even_sets_by_file", "bad_count_lines", "merge_count_files", "late_word_files", "hourly_word_counts",
