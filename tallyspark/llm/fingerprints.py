@@ -6,16 +6,17 @@ between them, so any two spans are compared in constant time and the longest
 common extension of two positions is found by binary search.
 
 A fingerprint keeps the hash of the whole text, those of up to 64 prefixes and 64
-suffixes at even distances, and those of short spans that cover the whole text. Spans
-end where the characters around say so, so an edit changes only the spans it touches:
-two fingerprints show how much the texts share, wherever and however many the edits are.
+suffixes at even distances, and up to 256 of the short spans that cover the whole text.
+Spans end where the characters around say so, so an edit changes only the spans it
+touches, and those with the smallest hashes are kept, so two texts keep the same ones:
+fingerprints show how much the texts share, wherever and however many the edits are.
+A fingerprint takes at most 6.5 KB, whatever the length of its text.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ MARKS = 64
 #: A span ends before one in so many positions, as the hash of the next few characters has it.
 SPAN, WINDOW = 16, 4
 LONGEST_SPAN = 255
+KEPT_SPANS = 256
 _BLOCK = 1 << 16
 _INVERSES = tuple(pow(base, -1, PRIME) for base in BASES)
 
@@ -146,37 +148,40 @@ def fingerprint(text: PrefixHash) -> str:
     ends = np.concatenate([np.full(len(reach), n), bounds[1:]])
     hashes = _at_start(sums[ends].astype(np.uint64) + np.uint64(PRIME) - sums[starts], starts)
     marks = np.concatenate([sums[reach], hashes[: len(reach)]]).astype("<u4")
-    spans = hashes[len(reach) :].astype("<u4").tobytes() + np.diff(bounds).astype(np.uint8).tobytes()
+    # Distinct spans in the order of their hashes, with their lengths and how often they stand in the text.
+    spans, counts = np.unique(hashes[len(reach) :] << np.uint64(8) | np.diff(bounds).astype(np.uint64), return_counts=True)
+    spans = np.stack([spans, counts.astype(np.uint64)])[:, :KEPT_SPANS].astype("<u8").tobytes()
     whole = "".join(f"{part:08x}" for part in text.span(0, n))
     return f"{n}.{whole}.{base64.b64encode(marks.tobytes()).decode()}.{base64.b64encode(spans).decode()}"
 
 
-def _parse(print_: str) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Length, marks of prefixes and suffixes, and hashes and lengths of the spans."""
+def _parse(print_: str) -> tuple[int, np.ndarray, np.ndarray]:
+    """Length, marks of prefixes and suffixes, and the kept spans over their counts."""
     n, _, marks, spans = print_.split(".")
     ends = np.frombuffer(base64.b64decode(marks), "<u4").reshape(2, -1)
-    held = base64.b64decode(spans)
-    count = len(held) // 5
-    return int(n), ends, np.frombuffer(held, "<u4", count), np.frombuffer(held, np.uint8, count, 4 * count)
+    return int(n), ends, np.frombuffer(base64.b64decode(spans), "<u8").reshape(2, -1).astype(np.int64)
 
 
-def _spans_between(hashes: np.ndarray, lengths: np.ndarray, start: int, end: int) -> list[int]:
-    """Spans that stand within these positions, each as its hash and length in one number."""
-    after = np.cumsum(lengths, dtype=np.int64)
-    a, b = np.searchsorted(after - lengths, start), np.searchsorted(after, end, "right")
-    return (hashes[a:b].astype(np.int64) << 8 | lengths[a:b]).tolist()
+def _shared_spans(left: np.ndarray, right: np.ndarray) -> float:
+    """Share of the text in spans that both sides hold, judged by the spans that either would have kept."""
+    full = [side[0, -1] for side in (left, right) if side.shape[1] == KEPT_SPANS]
+    left, right = (side[:, side[0] <= min(full)] if full else side for side in (left, right))
+    _, at, other = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
+    shared = (left[0, at] & 255) @ np.minimum(left[1, at], right[1, other])
+    return float(shared / max(1, *((side[0] & 255) @ side[1] for side in (left, right))))
 
 
 def likeness(left: str, right: str) -> float:
     """Share of the longer text that the other one has too, from 0 to 1.
 
-    Counted are the common start, the common end, and between them all spans that
-    both texts hold, in any order. It is exact for one edit in texts of up to 64
-    characters; around every other edit, the rest of the spans it touches is lost.
+    It is the larger of two shares: that of the common start and end, which is exact for
+    one edit in texts of up to 64 characters, and that of common spans in any order,
+    which loses the rest of the spans that an edit touches. Longer texts than about
+    4,000 characters keep a sample of their spans, with a standard error of up to 0.04.
     """
     if left == right:
         return 1.0
-    (n, ends, *spans), (m, others, *other_spans) = _parse(left), _parse(right)
+    (n, ends, spans), (m, others, other_spans) = _parse(left), _parse(right)
     step, stride = _step(n), _step(m)
     common = max(step, stride)
     ends, others = ends[:, common // step - 1 :: common // step], others[:, common // stride - 1 :: common // stride]
@@ -184,11 +189,8 @@ def likeness(left: str, right: str) -> float:
     head, tail = (
         common * longest(lambda k, row=row: k == 0 or ends[row, k - 1] == others[row, k - 1], most) for row in (0, 1)
     )
-    inner, others_inner = _spans_between(*spans, head, n - tail), _spans_between(*other_spans, head, m - tail)
-    both = set(inner).intersection(others_inner)
-    times, other_times = (Counter(filter(both.__contains__, x)) for x in (inner, others_inner))
-    shared = sum((span & 255) * min(times[span], other_times[span]) for span in both)
-    return min(head + tail + shared, n, m) / max(n, m)
+    longer = max(n, m)
+    return min(max((head + tail) / longer, _shared_spans(spans, other_spans)), min(n, m) / longer)
 
 
 def _print_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,11 @@ still hold several components go on. At the end the members outside a bucket's
 main component are compared with the members of all its other components, so a
 link can be lost only if two sets share no bucket at all: at a similarity of 0.8
 that happens to three pairs in a million.
+
+Pages made from one template fill a bucket without being linked, and comparing them
+all would take the square of their number. The members of such a bucket are indexed
+by their rarest shingles instead: sets that are similar enough cannot differ in all of
+them, and pages that share the template alone have none in common.
 """
 
 from __future__ import annotations
@@ -22,8 +27,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.scratch import Scratch
@@ -38,6 +44,8 @@ TOP = 1600
 STAR_PASSES = 2
 #: Members of a bucket that one task compares with as many others at a time.
 BLOCK = 2000
+#: Comparisons in a bucket from which on its members are indexed by rare shingles.
+MANY = 50_000
 #: How far below the threshold an estimate may lie, in standard errors, and still be confirmed.
 MARGIN = 4.0
 
@@ -230,7 +238,7 @@ def near_duplicate_groups(
             pairs = scratch.save(_undecided_pairs(placed, turn, similarity))
             links = _links(pairs, sketches, sets, similarity, scratch)
         else:
-            links = _remaining_links(placed, sets, similarity)
+            links = _remaining_links(placed, sets, similarity, scratch)
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(links.unionByName(known), scratch)
     # Only classes with copies or links need a lookup; every other document is its own group.
@@ -263,28 +271,83 @@ def _undecided_pairs(placed: DataFrame, turn: int, similarity: float) -> DataFra
     return pairs.where(close).select("a", "b").distinct()
 
 
-def _remaining_links(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _remaining_links(placed: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Links between different components of a bucket, one for each member and component.
 
     Members outside the bucket's main component are compared with all its members.
-    Both sides are dealt into blocks, so a task holds two blocks of any bucket.
     """
+    members = scratch.save(_with_main(placed))
+    outer = F.col("members") - F.col("main_members")
+    direct = members.where(outer * F.col("members") <= MANY)
+    links = _compared(direct.where("component != main"), direct, sets, similarity)
+    many = members.where(outer * F.col("members") > MANY).select("id", "component").distinct()
+    rare = scratch.save(_with_main(_rare_shingles(many, sets, similarity)))
+    # Of two similar sets, the smaller one has a shared shingle among its few rarest.
+    beside = rare.where("component != main")
+    return links.unionByName(_compared(beside.where("first"), rare, sets, similarity)).unionByName(
+        _compared(beside.where("NOT first"), rare.where("first AND component = main"), sets, similarity)
+    ).distinct()
+
+
+def _with_main(placed: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the bucket's size and its largest component."""
     sizes = placed.groupBy("bucket", "component").count()
-    blocks = sizes.groupBy("bucket").agg(
+    buckets = sizes.groupBy("bucket").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"),
-        F.count("*").alias("parts"),
-        F.ceil(F.sum("count") / BLOCK).alias("blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("outer_blocks"),
+        F.max("count").alias("main_members"),
+        F.sum("count").alias("members"),
+        F.count("*").alias("components"),
     )
-    members = placed.join(blocks.where("parts > 1"), "bucket")
-    own = F.xxhash64("id")
-    outside = members.where("component != main").select(
-        "bucket", "id", "component", F.lit(True).alias("outside"),
-        F.pmod(own, "outer_blocks").alias("row"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("col"),
-    )
-    inside = members.select(
-        "bucket", "id", "component", F.lit(False).alias("outside"),
-        F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("row"), F.pmod(own, "blocks").alias("col"),
+    return placed.join(buckets.where("components > 1").drop("components"), "bucket")
+
+
+def _rare_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Each member under its rarest shingles as buckets; ``first`` marks those that suffice for the smaller set.
+
+    Two sets with a similarity of s share at least s times the larger set, and at least
+    2s / (1 + s) times the smaller one. What is left of each, and one more, is looked at
+    in one order of all shingles, so the first shared shingle is seen from both sides.
+    """
+    shingle = F.explode("shingles").alias("bucket")
+    held = members.join(sets, "id").mapInArrow(_listed, "id long, component long, n long, shingles array<long>")
+    held = held.select("id", "component", "n", shingle)
+    uses = held.groupBy("bucket").agg(F.count("*").alias("uses"))
+    order = Window.partitionBy("id").orderBy("uses", "bucket")
+    ranked = held.join(uses, "bucket").withColumn("place", F.row_number().over(order))
+
+    def enough(share: float) -> Column:
+        return F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1
+
+    # A shingle of one member links nothing, but it takes its place in the order.
+    return ranked.where((F.col("place") <= enough(similarity)) & (F.col("uses") > 1)).select(
+        "bucket", "id", "component", (F.col("place") <= enough(2 * similarity / (1 + similarity))).alias("first")
     )
-    grouped = outside.unionByName(inside).join(sets, "id").groupBy("bucket", "row", "col")
-    return grouped.applyInArrow(_compare_blocks(similarity), "a long, b long").distinct()
\ No newline at end of file
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("items")]
+        lengths = pa.array([len(x) for x in items], pa.int64())
+        columns = [batch.column("id"), batch.column("component"), lengths, pa.array(items, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, names=["id", "component", "n", "shingles"])
+
+
+def _compared(outside: DataFrame, others: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links from ``outside`` to ``others`` of the same bucket.
+
+    Both sides are dealt into blocks, so a task holds two blocks of any bucket.
+    """
+    sides = {"rows": outside, "cols": others}
+    blocks = [side.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias(name)) for name, side in sides.items()]
+    blocks = blocks[0].join(blocks[1], "bucket")
+    own = F.xxhash64("id")
+
+    def dealt(side: DataFrame, mine: str, across: str, is_outside: bool) -> DataFrame:
+        place = {mine: F.pmod(own, mine), across: F.explode(F.sequence(F.lit(0), F.col(across) - 1))}
+        return side.select("bucket", "id", "component").join(blocks, "bucket").select(
+            "bucket", "id", "component", F.lit(is_outside).alias("outside"), *(place[c].alias(c[:3]) for c in sides)
+        )
+
+    both = dealt(outside, "rows", "cols", True).unionByName(dealt(others, "cols", "rows", False))
+    grouped = both.join(sets, "id").groupBy("bucket", "row", "col")
+    return grouped.applyInArrow(_compare_blocks(similarity), "a long, b long")

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tallyspark.llm import language_model as lm
-from tallyspark.llm import quality, queries, toxicity
+from tallyspark.llm import near_duplicates, quality, queries, toxicity
 from tallyspark.llm.bpe import SPLIT_PATTERN, Encoder, read_ranks
 from tallyspark.llm.decontamination import contamination
 from tallyspark.llm.fingerprints import PrefixHash, common_extension, fingerprint, likeness
@@ -43,6 +43,38 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.component_id, r.n_shingles) for r in found} == {i: (group[i], len(sets[i])) for i in texts}
 
 
+def test_pages_of_one_template_are_told_apart_by_rare_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MANY", 100)
+    pick = random.Random(5)
+    template = [f"t{i}" for i in range(400)]
+    pages = []
+    for _ in range(300):  # a sixth of each page is its own: similarity about 0.7
+        at = pick.randrange(400)
+        pages.append([*template[:at], *(f"w{pick.randrange(10**6)}" for _ in range(80)), *template[at:]])
+    pages += [[*page[:200], "edited", *page[201:]] for page in pages[:40]]
+    documents = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(documents, shingle_words=2).collect()}
+    assert found == {i: i if i < 300 else i - 300 for i in range(340)}
+
+
+def test_rare_shingles_find_all_similar_sets(spark):
+    pick = np.random.default_rng(6)
+    sets = {i: np.sort(pick.choice(40, pick.integers(8, 14), replace=False)) for i in range(150)}
+    sets |= {150 + i: np.append(sets[i], 99)[pick.integers(0, 2) :] for i in range(150)}
+    table = spark.createDataFrame([(i, bytearray(x.astype(np.uint64).tobytes())) for i, x in sets.items()], "id long, items binary")
+    members = spark.createDataFrame([(i, i) for i in sets], "id long, component long")
+    rare = near_duplicates._rare_shingles(members, table, 0.8).collect()
+    keys = {(r.id, r.bucket): r.first for r in rare}
+    shared = {}
+    for (i, bucket), first in keys.items():
+        shared.setdefault(bucket, []).append((i, first))
+    met = {(i, j) for group in shared.values() for i, first in group for j, other in group if first or other}
+    for i, j in itertools.combinations(sets, 2):
+        common = len(np.intersect1d(sets[i], sets[j]))
+        if 100 * common >= 80 * (len(sets[i]) + len(sets[j]) - common):
+            assert (i, j) in met
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -139,6 +171,7 @@ def test_likeness_sees_text_between_scattered_edits():
         prints = [fingerprint(PrefixHash.of(" ".join(x))) for x in (words[:n], edited)]
         assert 0.8 < likeness(prints[0], prints[1]) < 1
         assert likeness(prints[1], prints[0]) == likeness(prints[0], prints[1])
+        assert len(prints[0]) < 6500
     strangers = [fingerprint(PrefixHash.of(" ".join(words[i : i + 200]))) for i in (0, 200)]
     assert likeness(*strangers) < 0.1
 
