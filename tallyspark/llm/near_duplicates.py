@@ -22,14 +22,15 @@ them, and pages that share the template alone have none in common.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.scratch import Scratch
@@ -46,6 +47,8 @@ STAR_PASSES = 2
 BLOCK = 2000
 #: Comparisons in a bucket from which on its members are indexed by rare shingles.
 MANY = 50_000
+#: Counters that tell rare shingles from common ones.
+SLOTS = 1 << 18
 #: How far below the threshold an estimate may lie, in standard errors, and still be confirmed.
 MARGIN = 4.0
 
@@ -307,29 +310,53 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> Da
     Two sets with a similarity of s share at least s times the larger set, and at least
     2s / (1 + s) times the smaller one. What is left of each, and one more, is looked at
     in one order of all shingles, so the first shared shingle is seen from both sides.
+    How often a shingle occurs is read from a small table of counters that shingles share.
+    That may put one too late, but in the same place for all members, so no link is lost.
     """
-    shingle = F.explode("shingles").alias("bucket")
-    held = members.join(sets, "id").mapInArrow(_listed, "id long, component long, n long, shingles array<long>")
-    held = held.select("id", "component", "n", shingle)
-    uses = held.groupBy("bucket").agg(F.count("*").alias("uses"))
-    order = Window.partitionBy("id").orderBy("uses", "bucket")
-    ranked = held.join(uses, "bucket").withColumn("place", F.row_number().over(order))
-
-    def enough(share: float) -> Column:
-        return F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1
-
-    # A shingle of one member links nothing, but it takes its place in the order.
-    return ranked.where((F.col("place") <= enough(similarity)) & (F.col("uses") > 1)).select(
-        "bucket", "id", "component", (F.col("place") <= enough(2 * similarity / (1 + similarity))).alias("first")
-    )
+    held = members.join(sets, "id")
+    slots = held.select("items").mapInArrow(_slot_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counted = slots.toPandas()  # at most SLOTS rows
+    uses = np.zeros(SLOTS, np.int64)
+    uses[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    shared = members.sparkSession.sparkContext.broadcast(uses)
+    return held.mapInArrow(_rarest(shared, similarity), "bucket long, id long, component long, first boolean")
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        items = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("items")]
-        lengths = pa.array([len(x) for x in items], pa.int64())
-        columns = [batch.column("id"), batch.column("component"), lengths, pa.array(items, pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, names=["id", "component", "n", "shingles"])
+        items = np.frombuffer(b"".join(batch.column("items").to_pylist()), np.uint64)
+        total += np.bincount((items % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    used = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["slot", "n"])
+
+
+def _rarest(shared: Broadcast, similarity: float):
+    def enough(size: int, share: float) -> int:
+        return size - math.ceil(size * share - 1e-6) + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, first, counts = [], [], []
+            for held in batch.column("items"):
+                items = np.frombuffer(held.as_buffer(), np.uint64)
+                uses = shared.value[items % np.uint64(SLOTS)]
+                order = np.lexsort((items, uses))[: enough(len(items), similarity)]
+                few = np.arange(len(order)) < enough(len(items), 2 * similarity / (1 + similarity))
+                # A shingle of one member links nothing, but it takes its place in the order.
+                common = uses[order] > 1
+                buckets.append(items[order][common])
+                first.append(few[common])
+                counts.append(int(common.sum()))
+            owner = pa.array(np.repeat(np.arange(len(batch)), counts))
+            if len(owner):
+                yield pa.record_batch(
+                    [pa.array(np.concatenate(buckets).view(np.int64)), batch.column("id").take(owner),
+                     batch.column("component").take(owner), pa.array(np.concatenate(first))],
+                    names=["bucket", "id", "component", "first"],
+                )
+
+    return run
 
 
 def _compared(outside: DataFrame, others: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
