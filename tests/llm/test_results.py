@@ -21,7 +21,7 @@ from tallyspark.llm.decontamination import contamination
 from tallyspark.llm.fingerprints import PrefixHash, common_extension, fingerprint, likeness
 from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.sharding import assign_shards, shard_starts, smallest_capacity
-from tallyspark.llm.url_filters import Cascade
+from tallyspark.llm.url_filters import Cascade, filter_urls
 
 
 def test_near_duplicates_match_all_pairs(spark):
@@ -265,6 +265,38 @@ def test_quality_sees_which_words_a_text_has(spark):
     assert all((scores[i] > 0.5) == (i % 2 == 1) for i in range(200, 300))
 
 
+def test_base_score_matches_plain_counts(spark):
+    pick = random.Random(4)
+    texts = [(i, " ".join(pick.choices(["a", "B", "b", "long-word", "é"], k=pick.randrange(9))) or None) for i in range(60)]
+    texts += [(60 + i, f"only{i} a") for i in range(9)]
+    tokens = {i: [*"".join(c.lower() if c.isascii() else c for c in t or "").split(), None] for i, t in texts}
+    counts = Counter(token for i, own in tokens.items() if i % 3 for token in own)
+    size = sum(counts.values()) + len(counts) + 1
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    for row in lm.score_texts(documents, F.col("doc_id") % 3 != 0).collect():
+        own = tokens[row.doc_id]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(t in counts for t in own), sum(counts.values()))
+        assert np.isclose(row.base_score, sum(np.log10((counts[t] + 1) / size) for t in own))
+
+
+def test_urls_are_judged_by_the_longest_fitting_rule(spark):
+    rules = [("allow", "com", "/"), ("block", "a.com", "/x/"), ("allow", "w.a.com", "/x/"), ("block", "net", "/x/")]
+    hosts = ["a.com", "W.A.com", "b.a.COM", "ba.com", "com", "x.net", "net.org", "", "a.com.", "a.com:80"]
+    urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/x", "/x/", "/x/y?q=/z", "/X/", "?/x/", "#/x/")]
+    urls += [None, "", "a.com/x/", "://net/x/", "http://a.com/://net/x/"]
+
+    def expected(url):
+        rest = (url or "").partition("://")[2]
+        end = min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))
+        host, path = rest[:end].lower(), rest[end:].split("?")[0].split("#")[0]
+        fits = [(len(h + p), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, "allow"))
+        return url, host, path, rule, verdict
+
+    found = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(map(expected, urls), key=str)
+
+
 def test_models_hold_on_unseen_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     for query, column, least in ((queries.quality_documents, "quality", 0.97), (queries.toxic_documents, "toxic", 0.9)):
