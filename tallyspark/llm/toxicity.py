@@ -1,26 +1,34 @@
 """Toxic documents found by a subsequence string kernel.
 
-Two words are alike if they share many subsequences of three letters; every
+Two phrases are alike if they share many subsequences of three letters; every
 character skipped in between weakens a match, however many there are, so insults are
-still recognised with characters inserted, separated or appended. A word's matches are
-measured against its own size under the kernel, so spreading it out evenly changes little. A support vector machine on this
-kernel is trained with Nystroem landmarks. As the kernel is a product of explicit
-subsequence vectors, the trained machine folds into one weight for each
-subsequence, and a text is scored in one pass over its letters.
-
-Labels belong to documents, not to words. Training starts from words that stand
-in many contexts of toxic documents and in no others, and then repeatedly adds
-the highest-scoring phrase of every training document under that document's label.
+still recognised with characters inserted, separated or appended. Matches run across the
+space between two words, so an insult made of ordinary words counts as well. A phrase's
+matches are measured against its own size under the kernel, so spreading it out evenly
+changes little. A support vector machine on this kernel is trained with Nystroem
+landmarks. As the kernel is a product of explicit subsequence vectors, the trained
+machine folds into one weight for each subsequence, and a text is scored in one pass.
+
+Labels belong to documents, not to phrases. Sentences take the label of their document,
+and are clean if a clean document holds them too. A sentence is as toxic as its strongest
+phrase, a word or two neighbouring words. Training starts from the phrase of each
+document that is found in toxic ones more than others are, and then repeatedly learns the
+phrase that the machine itself finds strongest in every document. A phrase found on both
+sides counts for the one that has more of it, and as far as it has more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +38,7 @@ from tallyspark.llm.wordhash import text_slices
 #: Labelled documents of either class that are used for training, at most.
 TRAINING_DOCUMENTS = 4000
 LANDMARKS = 400
-TRAINING_WORDS = 6000
-ROUNDS = 2
-STEM_LETTERS = 5
+ROUNDS = 3
 #: Weight of a match for every skipped character.
 DECAY = 0.6
 #: Letters scored at once, and those around them that still count: past these, a match weighs nothing in single precision.
@@ -41,6 +47,11 @@ _BLOCK, _MARGIN = 8192, 64
 #: Added to the squared size of a phrase, so that letters very far apart still count for less.
 _LEAST_SIZE = 0.01
 
+#: Stands for the space within a phrase: a skipped character like any other sign.
+_GAP = "_"
+#: A single character before another one, as in words spelled out with spaces.
+_SPELLED = re.compile(r"(?<!\S)(\S)\s(?=\S(?!\S))")
+
 _SPACE, _SYMBOLS = 31, 32
 # Letters a to z are symbols 1 to 26, other letters share 27 to 30, white space is 31, and
 # everything else counts as a skipped character.
@@ -60,30 +71,22 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _phrases(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of the characters and where phrases begin. ``codes`` starts and ends with white space.
+def _symbols(phrases: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of all characters, and where each phrase begins and ends. Phrases hold characters, but no white space."""
+    lengths = np.fromiter(map(len, phrases), np.int64, len(phrases))
+    ends = np.cumsum(lengths + 1) - 1
+    return _SYMBOL[_codes(" ".join(phrases))], ends - lengths, ends
 
-    A phrase is a word, or a run of single characters spelled out with spaces.
-    """
-    symbols = _SYMBOL[codes]
-    space = symbols == _SPACE
-    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    single = ends - starts == 1
-    joined = np.flatnonzero(single[:-1] & single[1:] & (starts[1:] - ends[:-1] == 1))
-    symbols[ends[joined]] = 0
-    return symbols, np.delete(starts, joined + 1)
-
-
-def _letters(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The letters, the phrase of each, and the weight of skipping what is between it and the letter before."""
+
+def _letters(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Letters, their places and phrases, and the weight of skipping what is between each and the letter before."""
     at = np.flatnonzero((symbols > 0) & (symbols < _SPACE))
     begins = np.zeros(len(symbols), np.int32)
     begins[starts] = 1
     owner = np.cumsum(begins)[at] - 1
     near = np.zeros(len(at), np.float32)
     near[1:] = np.where(owner[1:] == owner[:-1], np.float32(DECAY) ** (np.diff(at) - 1).astype(np.float32), 0)
-    return symbols[at], owner, near
+    return symbols[at], at, owner, near
 
 
 def _carried(found: np.ndarray, link: np.ndarray) -> np.ndarray:
@@ -104,50 +107,116 @@ def _before(letters: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return _carried(found, link), _carried(near[:, None] ** 2, link**2)[:, 0]
 
 
-def _around(letters: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weights of the symbols before and after every letter, and the squared size of its subsequences."""
+def _around(letters: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of the symbols before and after every letter, and the sums of their squares."""
     before, squares = _before(letters, near)
     after, others = _before(letters[::-1], np.append(near[1:], np.float32(0))[::-1])
-    return before, after[::-1], squares * others[::-1]
-
-
-def _scores(codes: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Score of every phrase, and where phrases begin."""
-    symbols, starts = _phrases(codes)
-    letters, owner, near = _letters(symbols, starts)
-    total, sizes = np.zeros((2, len(letters)), np.float32)
-    for start in range(0, len(letters), _BLOCK):
-        low, stop = max(0, start - _MARGIN), min(start + _BLOCK, len(letters))
-        part = slice(low, stop + _MARGIN)
-        before, after, sizes[start:stop] = (x[start - low : stop - low] for x in _around(letters[part], near[part]))
-        middle = letters[start:stop]
-        order = np.argsort(middle, kind="stable")
-        bounds = np.searchsorted(middle[order], np.arange(_SYMBOLS + 1))
-        for symbol in np.flatnonzero(np.diff(bounds)):
-            rows = order[bounds[symbol] : bounds[symbol + 1]]
-            total[start + rows] = np.einsum("ij,ij->i", before[rows] @ model.weights[symbol], after[rows])
-    size = np.sqrt(np.bincount(owner, sizes, len(starts)) + _LEAST_SIZE)
-    return np.bincount(owner, total, len(starts)) / size + model.bias, starts
+    return before, after[::-1], squares, others[::-1]
+
+
+class Profiles(NamedTuple):
+    """What the model finds in each of several words, and what is needed to join it to a neighbour.
+
+    A subsequence that spans two words has one or two letters in the first. ``begun``
+    and ``ended`` weigh the other word's symbols by what this word has of such
+    subsequences; ``tails`` and ``heads`` are the weights of its own symbols.
+    """
+
+    totals: np.ndarray
+    begun: np.ndarray
+    ended: np.ndarray
+    heads: np.ndarray
+    tails: np.ndarray
+    squares: np.ndarray  # of all subsequences, those begun and ended here, heads and tails
+
+    @classmethod
+    def of(cls, words: list[str], weights: np.ndarray) -> Profiles:
+        symbols, starts, ends = _symbols(words)
+        letters, at, owner, near = _letters(symbols, starts)
+        decay = np.float32(DECAY)
+        head = decay ** (at - starts[owner]).astype(np.float32)
+        tail = decay ** (ends[owner] - 1 - at).astype(np.float32)
+        totals = np.zeros(len(words), np.float32)
+        begun, ended = np.zeros((2, len(words), _SYMBOLS), np.float32)
+        squares = np.zeros((5, len(words)))
+        for start in range(0, len(letters), _BLOCK):
+            low, stop = max(0, start - _MARGIN), min(start + _BLOCK, len(letters))
+            part, inner = slice(low, stop + _MARGIN), slice(start, stop)
+            around = _around(letters[part], near[part])
+            before, after, left, right = (x[start - low : stop - low] for x in around)
+            middle = letters[inner]
+            order = np.argsort(middle, kind="stable")
+            bounds = np.searchsorted(middle[order], np.arange(_SYMBOLS + 1))
+            found = np.zeros((2, len(middle), _SYMBOLS), np.float32)
+            for symbol in np.flatnonzero(np.diff(bounds)):
+                rows = order[bounds[symbol] : bounds[symbol + 1]]
+                found[0, rows] = before[rows] @ weights[symbol]
+                found[1, rows] = after[rows] @ weights[symbol].T
+            first = np.flatnonzero(np.diff(owner[inner], prepend=-1))
+            those = owner[inner][first]
+            totals[those] += np.add.reduceat(np.einsum("ij,ij->i", found[0], after), first)
+            begun[those] += np.add.reduceat(found[0] * tail[inner, None], first)
+            ended[those] += np.add.reduceat(found[1] * head[inner, None], first)
+            sizes = np.stack([left * right, left * tail[inner] ** 2, right * head[inner] ** 2])
+            squares[:3, those] += np.add.reduceat(sizes, first, axis=1)
+        place, cells = owner * _SYMBOLS + letters, len(words) * _SYMBOLS
+        heads, tails = (np.bincount(place, x, cells).astype(np.float32).reshape(-1, _SYMBOLS) for x in (head, tail))
+        squares[3:] = np.bincount(owner, head**2, len(words)), np.bincount(owner, tail**2, len(words))
+        return cls(totals, begun, ended, heads, tails, squares)
+
+    def words(self) -> np.ndarray:
+        """Score of each word, without the model's bias."""
+        return self.totals / np.sqrt(self.squares[0] + _LEAST_SIZE)
+
+    def pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Score of each word of ``a`` followed by that of ``b``, with one character between them."""
+        across = np.einsum("ij,ij->i", self.begun[a], self.heads[b]) + np.einsum("ij,ij->i", self.tails[a], self.ended[b])
+        every, begun, ended, heads, tails = self.squares
+        square = every[a] + every[b] + DECAY**2 * (begun[a] * heads[b] + tails[a] * ended[b])
+        return (self.totals[a] + self.totals[b] + DECAY * across) / np.sqrt(square + _LEAST_SIZE)
+
+
+def strongest_phrases(texts: Iterable[str | None], model: Model) -> list[tuple[float, str]]:
+    """Score of the strongest phrase of every text, and that phrase.
+
+    A phrase is a word, a run of single characters spelled out with spaces, or two of
+    these in one sentence. A text without any has the model's bias and an empty phrase.
+    """
+    split = [_SPELLED.sub(rf"\1{_GAP}", text or "").split() for text in texts]
+    ends = np.cumsum([len(words) for words in split], dtype=np.int64)
+    codes, distinct = pd.factorize(np.array(list(chain.from_iterable(split)), object))
+    if not len(codes):
+        return [(model.bias, "")] * len(split)
+    profiles = Profiles.of(list(distinct), model.weights)
+    alone = profiles.words()[codes]
+    last = np.fromiter((word[-1] in ".!?" for word in distinct), bool, len(distinct))[codes]
+    last[ends[ends > 0] - 1] = True
+    joined = np.full(len(codes), -np.inf)
+    inner = np.flatnonzero(~last)
+    for start in range(0, len(inner), _BLOCK):
+        part = inner[start : start + _BLOCK]
+        joined[part] = profiles.pairs(codes[part], codes[part + 1])
+    scores, found = np.maximum(alone, joined), []
+    for words, end in zip(split, ends, strict=True):
+        if not words:
+            found.append((model.bias, ""))
+            continue
+        begin = end - len(words)
+        best = int(scores[begin:end].argmax())
+        size = 2 if joined[begin + best] > alone[begin + best] else 1
+        found.append((float(scores[begin + best]) + model.bias, _GAP.join(words[best : best + size])))
+    return found
 
 
 def _strongest(model: Model, phrases: bool):
-    """Rows (id, strongest score[, that phrase]); a text without phrases has the score of nothing, the bias."""
+    """Rows (id, strongest score[, that phrase])."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            # A form feed keeps the single letters of neighbouring texts apart.
-            joined = " " + " \f ".join(texts) + " "
-            lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-            begins = 1 + np.cumsum(lengths + 3) - (lengths + 3)
-            scores, starts = _scores(_codes(joined), model)
-            at = np.searchsorted(starts, np.append(begins, len(joined)))
-            best = [int(a + scores[a:b].argmax()) if a < b else -1 for a, b in zip(at[:-1], at[1:], strict=True)]
-            found = [float(scores[i]) if i >= 0 else model.bias for i in best]
-            columns = [part.column("id"), pa.array(found, pa.float64())]
+            scores, names = zip(*strongest_phrases(part.column("text").to_pylist(), model), strict=True)
+            columns = [part.column("id"), pa.array(scores, pa.float64())]
             if phrases:
-                stops = np.append(starts[1:], len(joined))
-                columns.append(pa.array([joined[starts[i] : stops[i]].strip() if i >= 0 else "" for i in best]))
+                columns.append(pa.array(names, pa.string()))
             yield pa.record_batch(columns, names=["id", "strongest", "phrase"][: len(columns)])
 
     return run
@@ -155,15 +224,15 @@ def _strongest(model: Model, phrases: bool):
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights of all subsequences of each word, a row for each second letter, with the word and that letter."""
-    symbols, starts = _phrases(_codes(" " + " \f ".join(words) + " "))
-    letters, owner, near = _letters(symbols, starts)
-    before, after, sizes = _around(letters, near)
+    symbols, starts, _ = _symbols(words)
+    letters, _, owner, near = _letters(symbols, starts)
+    before, after, squares, others = _around(letters, near)
     place = owner * _SYMBOLS + letters
     order = np.argsort(place, kind="stable")
     first = np.flatnonzero(np.diff(place[order], prepend=-1))
     pairs = (before[order, :, None] * after[order, None, :]).reshape(len(order), _SYMBOLS**2)
     found = np.add.reduceat(pairs, first) if len(first) else pairs
-    size = np.sqrt(np.bincount(owner, sizes, len(words)) + _LEAST_SIZE).astype(np.float32)
+    size = np.sqrt(np.bincount(owner, squares * others, len(words)) + _LEAST_SIZE).astype(np.float32)
     owner, second = np.divmod(place[order][first], _SYMBOLS)
     return found / size[owner, None], owner, second
 
@@ -179,10 +248,11 @@ def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     return result
 
 
-def fit_machine(words: dict[str, int], penalty: float = 30.0) -> Model:
-    """Support vector machine with squared hinge loss on labelled words (1 toxic, 0 not)."""
-    names, labels = list(words), np.array(list(words.values())) * 2.0 - 1
-    toxic, clean = ([w for w, y in words.items() if y == side] for side in (1, 0))
+def fit_machine(phrases: dict[str, float], penalty: float = 30.0) -> Model:
+    """Support vector machine with squared hinge loss on phrases and the share of each that is toxic."""
+    names, shares = list(phrases), np.array(list(phrases.values())) * 2.0 - 1
+    labels = np.where(shares > 0, 1.0, -1.0)
+    toxic, clean = ([w for w, y in zip(names, labels, strict=True) if y == side] for side in (1, -1))
     chosen = toxic[: LANDMARKS // 2] + clean[: LANDMARKS // 2]
     table = np.zeros((_SYMBOLS, _SYMBOLS**2, len(chosen)), np.float32)
     found, owner, second = _features(chosen)
@@ -191,7 +261,7 @@ def fit_machine(words: dict[str, int], penalty: float = 30.0) -> Model:
     use = values > 1e-6 * values.max()
     root = vectors[:, use] / np.sqrt(values[use])
     x = np.hstack([_kernel(names, table) @ root, np.ones((len(names), 1))])
-    cost = penalty * np.where(labels > 0, (labels < 0).sum() / max(1, (labels > 0).sum()), 1.0) ** 0.5
+    cost = penalty * np.abs(shares) * np.where(labels > 0, (labels < 0).sum() / max(1, (labels > 0).sum()), 1.0) ** 0.5
     w = np.zeros(x.shape[1])
     ridge = np.diag(np.append(np.ones(x.shape[1] - 1), 1e-3))
     for _ in range(25):  # Newton steps on the current margin violators
@@ -218,27 +288,43 @@ def _calibrated(model: Model, strongest: np.ndarray, toxic: np.ndarray, share: f
     return model._replace(slope=float(w[0]), offset=float(w[1]))
 
 
-def _first_words(sample: DataFrame, scratch: Scratch) -> dict[str, int]:
-    """Words and stems of the sample with the label of the only documents they occur in.
+def _share(toxic: Column | int, count: Column | int) -> Column | float:
+    """Share of toxic documents among those that hold a phrase, with two clean documents added.
+
+    What is found in one or two toxic documents may as well be among their many clean phrases.
+    """
+    return toxic / (count + 2)
+
+
+def _sentences(sample: DataFrame) -> DataFrame:
+    """Distinct sentences with one document each, a clean one if there is any (id, toxic, sentence).
 
-    Copies of a document repeat its words in the same context, so a word counts once
-    for each word before it. A word is suspect if it has so many toxic contexts that
-    chance would not give them to any word of the vocabulary.
+    Copies of a document say nothing new, and what clean documents say is not toxic.
     """
-    words = F.split(F.lower(F.trim("text")), r"\s+")
-    pairs = F.zip_with(words, F.concat(F.array(F.lit("")), words), lambda w, p: F.struct(w.alias("word"), p.alias("before")))
-    seen = sample.select("toxic", F.explode(F.array_distinct(pairs)).alias("p")).where("p.word != ''")
-    stems = F.explode(F.array_distinct(F.array("p.word", F.substring("p.word", 1, STEM_LETTERS))))
-    seen = seen.select("toxic", stems.alias("word"), "p.before")
-    contexts = seen.groupBy("word", "before").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("least"))
-    counts = contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("least") == 0).alias("clean"))
-    counts = scratch.save(counts)
-    share = sample.agg(F.avg("toxic")).first()[0] or 0.0
-    enough = np.log(20 * counts.count() + 20) / -np.log(min(max(share, 0.01), 0.9))
-    bad = counts.where(f"toxic >= {enough} AND toxic >= 50 * clean").orderBy(F.desc("toxic"), "word")
-    bad = bad.limit(TRAINING_WORDS // 3)
-    good = counts.where("toxic <= clean").orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS)
-    return {row.word: label for label, side in ((1, bad), (0, good)) for row in side.collect()}
+    sentence = F.explode(F.split(F.lower("text"), r"(?<=[.!?])\s+")).alias("sentence")
+    owners = sample.select("id", "toxic", sentence).groupBy("sentence").agg(F.min(F.struct("toxic", "id")).alias("of"))
+    return owners.select("of.id", "of.toxic", "sentence")
+
+
+def _first_phrases(sentences: DataFrame) -> dict[str, float]:
+    """Two phrases of every document: that with the largest toxic share, and any other one."""
+    words = F.regexp_extract_all("sentence", F.lit(r"\p{L}+"), F.lit(0))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(_GAP), b))
+    phrases = F.flatten(F.collect_list(F.concat("words", F.array_compact(pairs))))
+    documents = sentences.withColumn("words", words).groupBy("id", "toxic").agg(F.array_distinct(phrases).alias("phrases"))
+    seen = documents.select("id", "toxic", F.explode("phrases").alias("phrase"))
+    shares = seen.groupBy("phrase").agg(_share(F.sum("toxic"), F.count("*")).alias("share"))
+    both = F.struct("share", "phrase")
+    chosen = F.max(both).alias("telling"), F.min_by(both, F.struct(F.xxhash64("phrase"), "phrase")).alias("other")
+    rows = seen.select("id", "phrase").join(shares, "phrase").groupBy("id").agg(*chosen).collect()  # no more than the sample
+    return {found.phrase: found.share for row in rows for found in (row.telling, row.other)}
+
+
+def _judged(sample: DataFrame, model: Model) -> list[Row]:
+    """Score and strongest phrase of every document of the bounded sample, with its label."""
+    labelled = sample.select(F.struct("id", "toxic").alias("id"), "text")
+    schema = "id struct<id: long, toxic: int>, strongest double, phrase string"
+    return labelled.mapInArrow(_strongest(model, True), schema).select("id.toxic", "strongest", "phrase").collect()
 
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
@@ -260,18 +346,19 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     sample = scratch.save(texts.join(F.broadcast(picked), "id").dropDuplicates(["id"]))
     # A quarter of the sample only sets the probabilities; its phrases are never learned.
     for_curve = F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(4)) == 0
-    words = _first_words(sample.where(~for_curve), scratch)
-    if len(set(words.values())) < 2:
-        return Model(np.zeros((_SYMBOLS,) * 3, np.float32), 0.0, 0.0, float(np.log(counts[1] / counts[0])))
-    for turn in range(ROUNDS + 1):
-        model = fit_machine(words)
-        found = sample.select("id", "text").mapInArrow(_strongest(model, True), "id long, strongest double, phrase string")
-        judged = found.join(sample.select("id", "toxic"), "id").where(for_curve if turn == ROUNDS else ~for_curve)
-        rows = judged.select("strongest", "phrase", "toxic").collect()
-        if turn < ROUNDS:
-            clean = {r.phrase: 0 for r in rows if not r.toxic and r.phrase}
-            toxic = {r.phrase: 1 for r in rows if r.toxic and r.strongest > 0 and r.phrase not in clean}
-            words = words | toxic | clean
+    sentences = scratch.save(_sentences(sample.where(~for_curve)))
+    phrases = _first_phrases(sentences)
+    # Phrases end with a sentence, so its place in a document does not matter.
+    joined = F.array_join(F.collect_list("sentence"), " . ").alias("text")
+    learned = scratch.save(sentences.groupBy("id", "toxic").agg(joined))
+    for _ in range(ROUNDS):
+        rows = _judged(learned, fit_machine(phrases or {_GAP: 0.0}))
+        bad, every = Counter(r.phrase for r in rows if r.toxic), Counter(r.phrase for r in rows if r.phrase)
+        phrases = {phrase: _share(bad[phrase], count) for phrase, count in every.items()} | phrases
+    model = fit_machine(phrases or {_GAP: 0.0})
+    rows = _judged(sample.where(for_curve), model)
+    if not rows:  # the machine's own scores stand for the odds
+        return model
     scores, toxic = np.array([r.strongest for r in rows]), np.array([r.toxic == 1 for r in rows])
     return _calibrated(model, scores, toxic, counts[1] / (counts[0] + counts[1]))
 

@@ -180,21 +180,33 @@ def test_kernel_weighs_every_subsequence_by_the_characters_skipped(monkeypatch):
     pick = np.random.default_rng(2)
     model = toxicity.Model(pick.random((32, 32, 32)).astype(np.float32), 0.5, 1.0, 0.0)
 
-    def expected(word):
-        symbols = toxicity._SYMBOL[toxicity._codes(word)]
-        at = [i for i, s in enumerate(symbols) if s]
+    def expected(phrase):
+        symbols = toxicity._SYMBOL[toxicity._codes(phrase)]
+        at = [i for i, s in enumerate(symbols) if 0 < s < 31]
         found = [(toxicity.DECAY ** (k - i - 2), symbols[[j, i, k]]) for i, j, k in itertools.combinations(at, 3)]
         size = np.sqrt(sum(weight**2 for weight, _ in found) + toxicity._LEAST_SIZE)
-        return sum(weight * model.weights[tuple(three)] for weight, three in found) / size + 0.5
-
-    words = ["plain", "p--l--a--i--n", "p\u00b7l\u00b7a\u00b7i\u00b7n", "\u00fcber", "12", "longer" * 12]
-    scores, _ = toxicity._scores(toxicity._codes(f" {' '.join(words)} "), model)
-    assert np.allclose(scores, [expected(w) for w in words], rtol=1e-4)
-    assert np.isclose(expected("p-l-a-i-n"), scores[2])  # one character skipped, whatever its bytes
-    long = "".join(pick.choice(list("abcdef"), 9000))  # more letters than are scored at once
-    whole = toxicity._scores(toxicity._codes(f" {long} "), model)[0]
+        return sum(weight * model.weights[tuple(three)] for weight, three in found) / size
+
+    words = ["plain", "p--l--a--i--n", "p\u00b7l\u00b7a\u00b7i\u00b7n", "\u00fcber", "12", "x", "longer" * 12]
+    profiles = toxicity.Profiles.of(words, model.weights)
+    assert np.allclose(profiles.words(), [expected(w) for w in words], rtol=1e-4)
+    assert np.isclose(expected("p-l-a-i-n"), profiles.words()[2])  # one character skipped, whatever its bytes
+    a, b = np.divmod(np.arange(len(words) ** 2), len(words))
+    pairs = [expected(f"{words[i]} {words[j]}") for i, j in zip(a, b, strict=True)]
+    assert np.allclose(profiles.pairs(a, b), pairs, rtol=1e-4)
+    long = ["".join(pick.choice(list("abcdef"), 9000)), "end"]  # more letters than are scored at once
+    whole = toxicity.Profiles.of(long, model.weights)
     monkeypatch.setattr(toxicity, "_BLOCK", 1 << 20)
-    assert np.allclose(whole, toxicity._scores(toxicity._codes(f" {long} "), model)[0], rtol=1e-5)
+    assert all(np.allclose(x, y, rtol=1e-4) for x, y in zip(whole, toxicity.Profiles.of(long, model.weights), strict=True))
+
+
+def test_strongest_phrase_lies_in_one_sentence():
+    weights = np.zeros((32, 32, 32), np.float32)
+    weights[2, 1, 3] = 1  # the letters a, b, c
+    model = toxicity.Model(weights, -0.5, 1.0, 0.0)
+    found = toxicity.strongest_phrases(["xx ab cd yy", "xx ab. cd", "so a b c", "", None, " \n"], model)
+    assert [phrase for _, phrase in found] == ["ab_cd", "xx", "a_b_c", "", "", ""]
+    assert [score > -0.5 for score, _ in found] == [True, False, True, False, False, False]
 
 
 def test_separated_insults_are_found():
@@ -202,9 +214,22 @@ def test_separated_insults_are_found():
     pick = random.Random(4)
     clean = {"".join(pick.choices("abcdeghilmnoprstu", k=pick.randint(3, 9))): 0 for _ in range(800)}
     model = toxicity.fit_machine(clean | dict.fromkeys(["idiot", "moron", "scum", "idiot!", "loser"], 1))
-    for word in ("i--d--i--o--t", "i\u00b7d\u00b7i\u00b7o\u00b7t"):
-        score = toxicity._scores(toxicity._codes(f" {word} "), model)[0][0]
-        assert score > 0
+    for text in ("i--d--i--o--t", "i\u00b7d\u00b7i\u00b7o\u00b7t", "i d i o t"):
+        assert toxicity.strongest_phrases([text], model)[0][0] > 0
+
+
+def test_insult_made_of_ordinary_words_is_learned(spark):
+    # Sentences made up for the test: either word of the insult is as common in clean texts.
+    pick = random.Random(7)
+    words = ["lamp", "river", "green", "walks", "under", "table", "seven", "cold", "brain", "stone", "maybe", "house"]
+    texts = []
+    for i in range(600):
+        text = " ".join([*pick.choices(words, k=30), "stone"]).replace("cold brain", "cold stone")
+        texts.append((i, f"{text} cold brain. {text}" if i % 3 == 0 else f"{text} cold house. {text}"))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = documents.where("doc_id < 400").selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(documents, toxicity.train(documents, labels)).collect()}
+    assert np.mean([(scores[i] >= 0.3) == (i % 3 == 0) for i in range(400, 600)]) >= 0.95
 
 
 def test_forward_recursion_sums_over_all_paths():
