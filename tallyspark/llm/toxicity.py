@@ -182,7 +182,7 @@ def strongest_phrases(texts: Iterable[str | None], model: Model) -> list[tuple[f
     A phrase is a word, a run of single characters spelled out with spaces, or two of
     these in one sentence. A text without any has the model's bias and an empty phrase.
     """
-    split = [_SPELLED.sub(rf"\1{_GAP}", text or "").split() for text in texts]
+    split = [_SPELLED.sub(rf"\1{_GAP}", (text or "").lower()).split() for text in texts]
     ends = np.cumsum([len(words) for words in split], dtype=np.int64)
     codes, distinct = pd.factorize(np.array(list(chain.from_iterable(split)), object))
     if not len(codes):
