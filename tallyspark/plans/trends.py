@@ -9,33 +9,62 @@ from tallyspark import operators as op
 from tallyspark.functions.numbers import integer_value, real_value
 from tallyspark.functions.times import hour_start, utc_day, utc_hour_number
 from tallyspark.plans.deliveries import current_lines_job
-from tallyspark.plans.words import word_count_by_file
 from tallyspark.sources.tables import corpus_files, number_lines, word_lines
 from tallyspark.sources.workspace import fresh_path, require_new
 
 
+def word_stretches(tokens: DataFrame, hours: int) -> DataFrame:
+    """Over which hours each word's counts stay the same: ``first`` up to ``stop``, with the counts ``n`` and ``b``.
+
+    ``tokens`` holds the hour in which each token was ``written``. An hour looks back on
+    the ``hours`` before it (``n``) and on as many before those (``b``), so a word's counts
+    change only when an hour of writing enters either stretch or leaves it.
+    """
+    changes = [(1, F.col("freq"), F.lit(0)), (hours + 1, -F.col("freq"), F.col("freq")), (2 * hours + 1, F.lit(0), -F.col("freq"))]
+    change = F.explode(F.array(*(
+        F.struct((F.col("written") + later).alias("first"), newer.cast("long").alias("newer"), older.cast("long").alias("older"))
+        for later, newer, older in changes
+    )))
+    # Brought together by word before there is a row for each change.
+    counts = op.word_count(tokens, by=("written",)).repartition("token")
+    moves = counts.select("token", change.alias("change")).select("token", "change.*")
+    in_order = Window.partitionBy("token").orderBy("first")
+    counted = moves.select(
+        "token", "first", F.lead("first").over(in_order).alias("stop"),
+        F.sum("newer").over(in_order).alias("n"), F.sum("older").over(in_order).alias("b"),
+    )
+    return counted.where("stop > first AND n + b > 0")
+
+
 def trending_words(spark: SparkSession, data_dir: str, hours: int = 24, best: int = 10) -> DataFrame:
     """For every full hour, the words whose share of the last ``hours`` rose most against those before.
 
-    Tokens are counted per hour first. Each hourly count then goes to all hours that
-    look back on it, as part of the newer or the older stretch.
+    A score follows from the hour and a word's two counts, so it is worked out once for all
+    words with the same counts. Only words whose counts reach an hour's best places are ranked.
     """
     files = corpus_files(spark, data_dir).where("written_at IS NOT NULL").select("file_id", utc_hour_number("written_at").alias("written"))
-    hourly = word_count_by_file(spark, data_dir).join(files, "file_id").groupBy("written", "token").agg(F.sum("freq").alias("freq"))
-    hourly = hourly.select("token", "freq", "written", F.explode(F.sequence(F.lit(1), F.lit(2 * hours))).alias("later"))
-    newer = F.col("later") <= hours
-    counts = hourly.groupBy((F.col("written") + F.col("later")).alias("hour"), "token").agg(
-        F.coalesce(F.sum(F.when(newer, F.col("freq"))), F.lit(0)).alias("n"),
-        F.coalesce(F.sum(F.when(~newer, F.col("freq"))), F.lit(0)).alias("b"),
-    )
-    totals = counts.groupBy("hour").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    path = fresh_path(spark, "trending_words")
+    stretches = word_stretches(op.tokenize(word_lines(spark, data_dir).join(files, "file_id"), keep=("written",)), hours)
+    stretches.write.parquet(f"{path}/stretches")
+    stretches = spark.read.schema(stretches.schema).parquet(f"{path}/stretches")
+    alike = ["first", "stop", "n", "b"]
+    each_hour = F.explode(F.sequence("first", F.col("stop") - 1)).alias("hour")
+    sums = stretches.groupBy("first", "stop").agg(F.sum("n").alias("n"), F.sum("b").alias("b")).select("n", "b", each_hour)
+    totals = sums.groupBy("hour").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    kinds = stretches.where("n > 0").select(*alike).distinct().select(*alike, each_hour)
     n, b, all_n, all_b = (F.col(c).cast("double") for c in ("n", "b", "all_n", "all_b"))
     expected = all_n * (n + b) / (all_n + all_b)
     exact = [F.col(c).cast("decimal(19,0)") for c in ("n", "all_b", "b", "all_n")]
-    rising = counts.join(totals, "hour").where(exact[0] * exact[1] > exact[2] * exact[3])
-    scored = rising.withColumn("score", (n - expected) * (n - expected) / expected)
+    # There is one row of totals for each hour.
+    rising = kinds.join(F.broadcast(totals), "hour").where(exact[0] * exact[1] > exact[2] * exact[3])
+    scored = rising.select("hour", *alike, ((n - expected) * (n - expected) / expected).alias("score"))
+    by_score = Window.partitionBy("hour").orderBy(F.desc("score"))
+    leading = scored.withColumn("rank", F.rank().over(by_score)).where(F.col("rank") <= best).drop("rank")
+    # Saved, so that its true size decides how it is joined.
+    leading.write.parquet(f"{path}/leading")
+    leading = spark.read.schema(leading.schema).parquet(f"{path}/leading")
     order = Window.partitionBy("hour").orderBy(F.desc("score"), "token")
-    top = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
+    top = stretches.join(leading, alike).withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
     return top.select(hour_start("hour").alias("hour"), "place", "token", "n", "b", "score")
 
 
