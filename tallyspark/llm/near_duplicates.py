@@ -239,9 +239,13 @@ def near_duplicate_groups(
         placed = scratch.save(placed)
         if turn < STAR_PASSES:
             pairs = scratch.save(_undecided_pairs(placed, turn, similarity))
-            links = _links(pairs, sketches, sets, similarity, scratch)
+            if pairs.isEmpty():
+                continue
+            links = scratch.save(_links(pairs, sketches, sets, similarity, scratch))
         else:
             links = _remaining_links(placed, sets, similarity, scratch)
+        if links.isEmpty():  # the components stay as they are
+            continue
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(links.unionByName(known), scratch)
     # Only classes with copies or links need a lookup; every other document is its own group.
@@ -278,18 +282,24 @@ def _remaining_links(placed: DataFrame, sets: DataFrame, similarity: float, scra
     """Links between different components of a bucket, one for each member and component.
 
     Members outside the bucket's main component are compared with all its members.
+    Each comparison is saved by itself, since the driver needs more memory for one large
+    plan of them all, whatever the size of the tables.
     """
     members = scratch.save(_with_main(placed))
+    if members.isEmpty():
+        return members.selectExpr("id AS a", "id AS b")
     outer = F.col("members") - F.col("main_members")
     direct = members.where(outer * F.col("members") <= MANY)
-    links = _compared(direct.where("component != main"), direct, sets, similarity)
-    many = members.where(outer * F.col("members") > MANY).select("id", "component").distinct()
+    links = scratch.save(_compared(direct.where("component != main"), direct, sets, similarity))
+    many = scratch.save(members.where(outer * F.col("members") > MANY).select("id", "component").distinct())
+    if many.isEmpty():
+        return links
     rare = scratch.save(_with_main(_rare_shingles(many, sets, similarity)))
     # Of two similar sets, the smaller one has a shared shingle among its few rarest.
     beside = rare.where("component != main")
-    return links.unionByName(_compared(beside.where("first"), rare, sets, similarity)).unionByName(
-        _compared(beside.where("NOT first"), rare.where("first AND component = main"), sets, similarity)
-    ).distinct()
+    first = scratch.save(_compared(beside.where("first"), rare, sets, similarity))
+    others = scratch.save(_compared(beside.where("NOT first"), rare.where("first AND component = main"), sets, similarity))
+    return links.unionByName(first).unionByName(others)
 
 
 def _with_main(placed: DataFrame) -> DataFrame:
