@@ -20,16 +20,25 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ordered = links.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")
     )
-    table, before = scratch.save(ordered.distinct()), None
-    while True:
-        state = table.agg(
-            F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))
-        ).first()
-        if state == before:
-            return table
+    table = scratch.save(ordered.distinct())
+    while not _unsettled(table).isEmpty():
         after = scratch.save(_hang_smaller(scratch.save(_hang_larger(table))))
         scratch.drop(table)
-        table, before = after, state
+        table = after
+    return table
+
+
+def _unsettled(table: DataFrame) -> DataFrame:
+    """Nodes that hang on several others, or on one while others hang on them.
+
+    Without any, each node hangs on the smallest of its component. Looking for them takes
+    less of the driver's memory than one more step that changes nothing.
+    """
+    ends = table.select(F.col("node").alias("end"), F.lit(1).alias("hangs")).unionByName(
+        table.select(F.col("component").alias("end"), F.lit(0).alias("hangs"))
+    )
+    uses = ends.groupBy("end").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("links"))
+    return uses.where("hangs > 0 AND links > 1")
 
 
 def _hang_larger(table: DataFrame) -> DataFrame:

@@ -234,7 +234,8 @@ def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = np.add.reduceat(pairs, first) if len(first) else pairs
     size = np.sqrt(np.bincount(owner, squares * others, len(words)) + _LEAST_SIZE).astype(np.float32)
     owner, second = np.divmod(place[order][first], _SYMBOLS)
-    return found / size[owner, None], owner, second
+    found /= size[owner, None]
+    return found, owner, second
 
 
 def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
@@ -271,7 +272,9 @@ def fit_machine(phrases: dict[str, float], penalty: float = 30.0) -> Model:
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    weights = (table @ (root @ w[:-1])).astype(np.float32).reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
+    fold = root @ w[:-1]
+    # One symbol at a time, as the whole table in double precision takes 100 MB.
+    weights = np.stack([part @ fold for part in table]).astype(np.float32).reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
     return Model(weights, float(w[-1]), 1.0, 0.0)
 
 
@@ -288,12 +291,14 @@ def _calibrated(model: Model, strongest: np.ndarray, toxic: np.ndarray, share: f
     return model._replace(slope=float(w[0]), offset=float(w[1]))
 
 
-def _share(toxic: Column | int, count: Column | int) -> Column | float:
+def _share(toxic: Column | int, count: Column | int, weight: float) -> Column | float:
     """Share of toxic documents among those that hold a phrase, with two clean documents added.
 
     What is found in one or two toxic documents may as well be among their many clean phrases.
+    Each clean document counts for ``weight``, since fewer of them may have been drawn: in a
+    sample with as many toxic as clean ones, ordinary words would seem toxic by chance.
     """
-    return toxic / (count + 2)
+    return toxic / (toxic + (count - toxic + 2) * weight)
 
 
 def _sentences(sample: DataFrame) -> DataFrame:
@@ -306,14 +311,14 @@ def _sentences(sample: DataFrame) -> DataFrame:
     return owners.select("of.id", "of.toxic", "sentence")
 
 
-def _first_phrases(sentences: DataFrame) -> dict[str, float]:
+def _first_phrases(sentences: DataFrame, weight: float) -> dict[str, float]:
     """Two phrases of every document: that with the largest toxic share, and any other one."""
     words = F.regexp_extract_all("sentence", F.lit(r"\p{L}+"), F.lit(0))
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(_GAP), b))
     phrases = F.flatten(F.collect_list(F.concat("words", F.array_compact(pairs))))
     documents = sentences.withColumn("words", words).groupBy("id", "toxic").agg(F.array_distinct(phrases).alias("phrases"))
     seen = documents.select("id", "toxic", F.explode("phrases").alias("phrase"))
-    shares = seen.groupBy("phrase").agg(_share(F.sum("toxic"), F.count("*")).alias("share"))
+    shares = seen.groupBy("phrase").agg(_share(F.sum("toxic"), F.count("*"), weight).alias("share"))
     both = F.struct("share", "phrase")
     chosen = F.max(both).alias("telling"), F.min_by(both, F.struct(F.xxhash64("phrase"), "phrase")).alias("other")
     rows = seen.select("id", "phrase").join(shares, "phrase").groupBy("id").agg(*chosen).collect()  # no more than the sample
@@ -338,6 +343,9 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     if not counts.get(0) or not counts.get(1):
         return Model(np.zeros((_SYMBOLS,) * 3, np.float32), 0.0, 0.0, 10.0 if counts.get(1) else -10.0)
+    # Clean documents that each drawn one stands for, next to the toxic ones.
+    stands_for = {side: max(1.0, counts[side] / TRAINING_DOCUMENTS) for side in (0, 1)}
+    weight = max(1.0, stands_for[0] / stands_for[1])
     order = F.xxhash64("id")
     picked = known.where("toxic = 1").orderBy(order, "id").limit(TRAINING_DOCUMENTS).unionByName(
         known.where("toxic = 0").orderBy(order, "id").limit(TRAINING_DOCUMENTS)
@@ -347,14 +355,14 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     # A quarter of the sample only sets the probabilities; its phrases are never learned.
     for_curve = F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(4)) == 0
     sentences = scratch.save(_sentences(sample.where(~for_curve)))
-    phrases = _first_phrases(sentences)
+    phrases = _first_phrases(sentences, weight)
     # Phrases end with a sentence, so its place in a document does not matter.
     joined = F.array_join(F.collect_list("sentence"), " . ").alias("text")
     learned = scratch.save(sentences.groupBy("id", "toxic").agg(joined))
     for _ in range(ROUNDS):
         rows = _judged(learned, fit_machine(phrases or {_GAP: 0.0}))
         bad, every = Counter(r.phrase for r in rows if r.toxic), Counter(r.phrase for r in rows if r.phrase)
-        phrases = {phrase: _share(bad[phrase], count) for phrase, count in every.items()} | phrases
+        phrases = {phrase: _share(bad[phrase], count, weight) for phrase, count in every.items()} | phrases
     model = fit_machine(phrases or {_GAP: 0.0})
     rows = _judged(sample.where(for_curve), model)
     if not rows:  # the machine's own scores stand for the odds

@@ -232,6 +232,25 @@ def test_insult_made_of_ordinary_words_is_learned(spark):
     assert np.mean([(scores[i] >= 0.3) == (i % 3 == 0) for i in range(400, 600)]) >= 0.95
 
 
+def test_ordinary_words_stay_clean_where_few_clean_documents_are_drawn(spark, monkeypatch):
+    # Texts made up for the test: one in ten is toxic, and training draws as many of either class.
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 200)
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdeghilmnoprstu", k=pick.randint(3, 9))) for _ in range(3000)]
+    texts = []
+    for i in range(2400):
+        text = pick.choices(words, weights=[1 / (k + 5) for k in range(3000)], k=60)
+        if i % 10 == 0:
+            text[pick.randrange(60)] = pick.choice(["idiot", "scum", "trash"])
+        texts.append((i, " ".join(text)))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = documents.where("doc_id < 2000").selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic")
+    model = toxicity.train(documents, labels)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(documents.where("doc_id >= 2000"), model).collect()}
+    assert np.mean([score >= 0.3 for i, score in scores.items() if i % 10 == 0]) >= 0.9
+    assert np.mean([score < 0.3 for i, score in scores.items() if i % 10]) >= 0.95
+
+
 def test_forward_recursion_sums_over_all_paths():
     pick = np.random.default_rng(1)
     chain = lm.updated(pick.random((300, lm.STATES)), pick.random((lm.STATES + 1, lm.STATES)), np.ones(300))
