hourly_word_counts: judge files once a run, and add counts straight into hours

Symptom: Each run read the stored counts five times and worked out three times which files are late. It also added the counts up by file and word before adding them up by hour.
Evidence: On 87 MB of word lines, 22,683,385 rows were read and 344 MB shuffled; the counts were shuffled by file and word once for the finished hours and again for the open ones.
Fix: Which files have landed, and which are late, is saved once a run under "files" and read from there. Stored counts are increments, so they are now summed by hour directly, without sums by file first.
Effect: at 1 GB of input CPU 737 -> 570 s, shuffle 3.47 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.71 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 3151 -> 2228 s, shuffle 21.06 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 15.58 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 772 -> 706 MB; with hot keys, at 1 GB of input CPU 739 -> 564 s, shuffle 3.47 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.71 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -187,6 +187,7 @@ def hourly_word_counts_stream(
     A window is committed to ``windows`` once, by the first run after which no file can
     change it. All lines of a file must therefore have landed by the run that closes
     its window. A commit that was cut short is ignored and made anew by the next run.
+    Each run also saves under ``files`` which files had landed and which of them were late.
 
     Returns the closed windows together with those that are still open.
     """
@@ -212,16 +213,19 @@ def hourly_word_counts_stream(
     marks = file_watermarks(per_file.where("token IS NULL"), files, delay_hours)
     hour = F.lit(HOUR_MICROS)
     start = F.timestamp_micros(F.floor(F.unix_micros("written_at") / hour) * hour)
-    on_time = marks.where(~F.col("late")).select("file_id", start.alias("window_start"))
-    pending = on_time.join(closed().select("window_start").distinct(), on="window_start", how="left_anti")
-    hourly = per_file.where("token IS NOT NULL").join(pending, on="file_id").groupBy("window_start", "token")
-    hourly = hourly.agg(F.sum("freq").alias("freq"))
-    latest = marks.agg(F.max("written_at")).first()[0]
+    emitted = closed().select("window_start").distinct().withColumn("closed", F.lit(True))
+    # Saved, as it takes a read of all counts, and so that its true size decides how it is joined.
+    landed = SnapshotTable(spark, f"{work_dir}/files")
+    landed.commit_next(marks.select("file_id", "written_at", "late", start.alias("window_start")).join(emitted, "window_start", "left"))
+    known = landed.latest()
+    latest = known.agg(F.max("written_at")).first()[0]
     if latest is None:
         return closed()
+    pending = known.where("NOT late AND closed IS NULL").select("file_id", "window_start")
+    hourly = counts.increments().where("token IS NOT NULL").join(pending, on="file_id").groupBy("window_start", "token")
+    hourly = hourly.agg(F.sum("freq").alias("freq"))
     final = F.col("window_start") + F.expr(f"INTERVAL {int(delay_hours) + 1} HOURS") <= F.lit(latest)
-    previous = windows.latest_batch()
-    windows.commit(0 if previous is None else previous + 1, hourly.where(final))
+    windows.commit_next(hourly.where(final))
     return closed().unionByName(hourly.where(~final))
 
 

@@ -95,6 +95,11 @@ class SnapshotTable:
         folder = f"{self._epoch_dir(batch_id // EPOCH_SIZE)}/v{batch_id:012d}-{uuid.uuid4().hex}"
         snapshot.write.mode("errorifexists").parquet(folder)
 
+    def commit_next(self, snapshot: DataFrame) -> None:
+        """Write ``snapshot`` as the version after the newest committed one."""
+        newest = self.latest_batch()
+        self.commit(0 if newest is None else newest + 1, snapshot)
+
 
 class KeyedTable:
     """A keyed result table kept as a snapshot plus a log of per-batch changes.
@@ -128,7 +133,7 @@ class KeyedTable:
         base = self._snapshots.latest_entry()
         return base, self._changes.committed_after(base[0] if base else -1)
 
-    def _view(self, base, changes) -> DataFrame | None:
+    def _rows(self, base, changes) -> DataFrame | None:
         parts = []
         if base is not None:
             parts.append(self.spark.read.parquet(base[1]).withColumn("_batch", F.lit(base[0])))
@@ -139,6 +144,12 @@ class KeyedTable:
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
+        return rows
+
+    def _view(self, base, changes) -> DataFrame | None:
+        rows = self._rows(base, changes)
+        if rows is None:
+            return None
         values = [c for c in rows.columns if c not in self.key and c != "_batch"]
         if self.merge == "add":
             return rows.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
@@ -153,6 +164,16 @@ class KeyedTable:
         """The current table, or None before the first commit."""
         return self._view(*self._state())
 
+    def increments(self) -> DataFrame | None:
+        """The stored rows of a table that adds up, not yet added up by key; None before the first commit.
+
+        For sums over other groups than the key, which then need no sums by key first.
+        """
+        if self.merge != "add":
+            raise ValueError("only a table with merge='add' has increments")
+        rows = self._rows(*self._state())
+        return None if rows is None else rows.drop("_batch")
+
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Record the rows of ``batch_id`` once, compacting when enough batches piled up."""
         if self.is_committed(batch_id):

@@ -143,6 +143,36 @@ def test_hourly_stream_drops_late_files(spark, tmp_path):
     assert sorted(got) == expected
 
 
+def test_hourly_stream_over_odd_rows_judges_files_once(spark, tmp_path):
+    from datetime import datetime
+
+    late, early, noon = datetime(1700, 1, 1, 5), datetime(2026, 1, 10, 1, 30), datetime(2026, 1, 10, 12)
+    # made-up listing: file 2 is listed twice, file 3 is very old, file 4 has no tokens, file 9 no rows and file 6 no entry
+    listing = spark.createDataFrame(
+        [(1, early, early), (2, noon, noon), (2, noon, noon), (3, late, datetime(2026, 1, 10, 13)),
+         (4, noon, noon), (5, None, noon), (9, datetime(2026, 1, 11), early)],
+        "file_id BIGINT, written_at TIMESTAMP, arrived_at TIMESTAMP",
+    )
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, texts in enumerate([["a b", None, "a"], ["b"], ["x"], ["", None], ["y"], ["z"]], 1):
+        _land(spark, landing, i, texts)
+    lines = [(1, 0, "a b"), (1, 900, "b")]
+    spark.createDataFrame(lines, "file_id BIGINT, offset BIGINT, text STRING").coalesce(1).write.parquet(str(tmp_path / "again"))
+    for part in (tmp_path / "again").glob("*.parquet"):
+        os.replace(part, landing / "007.parquet")
+    work = str(tmp_path / "work")
+    got = jobs.hourly_word_counts_stream(spark, str(landing), listing, work, files_per_batch=2)
+    one, twelve = datetime(2026, 1, 10, 1), datetime(2026, 1, 10, 12)
+    assert sorted(rows(got)) == [(one, "a", 3), (one, "b", 3), (twelve, "b", 2)]
+    # Counts go straight into the hours, and which files are late is not worked out again.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[file_id" not in plan and "Window" not in plan
+    # A run with nothing new closes no window again.
+    again = jobs.hourly_word_counts_stream(spark, str(landing), listing, work)
+    assert sorted(rows(again)) == sorted(rows(got))
+
+
 def test_hourly_stream_before_anything_landed(spark, tmp_path):
     listing = spark.createDataFrame([], "file_id BIGINT, written_at TIMESTAMP, arrived_at TIMESTAMP")
     (tmp_path / "landing").mkdir()
@@ -188,6 +218,7 @@ def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
     assert sorted(rows(latest.latest())) == [("a", 4), ("b", 5), ("c", 2), ("d", 1)]
     assert sorted(rows(added.latest())) == [("a", 8), ("b", 6), ("c", 2), ("d", 1)]
     assert any((tmp_path / "latest" / "snapshots").iterdir())
+    assert added.increments().groupBy().sum("freq").collect()[0][0] == 17
 
 
 def test_top_word_stream_follows_a_changing_leader(spark, tmp_path):
