@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.sources.tables import corpus_files, count_lines, number_lines, word_lines
@@ -60,11 +60,15 @@ def current_lines_job(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     """
     require_new(spark, output_dir)
     files, lines = corpus_files(spark, data_dir), stored_lines(spark, data_dir)
-    lines.join(files, "file_id", "left_anti").write.parquet(f"{output_dir}/unlisted")
-    newest = files.groupBy("path").agg(F.max(F.struct("arrived_at", "file_id")).alias("last"))
-    current = lines.join(newest.select("path", F.col("last.file_id").alias("file_id")), "file_id")
-    clean = current.dropDuplicates(["kind", "path", "offset"]).select("kind", "path", "offset", "file_id", "text")
+    last = F.max(F.struct("arrived_at", "file_id")).over(Window.partitionBy("path"))["file_id"]
+    listing = files.select("file_id", "path", last.eqNullSafe(F.col("file_id")).alias("newest"))
+    found = Observation()
+    placed = lines.join(listing, "file_id", "left").observe(found, F.count_if(F.col("newest").isNull()).alias("unlisted"))
+    clean = placed.where("newest").dropDuplicates(["kind", "path", "offset"]).select("kind", "path", "offset", "file_id", "text")
     clean.write.parquet(f"{output_dir}/lines")
+    # All lines are read a second time only if some of them are unlisted.
+    unlisted = lines.join(files, "file_id", "left_anti")
+    (unlisted if found.get["unlisted"] else unlisted.limit(0)).write.parquet(f"{output_dir}/unlisted")
     return spark.read.schema(clean.schema).parquet(f"{output_dir}/lines")
 
 
