@@ -13,8 +13,11 @@ def word_pair_counts(lines: DataFrame, col: str = "text") -> DataFrame:
     words = lines.select(token_array(col).alias("word"))
     shifted = words.select("word", F.slice("word", F.lit(2), F.greatest(F.size("word") - 1, F.lit(0))).alias("next_word"))
     pairs = shifted.select(F.explode(F.arrays_zip("word", "next_word")).alias("pair")).select("pair.*")
-    # The last token of a row has no successor.
-    return pairs.where(F.col("next_word").isNotNull()).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("freq"))
+    # The last token of a row has no successor. As tokens hold no spaces, a pair can be
+    # grouped as one string, which makes smaller rows to shuffle than two.
+    joined = pairs.where(F.col("next_word").isNotNull()).select(F.concat_ws(" ", "word", "next_word").alias("pair"))
+    counts = joined.groupBy("pair").agg(F.count(F.lit(1)).alias("freq"))
+    return counts.select(F.substring_index("pair", " ", 1).alias("word"), F.substring_index("pair", " ", -1).alias("next_word"), "freq")
 
 
 def phrase_counts(lines: DataFrame, terms: DataFrame, col: str = "text", term: str = "term") -> DataFrame:

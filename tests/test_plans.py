@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tallyspark.plans import countfiles, numbers, words
 
 
@@ -36,6 +38,10 @@ def test_number_queries_prune_to_the_text_column(spark, sf001):
     assert "ReadSchema: struct<line:string>" in _plan(countfiles.weighted_totals(spark, sf001))
 
 
+def test_word_pairs_are_shuffled_as_one_string(spark, sf001):
+    assert re.search(r"Exchange hashpartitioning\(\w+#\d+, \d+\)", _plan(words.word_pair_counts(spark, sf001)))
+
+
 def test_distinct_count_is_two_distributed_aggregates(spark, sf001):
     plan = _plan(words.count_distinct_tokens(spark, sf001))
     assert plan.count("HashAggregate") >= 4

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +118,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert rows(op.top_word(op.word_count(one))) == rows(op.top_word(op.word_count(seven)))
     assert rows(op.top_k(op.word_count(one), 5)) == rows(op.top_k(op.word_count(seven), 5))
     assert rows(op.count_distinct(one)) == rows(op.count_distinct(seven))
+
+
+def test_word_pairs_keep_odd_tokens_apart(spark):
+    # made-up lines: only space, tab, LF, CR and FF part two words
+    texts = [None, "", " ", "one", "a a a", "a\tb\n\fb", "a b", "\u00a0 \x0b", "x\u00a0y  z", "b \u00a0b", "É é", "a  a", "a b"]
+    expected = Counter()
+    for text in texts:
+        expected.update(pairwise(re.findall("[^ \t\n\r\f]+", text or "")))
+    got = rows(op.word_pair_counts(text_frame(spark, texts)))
+    assert len(got) == len(expected) and {(a, b): n for a, b, n in got} == expected
